@@ -30,7 +30,8 @@ from parcelback.functions.dates import as_of_date
 from parcelback.functions.numbers import smoothed_rate
 from parcelback.functions.reshape import formulas
 from parcelback.operators.cleaning import LEAKING_FIELDS
-from parcelback.operators.history import COUNTERS
+from parcelback.operators.encoding import CATEGORY_KEY, by_dimension, target_encoding
+from parcelback.operators.history import COUNTERS, frozen_history
 from parcelback.operators.joins import NO_HOT_KEYS, HotKeys, join_summary
 
 _BASE = {
@@ -148,7 +149,12 @@ def add_history(
     return rows.withColumns(formulas(_HISTORY))
 
 
-def encoding_defaults(name: str, smoothing: Smoothing) -> dict:
+def category_encodings(listed: DataFrame, calendar: Calendar = CALENDAR, smoothing: Smoothing = SMOOTHING) -> DataFrame:
+    """The encodings that `add_encodings` needs for these same lines."""
+    return target_encoding(frozen_history(by_dimension(listed), CATEGORY_KEY, calendar), "te", smoothing)
+
+
+def _encoding_defaults(name: str, smoothing: Smoothing) -> dict:
     """The encoding of a value without a past: the prior, from no lines."""
     return {name: F.coalesce(name, F.lit(smoothing.prior)), f"{name}_count": F.coalesce(f"{name}_count", F.lit(0))}
 
@@ -161,10 +167,20 @@ def add_encodings(
     for dimension, column in DIMENSIONS.items():
         own = encodings.where(f"dimension = '{dimension}'")
         own = _prefixed(own, dimension, [f"category AS {column}", AS_OF], ["te", "te_count"])
-        rows = join_summary(rows, own, [column, AS_OF]).withColumns(encoding_defaults(f"{dimension}_te", smoothing))
+        rows = join_summary(rows, own, [column, AS_OF]).withColumns(_encoding_defaults(f"{dimension}_te", smoothing))
     return rows
 
 
+def add_user_encoding(
+    lines: DataFrame, role: str, smoothing: Smoothing, hot: HotKeys = NO_HOT_KEYS, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Add `<role>_te` and `<role>_te_count`, the smoothed past return rate of the buyer or seller, to stored lines."""
+    key, name = ENTITIES[role], f"{role}_te"
+    known = target_encoding(frozen_history(lines, [key], calendar).where("past_orders > 0"), name, smoothing)
+    encoded = hot.join(lines.withColumn(AS_OF, as_of_date(calendar)), known, [key, AS_OF])
+    return encoded.withColumns(_encoding_defaults(name, smoothing))
+
+
 def add_advanced(rows: DataFrame, medians: DataFrame, smoothing: Smoothing = SMOOTHING) -> DataFrame:
     """Layer 4, on top of layer 2. The seller encoding follows from the seller's counters without a join.
 

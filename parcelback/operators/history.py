@@ -17,6 +17,10 @@ from parcelback.functions.reshape import named, tagged
 ENTITY_KEY = ["entity", "entity_id"]
 WINDOW_COUNTS = [f"past_{days}d_{measure}" for days in WINDOW_DAYS for measure in ("orders", "returns")]
 COUNTERS = ["past_orders", "past_returns", "past_price_sum", "last_order_date", *WINDOW_COUNTS]
+SNAPSHOT_SCHEMA = f"""
+    entity string, entity_id bigint, {AS_OF} date, past_orders bigint, past_returns bigint, past_price_sum double,
+    last_order_date date, {", ".join(f"{count} bigint" for count in WINDOW_COUNTS)}
+"""
 
 
 def by_entity(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the blending jobs return, in DuckDB SQL."""
 
-from parcelback.plans.evaluation_sql import curve_and_best, rank_auc
+from parcelback.plans.evaluation_sql import curve_and_best, is_nan, rank_auc
 
 
 def pairs(table: str) -> str:
@@ -33,7 +33,7 @@ sweep AS (
 submission AS (
     SELECT item_id::VARCHAR AS item_id, deliveryorder_id::VARCHAR AS deliveryorder_id,
            order_create_date::VARCHAR AS order_create_date, coalesce(p_blend >= threshold, false) AS is_return, p_blend
-    FROM (SELECT *, CASE WHEN NOT isnan(p_a + p_b) THEN {_BLEND} END AS p_blend FROM test_pairs JOIN sweep ON is_best)
+    FROM (SELECT *, CASE WHEN NOT {is_nan("p_a + p_b")} THEN {_BLEND} END AS p_blend FROM test_pairs JOIN sweep ON is_best)
 )"""
 
 BLEND_WEIGHT_SWEEP = f"{_SWEEP} SELECT * FROM sweep"
@@ -45,7 +45,7 @@ checks(check_name, observed) AS (
     UNION ALL SELECT 'test_join', {_join_share("test")}
     UNION ALL SELECT 'rate_drift',
         abs((SELECT avg(is_return::INT) FROM submission) - (SELECT avg(is_return::INT) FROM holdout_pairs))
-    UNION ALL SELECT 'nan_scores', count(*) FILTER (isnan(p_a + p_b)) FROM test_pairs
+    UNION ALL SELECT 'nan_scores', count(*) FILTER ({is_nan("p_a + p_b")}) FROM test_pairs
     UNION ALL SELECT 'repeated_pairs', count(*) - count(DISTINCT (deliveryorder_id, item_id)) FROM test_pairs
 )
 SELECT *, coalesce(CASE WHEN check_name LIKE '%join' THEN observed >= 0.99

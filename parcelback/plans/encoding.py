@@ -15,10 +15,9 @@ from parcelback.config import (
     Calendar,
     Smoothing,
 )
-from parcelback.functions.dates import as_of_date
 from parcelback.operators import history, prices
 from parcelback.operators.encoding import CATEGORY_KEY, by_dimension, target_encoding
-from parcelback.operators.features import encoding_defaults, select_features
+from parcelback.operators.features import add_user_encoding, select_features
 from parcelback.plans.inputs import Exports
 from parcelback.sources.sinks import reported, write_parts, write_table
 from parcelback.sources.workspace import materialize, output_folder
@@ -93,12 +92,8 @@ def buyer_encoding(
     """Every order line with its buyer's past return rate, lightly smoothed because buyers have few orders."""
     exports = Exports(spark, data_dir, calendar)
     lines = materialize(exports.lines().select(*LINE_IDS, "split", "buyer_id", PRICE, LABEL))
-    known = history.frozen_history(lines, ["buyer_id"], calendar).where("past_orders > 0")
-    encoded = exports.hot_keys("buyer_id").join(
-        lines.withColumn(AS_OF, as_of_date(calendar)), target_encoding(known, "buyer_te", smoothing), ["buyer_id", AS_OF]
-    )
-    filled = encoded.withColumns(encoding_defaults("buyer_te", smoothing))
-    return select_features(filled, ["buyer_id", "buyer_te", "buyer_te_count"])
+    encoded = add_user_encoding(lines, "buyer", smoothing, exports.hot_keys("buyer_id"), calendar)
+    return select_features(encoded, ["buyer_id", "buyer_te", "buyer_te_count"])
 
 
 def microcat_price_stats(

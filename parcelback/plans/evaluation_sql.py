@@ -10,6 +10,11 @@ _CONFUSION = """
     count(*) FILTER (prob_return < threshold AND NOT is_return) AS tn"""
 
 
+def is_nan(value: str) -> str:
+    """Goes through text, because DuckDB can fold `isnan` to false from a Parquet file's minimum and maximum."""
+    return f"(({value})::VARCHAR LIKE '%nan')"
+
+
 def rank_auc(table: str, groups: str) -> str:
     """The AUC per group from the rank sum of the returns, with tied scores sharing their mean rank."""
     return f"""
@@ -56,7 +61,7 @@ SELECT model_name, count(*) AS n_rows, count(*) - count(p) AS n_nan, min(p) AS m
        avg(p) AS mean_prob, threshold,
        CASE WHEN threshold IS NOT NULL THEN count(*) FILTER (p >= threshold) END AS n_positive,
        n_positive / n_rows AS positive_rate
-FROM (SELECT model_name, CASE WHEN NOT isnan(prob_return) THEN prob_return END AS p FROM test_scores)
+FROM (SELECT model_name, CASE WHEN NOT {is_nan("prob_return")} THEN prob_return END AS p FROM test_scores)
 LEFT JOIN best USING (model_name) GROUP BY model_name, threshold
 """
 

@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelback.config import CALENDAR, ENTITIES, LABEL, LINE_IDS, MICROCAT, PRICE, SEED, SPLITS, Calendar
+from parcelback.config import CALENDAR, ENTITIES, LABEL, LINE_IDS, MICROCAT, PRICE, SEED, Calendar
 from parcelback.operators import encoding, features, history, prices, sampling
 from parcelback.operators.cleaning import LEAKING_FIELDS
 from parcelback.operators.features import CATEGORICAL_FEATURES, Lookups, select_features
 from parcelback.plans.cleaning import CleanLayer
 from parcelback.plans.inputs import Exports
 from parcelback.session import run_together
-from parcelback.sources.sinks import reported, write_parts, write_splits, write_table
+from parcelback.sources.sinks import reported, write_splits, write_table
 from parcelback.sources.workspace import materialize, output_folder
 
 SAMPLE_FRACTION = 0.22
@@ -27,11 +27,6 @@ def _entity_history(lines: DataFrame, calendar: Calendar) -> dict[str, DataFrame
     return {entity: history.frozen_history(lines, [key], calendar) for entity, key in ENTITIES.items()}
 
 
-def _encodings(listed: DataFrame, calendar: Calendar) -> DataFrame:
-    counters = history.frozen_history(encoding.by_dimension(listed), encoding.CATEGORY_KEY, calendar)
-    return encoding.target_encoding(counters, "te")
-
-
 def feature_table(source: Exports | CleanLayer, layer: int = 4, lookup_dir: str | None = None) -> DataFrame:
     """Every line with its ids, split, `buyer_id`, the features of layers 1 to `layer` and its label.
 
@@ -58,7 +53,7 @@ def _past_lookups(listed: DataFrame, layer: int, calendar: Calendar, lookup_dir:
 
     builders = {f"history_{e}": partial(history.frozen_history, listed, [key], calendar) for e, key in ENTITIES.items()}
     if layer >= 3:
-        builders["encodings"] = partial(_encodings, listed, calendar)
+        builders["encodings"] = partial(features.category_encodings, listed, calendar)
     if layer >= 4:
         builders["medians"] = partial(prices.price_stats, listed)
     steps = (partial(store, name, build) for name, build in builders.items())
@@ -98,7 +93,7 @@ def features_encoded(
     """The 4 encoded features: the smoothed past return rate of a line's micro-category and city."""
     exports = Exports(spark, data_dir, calendar)
     listed = materialize(exports.listed(exports.lines()).select(*LINE_IDS, "split", MICROCAT, "city", PRICE, LABEL))
-    rows = features.add_encodings(listed, materialize(_encodings(listed, calendar)), calendar)
+    rows = features.add_encodings(listed, materialize(features.category_encodings(listed, calendar)), calendar)
     columns = [MICROCAT, "city", *features.ENCODED_FEATURES]
     return _write_layer(select_features(rows, columns), output_dir, "features_encoded")
 

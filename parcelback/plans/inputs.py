@@ -10,7 +10,9 @@ from parcelback.operators import cleaning
 from parcelback.operators.features import with_listing
 from parcelback.operators.joins import HotKeys
 from parcelback.operators.payments import payment_totals
+from parcelback.sources import files
 from parcelback.sources.readers import read_table
+from parcelback.sources.schemas import EXPORT_FIELDS
 
 JOIN_KEYS = (ORDER, *ENTITIES.values())
 
@@ -57,3 +59,7 @@ class Exports:
 
     def hot_keys(self, *columns: str) -> HotKeys:
         return hot_order_keys(self.raw("order_lines"), *columns)
+
+    def fingerprint(self, settings: object = None) -> str:
+        """A key that changes with the export files, the calendar and `settings`, to recognise stale results."""
+        return files.fingerprint([self.raw(name) for name in EXPORT_FIELDS], (self.calendar, settings))

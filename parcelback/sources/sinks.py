@@ -22,7 +22,8 @@ class Stored(NamedTuple):
     audit: dict
 
 
-def _write(rows: DataFrame, path: str, metrics: Mapping[str, str], partition_by: list[str], **options) -> Stored:
+def write_observed(rows: DataFrame, path: str, metrics: Mapping[str, str], partition_by: list[str], **options) -> Stored:
+    """Write compressed Parquet in place of any earlier table; the audit holds the SQL aggregates `metrics`."""
     observation = Observation()
     writer = rows.observe(observation, *named(**metrics)).write.options(**options)
     writer.parquet(path, mode="overwrite", partitionBy=partition_by, compression=COMPRESSION)
@@ -33,7 +34,7 @@ def _write(rows: DataFrame, path: str, metrics: Mapping[str, str], partition_by:
 def write_table(rows: DataFrame, path: str, row_group_bytes: int | None = None) -> Stored:
     """Write a compressed Parquet table in place of any earlier one; the audit holds `n_rows`."""
     options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
-    stored = _write(rows, path, {"n_rows": "count(1)"}, [], **options)
+    stored = write_observed(rows, path, {"n_rows": "count(1)"}, [], **options)
     log.info("wrote %s: %s", path, stored.audit)
     return stored
 
@@ -51,7 +52,7 @@ def write_parts(rows: DataFrame, path: str, column: str, parts: Iterable[str]) -
         for part in parts
         for name, template in measures.items()
     }
-    stored, observed = _write(rows, path, metrics, [column])
+    stored, observed = write_observed(rows, path, metrics, [column])
     audit = {part: {name: observed[f"{part}_{name}"] for name in measures} for part in parts}
     log.info("wrote %s: %s", path, audit)
     return Stored(stored, audit)

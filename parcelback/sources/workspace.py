@@ -40,3 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but keeps partitions and row order as they are, which seeded training relies on."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

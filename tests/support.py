@@ -1,11 +1,14 @@
 """Comparing results with SQL and with brute force."""
 
+import io
+import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 
+from parcelback.sources.readers import small_table
 from parcelback.sources.schemas import TABLE_SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -78,3 +81,26 @@ def settings(spark, values: dict):
 
 # No broadcasts and no merging of small partitions: the plans that large inputs get.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+def frame(spark, table: str, rows: list[dict]):
+    """Rows under an input table's schema; columns that a row leaves out are null."""
+    return small_table(spark, rows, TABLE_SCHEMAS[table])
+
+
+def order(day: str | None, **fields) -> dict:
+    """A raw order row; all ids are 1 unless given."""
+    ids = dict.fromkeys(["deliveryorder_id", "item_id", "buyer_id", "seller_id"], 1)
+    return ids | {"order_create_date": day} | fields
+
+
+def report(folder, name: str):
+    return json.loads(Path(folder, f"{name}.json").read_text())
+
+
+def plan_of(rows) -> str:
+    """The physical plan as text."""
+    text = io.StringIO()
+    with redirect_stdout(text):
+        rows.explain("formatted")
+    return text.getvalue()
