@@ -22,6 +22,9 @@ DIMENSIONS = {"microcat": MICROCAT, "city": "city"}
 WINDOW_DAYS = (30, 7)
 SEED = 42
 
+# A sketch is built per task and all are merged in one, so their number must not grow with the input.
+MAX_SKETCHES = 4096
+
 
 @dataclass(frozen=True)
 class Calendar:

@@ -42,10 +42,13 @@ def buyer_sequences(
     in_order = f"PARTITION BY buyer_id ORDER BY {AS_OF}"
     before = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     step = f"struct({AS_OF} AS day, orders, returns, price, risk)"
+    per_day = named(
+        orders="count(1)", returns=f"count_if({LABEL})", price=f"avg({_LOG_PRICE})", risk="avg(microcat_te)"
+    )
     days = (
         encoded_lines.where("buyer_id IS NOT NULL")
         .groupBy("buyer_id", as_of_date(calendar).alias(AS_OF))
-        .agg(*named(orders="count(1)", returns=f"count_if({LABEL})", price=f"avg({_LOG_PRICE})", risk="avg(microcat_te)"))
+        .agg(*per_day)
         .selectExpr(
             "buyer_id",
             AS_OF,

@@ -32,7 +32,8 @@ def _inputs(services: list[str | None]) -> dict[str, Column]:
         "has_price": f"double(ln({PRICE} + 1) IS NOT NULL)",
     }
     service = F.col("delivery_service")
-    return formulas(numbers) | {f"service_{i}": service.eqNullSafe(name).cast("double") for i, name in enumerate(services)}
+    flags = {f"service_{i}": service.eqNullSafe(name).cast("double") for i, name in enumerate(services)}
+    return formulas(numbers) | flags
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,8 @@ class MetaModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add `p_stack`, which is null where a score is NaN."""
-        return pairs.withColumns(_inputs(self.services)).select(*pairs.columns, self.weights.probability().alias("p_stack"))
+        inputs = pairs.withColumns(_inputs(self.services))
+        return inputs.select(*pairs.columns, self.weights.probability().alias("p_stack"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_json(spark, path, asdict(self))

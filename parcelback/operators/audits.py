@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelback.config import AS_OF, CALENDAR, DATE, DIMENSIONS, ENTITIES, ITEM, LABEL, ORDER, SPLITS, Calendar
 from parcelback.functions.dates import as_of_date
-from parcelback.functions.reshape import named, tagged
+from parcelback.functions.reshape import formulas, named, tagged
 from parcelback.operators.cleaning import LEAKING_FIELDS
 
 
@@ -72,19 +72,25 @@ def join_coverage(lines: DataFrame, listings: DataFrame, users: DataFrame, payme
 
 def cold_starts(listed_lines: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Per split, how many lines have a buyer, seller, item, micro-category or city with an earlier line."""
-    keys = {entity: f"string({column})" for entity, column in (ENTITIES | DIMENSIONS).items()}
+    keys = [f"'{entity}', {column}, null" for entity, column in ENTITIES.items()]
+    keys += [f"'{dimension}', null, {column}" for dimension, column in DIMENSIONS.items()]
+    stacked = F.expr(f"stack({len(keys)}, {', '.join(keys)}) AS (entity, id, text)")
+    status = {
+        "has_key": "id IS NOT NULL OR text IS NOT NULL",
+        "seen": f"min({AS_OF}) OVER (PARTITION BY id, text, entity) < {AS_OF}",
+    }
     return (
-        listed_lines.select(tagged(keys, "entity", "key"), "split", as_of_date(calendar).alias(AS_OF))
-        .groupBy("key", "entity", "split", AS_OF)
+        listed_lines.select(stacked, "split", as_of_date(calendar).alias(AS_OF))
+        .groupBy("id", "text", "entity", "split", AS_OF)
         .agg(*named(n="count(1)"))
-        .withColumn("seen", F.expr(f"min({AS_OF}) OVER (PARTITION BY key, entity) < {AS_OF}"))
+        .withColumns(formulas(status))
         .groupBy("split", "entity")
         .agg(
             *named(
                 n_lines="sum(n)",
-                n_null_key="sum(if(key IS NULL, n, 0))",
-                n_seen="sum(if(key IS NOT NULL AND seen, n, 0))",
-                n_unseen="sum(if(key IS NOT NULL AND NOT seen, n, 0))",
+                n_null_key="sum(if(has_key, 0, n))",
+                n_seen="sum(if(has_key AND seen, n, 0))",
+                n_unseen="sum(if(has_key AND NOT seen, n, 0))",
             )
         )
         .withColumn("seen_share", F.expr("n_seen / n_lines"))

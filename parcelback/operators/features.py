@@ -5,7 +5,6 @@ so no line is ever lost or multiplied. The steps keep no state and run unchanged
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from parcelback.config import (
     Calendar,
     Smoothing,
 )
-from parcelback.functions.dates import as_of_date
+from parcelback.functions.dates import as_of_date, whole_days
 from parcelback.functions.numbers import smoothed_rate
 from parcelback.functions.reshape import formulas
 from parcelback.operators.cleaning import LEAKING_FIELDS
@@ -200,26 +199,31 @@ def select_features(rows: DataFrame, features: Sequence[str], *extra: str) -> Da
     return rows.selectExpr(*LINE_IDS, "split", *features, *extra)
 
 
-@dataclass(frozen=True)
-class Lookups:
-    """The tables that lines are joined to. Layers 1 to 3 need only those up to their own."""
-
-    users: DataFrame
-    paid: DataFrame
-    history: Mapping[str, DataFrame] = field(default_factory=dict)
-    encodings: DataFrame | None = None
-    medians: DataFrame | None = None
-
-
 def add_layers(
-    listed: DataFrame, lookups: Lookups, layer: int, hot: HotKeys = NO_HOT_KEYS, calendar: Calendar = CALENDAR
+    listed: DataFrame,
+    lookups: Mapping[str, DataFrame],
+    layer: int,
+    hot: HotKeys = NO_HOT_KEYS,
+    calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """Add the features of layers 1 to `layer` to lines that went through `with_listing`."""
-    rows = add_base(listed, lookups.users, lookups.paid, hot)
+    """Add the features of layers 1 to `layer` to lines that went through `with_listing`.
+
+    `lookups` holds users and paid; from layer 2 on also the history of buyer, seller and item; from layer 3 on
+    encodings; and for layer 4 medians.
+    """
+    rows = add_base(listed, lookups["users"], lookups["paid"], hot)
     if layer >= 2:
-        rows = add_history(rows, lookups.history, hot, calendar)
+        rows = add_history(rows, lookups, hot, calendar)
     if layer >= 3:
-        rows = add_encodings(rows, lookups.encodings, calendar)
+        rows = add_encodings(rows, lookups["encodings"], calendar)
     if layer >= 4:
-        rows = add_advanced(rows, lookups.medians)
+        rows = add_advanced(rows, lookups["medians"])
     return rows
+
+
+def with_users_as_of_order(rows: DataFrame) -> DataFrame:
+    """After `add_base`, take tenure and the seller flag at the start of the order day, not at the export."""
+    day = F.col(DATE).cast("timestamp_ntz")
+    tenure = {f"{role}_tenure_days": whole_days(F.col(f"{role}_registrationtime"), day) for role in ("buyer", "seller")}
+    had_listed = F.expr(f"tinyint(buyer_is_seller = 1 AND date(buyer_firstlistingdate) < {DATE})")
+    return rows.withColumns(tenure | {"buyer_is_seller": had_listed})

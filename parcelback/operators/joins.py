@@ -8,6 +8,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelback.config import MAX_SKETCHES
 from parcelback.session import shuffle_partitions
 from parcelback.sources import files
 
@@ -36,11 +37,9 @@ class HotKeys:
     @classmethod
     def measure(cls, rows: DataFrame, columns: Sequence[str], spread_by: Sequence[str]) -> "HotKeys":
         """Find the keys that exceed one task's fair share, in one scan with a fixed-size sketch per column."""
-        spark = rows.sparkSession
-        shares = max(shuffle_partitions(spark), _MIN_SHARES)
+        shares = max(shuffle_partitions(rows.sparkSession), _MIN_SHARES)
         sketches = [f"approx_top_k({column}, {_MAX_HOT_KEYS}, {_SKETCH_SIZE})" for column in columns]
-        # One sketch per task is merged at the end, so their number must not grow with the input.
-        n_rows, *frequent = rows.coalesce(shares).selectExpr("count(1)", *sketches).first()
+        n_rows, *frequent = rows.coalesce(MAX_SKETCHES).selectExpr("count(1)", *sketches).first()
         salts = {
             column: [
                 (value, math.ceil(_SALTS_PER_SHARE * shares * count / n_rows))
@@ -54,7 +53,7 @@ class HotKeys:
     @classmethod
     def of_table(cls, table: DataFrame, columns: Sequence[str], spread_by: Sequence[str]) -> "HotKeys":
         """`measure` a stored table, unless all of it would fit in one task anyway."""
-        return cls() if files.files_fit(table, BROADCAST_BYTES) else cls.measure(table, columns, spread_by)
+        return cls() if files.stored_bytes(table) <= BROADCAST_BYTES else cls.measure(table, columns, spread_by)
 
     def join(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """`rows.join(lookup, keys, how)` with the hot values of the first key split over many tasks.
@@ -88,7 +87,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     It is broadcast if its files are under `BROADCAST_BYTES`. Otherwise the join is shuffled and salted,
     because the keys of such tables are always skewed.
     """
-    if files.files_fit(summary, BROADCAST_BYTES):
+    if files.stored_bytes(summary) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(summary), list(keys), how)
     hot = NO_HOT_KEYS if rows.isStreaming else HotKeys.measure(rows, keys[:1], rows.columns)
     return hot.join(rows, summary, keys, how)

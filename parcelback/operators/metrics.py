@@ -23,8 +23,8 @@ RATES = {
     "f1": "try_divide(2 * tp, 2 * tp + fp + fn)",
 }
 
-# Over a curve: each kept line is outranked by the returns above it and by half of those tied with it.
-_AUC = "try_divide(sum(kept * (tp - returns / 2)), double(max(returns_total)) * max(kept_total))"
+# Over a curve: each return outranks the kept lines below it and half of those tied with it.
+_AUC = "try_divide(sum(returns * (tn + kept / 2)), double(max(returns_total)) * max(kept_total))"
 
 
 def score_curve(scores: DataFrame, groups: Sequence[str], weight: str = "1") -> DataFrame:
@@ -55,7 +55,9 @@ def with_confusion(totals: DataFrame) -> DataFrame:
 def summarise_curve(curve: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group: size, base rate, AUC, the best F1, the lowest threshold that reaches it and the counts there."""
     at_best = ["threshold", *CONFUSION, "precision", "recall"]
-    summary = curve.groupBy(*groups).agg(
+    # Points without a return add nothing to the AUC and cannot have the best F1, unless there is no return at all.
+    candidates = curve.where("returns > 0 OR fn + tn = 0")
+    summary = candidates.groupBy(*groups).agg(
         *named(
             n_rows="max(returns_total + kept_total)",
             n_returns="max(returns_total)",

@@ -12,23 +12,26 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelback.config import MAX_SKETCHES
 from parcelback.session import shuffle_partitions
 from parcelback.sources.workspace import materialize
 
 SLAB = "slab"
 
+_MAX_VALUE_SLABS = 8192
+
 
 def range_slabs(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Add slabs for an ordering on any columns. The rows are stored so that every reader sees the same cuts."""
     return materialize(rows.repartitionByRange(*order).withColumn(SLAB, F.spark_partition_id()))
 
 
-def quantile_cuts(rows: DataFrame, column: str, n_slabs: int | None = None) -> list[float]:
+def quantile_cuts(rows: DataFrame, column: str) -> list[float]:
     """Values that cut a numeric column into slabs of about equal size, from one sketch."""
-    n_slabs = n_slabs or 4 * shuffle_partitions(rows.sparkSession)
+    n_slabs = min(4 * shuffle_partitions(rows.sparkSession), _MAX_VALUE_SLABS)
     fractions = ", ".join(f"{step / n_slabs}D" for step in range(1, n_slabs))
     sketch = f"percentile_approx({column}, array({fractions}), {2 * n_slabs})"
-    return rows.coalesce(n_slabs).selectExpr(sketch).first()[0] or []
+    return rows.coalesce(MAX_SKETCHES).selectExpr(sketch).first()[0] or []
 
 
 def value_slabs(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
@@ -38,7 +41,7 @@ def value_slabs(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFram
     return bucketed.withColumn(SLAB, F.expr(f"coalesce(int({SLAB}), -1)"))
 
 
-def slab_offsets(rows: DataFrame, groups: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def _slab_offsets(rows: DataFrame, groups: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per group and slab, each measure's sum, `<measure>_before` the slab and `<measure>_total` of the group."""
     group = f"PARTITION BY {', '.join(groups)} ORDER BY {SLAB} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     sums = rows.groupBy(*groups, SLAB).agg(*(F.sum(m).alias(m) for m in measures))
@@ -59,8 +62,10 @@ def running_totals(
     """
     keys = [*groups, SLAB]
     in_slab = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # The window needs the rows shuffled by slab anyway, and the join shares that shuffle.
+    offsets = _slab_offsets(rows, groups, measures).drop(*measures).hint("shuffle_hash")
     return (
-        rows.join(slab_offsets(rows, groups, measures).drop(*measures), keys)
+        rows.join(offsets, keys)
         .withColumns({f"{m}_so_far": F.col(f"{m}_before") + F.sum(m).over(in_slab) for m in measures})
         .drop(SLAB, *(f"{m}_before" for m in measures))
     )

@@ -6,14 +6,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelback.config import CALENDAR, DATE, LABEL, MICROCAT, MODEL, PRICE, SCORE, Calendar
+from parcelback.config import CALENDAR, DATE, LABEL, MAX_SKETCHES, MICROCAT, MODEL, PRICE, SCORE, Calendar
 from parcelback.functions.dates import split_of
 from parcelback.functions.reshape import named
 from parcelback.operators.history import by_entity
 from parcelback.operators.metrics import summarise_curve, with_confusion
 from parcelback.operators.prices import priced_history
 from parcelback.operators.ranking import SLAB, value_slabs
-from parcelback.session import shuffle_partitions
 
 QUANTILE_ACCURACY = 1000
 HLL_BITS = 14
@@ -41,7 +40,8 @@ def distinct_by_period(rows: DataFrame, columns: Mapping[str, str], calendar: Ca
     # A sketch that was never merged estimates from the order of its input; merging it with itself ends that.
     estimates = {name: f"hll_sketch_estimate(hll_union_agg(hll_union({name}, {name})))" for name in columns}
     return (
-        rows.groupBy(DATE)
+        rows.coalesce(MAX_SKETCHES)
+        .groupBy(DATE)
         .agg(*named(n_rows="count(1)", **sketches))
         .withColumn("period", F.explode(F.array(F.col(DATE).cast("string"), split_of(calendar), F.lit("all"))))
         .groupBy("period")
@@ -51,8 +51,7 @@ def distinct_by_period(rows: DataFrame, columns: Mapping[str, str], calendar: Ca
 
 def frequent_entities(rows: DataFrame, top: int) -> DataFrame:
     """The `top` busiest buyers, sellers and items, with counts that are off by under 0.05% of the rows."""
-    # One sketch per task is merged at the end, so their number must not grow with the input.
-    ids = by_entity(rows).select("entity", "entity_id").coalesce(shuffle_partitions(rows.sparkSession))
+    ids = by_entity(rows).select("entity", "entity_id").coalesce(MAX_SKETCHES)
     heavy = (
         ids.groupBy("entity")
         .agg(*named(top=f"approx_top_k(entity_id, {top}, {max(top, TRACKED_KEYS)})"))
@@ -90,6 +89,7 @@ def banded_metrics(scores: DataFrame, bands: int = SCORE_BANDS) -> DataFrame:
     fractions = ", ".join(f"{step / bands}D" for step in range(bands + 1))
     quantiles = (
         scores.where(LABEL)
+        .coalesce(MAX_SKETCHES)
         .groupBy(MODEL)
         .agg(*named(cuts=f"percentile_approx({SCORE}, array({fractions}), {4 * bands})"))
     )

@@ -33,7 +33,8 @@ sweep AS (
 submission AS (
     SELECT item_id::VARCHAR AS item_id, deliveryorder_id::VARCHAR AS deliveryorder_id,
            order_create_date::VARCHAR AS order_create_date, coalesce(p_blend >= threshold, false) AS is_return, p_blend
-    FROM (SELECT *, CASE WHEN NOT {is_nan("p_a + p_b")} THEN {_BLEND} END AS p_blend FROM test_pairs JOIN sweep ON is_best)
+    FROM (SELECT *, CASE WHEN NOT {is_nan("p_a + p_b")} THEN {_BLEND} END AS p_blend
+          FROM test_pairs JOIN sweep ON is_best)
 )"""
 
 BLEND_WEIGHT_SWEEP = f"{_SWEEP} SELECT * FROM sweep"

@@ -24,7 +24,8 @@ def isotonic_calibration(spark: SparkSession, data_dir: str, output_dir: str | N
     levels = materialize(calibration.score_levels(read_table(spark, data_dir, "holdout_scores")))
     fits = calibration.fit_isotonic(levels)
     folders = {name: f"isotonic_{number}" for number, name in enumerate(fits)}
-    run_together(spark, *(partial(fit.write().overwrite().save, f"{out}/{folders[name]}") for name, fit in fits.items()))
+    saves = (partial(fit.write().overwrite().save, f"{out}/{folders[name]}") for name, fit in fits.items())
+    run_together(spark, *saves)
     write_report(spark, out, "isotonic", folders)
     return calibration.apply_isotonic(levels, fits)
 

@@ -42,8 +42,8 @@ def errors_by_segment(spark: SparkSession, data_dir: str, *, calendar: Calendar
     """Each model's holdout precision and recall by city, category and seller tenure, to find weak segments."""
     exports = Exports(spark, data_dir, calendar)
     scores = exports.raw("holdout_scores")
-    orders = orders_behind(exports, scores)
-    return segments.errors_by_segment(scores, orders, exports.listings(), exports.users(), exports.hot_keys(ITEM, "seller_id"))
+    orders, hot = orders_behind(exports, scores), exports.hot_keys(ITEM, "seller_id")
+    return segments.errors_by_segment(scores, orders, exports.listings(), exports.users(), hot)
 
 
 def orders_behind(exports: Exports, scores: DataFrame) -> DataFrame:

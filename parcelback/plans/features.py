@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from parcelback.config import CALENDAR, ENTITIES, LABEL, LINE_IDS, MICROCAT, PRICE, SEED, Calendar
 from parcelback.operators import encoding, features, history, prices, sampling
 from parcelback.operators.cleaning import LEAKING_FIELDS
-from parcelback.operators.features import CATEGORICAL_FEATURES, Lookups, select_features
+from parcelback.operators.features import CATEGORICAL_FEATURES, select_features
+from parcelback.operators.payments import payments_known_at_order
 from parcelback.plans.cleaning import CleanLayer
 from parcelback.plans.inputs import Exports
 from parcelback.session import run_together
@@ -30,35 +31,29 @@ def _entity_history(lines: DataFrame, calendar: Calendar) -> dict[str, DataFrame
 def feature_table(source: Exports | CleanLayer, layer: int = 4, lookup_dir: str | None = None) -> DataFrame:
     """Every line with its ids, split, `buyer_id`, the features of layers 1 to `layer` and its label.
 
-    The history, encoding and price tables are kept in `lookup_dir` if one is given.
+    The history, encoding and price tables are built side by side, and kept in `lookup_dir` if one is given.
     """
     calendar, hot = source.calendar, source.hot_keys()
+    columns = features.features_up_to(layer)
     listed = features.with_listing(source.lines().drop(*LEAKING_FIELDS), source.listings(), hot)
-    lookups = Lookups(source.users(), source.payment_totals())
-    if layer >= 2:
-        listed = materialize(listed)
-        lookups = replace(lookups, **_past_lookups(listed, layer, calendar, lookup_dir))
-    rows = features.add_layers(listed, lookups, layer, hot, calendar)
-    return select_features(rows, features.features_up_to(layer), "buyer_id", _LABEL_FLAG)
-
-
-def _past_lookups(listed: DataFrame, layer: int, calendar: Calendar, lookup_dir: str | None) -> dict:
-    """The lookups that are derived from the lines themselves, built side by side."""
+    lookups = {"users": source.users(), "paid": source.payment_totals()}
 
     def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if lookup_dir:
-            return reported(write_table(build(), f"{lookup_dir}/{name}"), lookup_dir, name)
-        # Histories are read once, so they stay lazy. The others must be stored to have their size checked.
-        return build() if name.startswith("history") else materialize(build())
+        if lookup_dir is None:
+            return materialize(build())
+        return reported(write_table(build(), f"{lookup_dir}/{name}"), lookup_dir, name)
 
-    builders = {f"history_{e}": partial(history.frozen_history, listed, [key], calendar) for e, key in ENTITIES.items()}
-    if layer >= 3:
-        builders["encodings"] = partial(features.category_encodings, listed, calendar)
-    if layer >= 4:
-        builders["medians"] = partial(prices.price_stats, listed)
-    steps = (partial(store, name, build) for name, build in builders.items())
-    tables = dict(zip(builders, run_together(listed.sparkSession, *steps)))
-    return {"history": {entity: tables.pop(f"history_{entity}") for entity in ENTITIES}} | tables
+    if layer >= 2:
+        listed = materialize(listed)
+        builders = {e: partial(history.frozen_history, listed, [key], calendar) for e, key in ENTITIES.items()}
+        if isinstance(source, Exports):
+            builders["paid"] = source.payment_totals
+        if layer >= 3:
+            builders["encodings"] = partial(features.category_encodings, listed, calendar)
+        if layer >= 4:
+            builders["medians"] = partial(prices.price_stats, listed)
+        lookups |= zip(builders, run_together(source.spark, *(partial(store, *entry) for entry in builders.items())))
+    return select_features(features.add_layers(listed, lookups, layer, hot, calendar), columns, "buyer_id", _LABEL_FLAG)
 
 
 def _write_layer(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
@@ -104,7 +99,8 @@ def features_advanced(
     """The 10 advanced features: seller encoding, recent rate changes, relative price and first sale."""
     exports = Exports(spark, data_dir, calendar)
     hot = exports.hot_keys(*ENTITIES.values())
-    listed = materialize(features.with_listing(exports.lines(), exports.listings(), hot).select(*_HISTORY_INPUTS, MICROCAT))
+    listed = features.with_listing(exports.lines(), exports.listings(), hot)
+    listed = materialize(listed.select(*_HISTORY_INPUTS, MICROCAT))
     rows = features.add_history(listed, _entity_history(listed, calendar), hot, calendar)
     rows = features.add_advanced(rows, materialize(prices.price_stats(listed)))
     return _write_layer(select_features(rows, features.ADVANCED_FEATURES), output_dir, "features_advanced")
@@ -123,6 +119,35 @@ def build_feature_table(
     return _write_layer(rows, output_dir, "feature_table")
 
 
+def build_strict_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """The same 65 features without the small looks ahead that `build_feature_table` accepts.
+
+    Payments count up to the order date, medians come from earlier days, tenure and the seller flag are those of
+    the order day, and the windows of test lines end at their own date. The export does not date the blocked and
+    company flags, so those stay as exported.
+    """
+    exports = Exports(spark, data_dir, calendar)
+    hot = exports.hot_keys()
+    listed = materialize(features.with_listing(exports.lines().drop(*LEAKING_FIELDS), exports.listings(), hot))
+    unfrozen = replace(calendar, test_start=calendar.test_end)
+    encodings, medians = run_together(
+        spark,
+        lambda: materialize(features.category_encodings(listed, unfrozen)),
+        lambda: materialize(prices.median_as_of(listed, calendar)),
+    )
+    lookups = _entity_history(listed, unfrozen) | {
+        "users": exports.users(),
+        "paid": payments_known_at_order(listed, exports.payments()),
+        "encodings": encodings,
+        "medians": medians.withColumnRenamed("median_price", "microcat_median_price"),
+    }
+    rows = features.with_users_as_of_order(features.add_layers(listed, lookups, 4, hot, unfrozen))
+    table = select_features(rows, features.features_up_to(4), _LABEL_FLAG)
+    return _write_layer(table, output_dir, "strict_feature_table")
+
+
 def sample_training_lines(table: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
     """Cut a stored `feature_table`'s train split to a sample of buyers; holdout and test stay whole.
 
@@ -144,7 +169,8 @@ def build_sampled_feature_table(
 ) -> DataFrame:
     """`build_feature_table` with the train split cut to a buyer sample, the input of the second model."""
     table = materialize(feature_table(Exports(spark, data_dir, calendar), layer))
-    return _write_layer(sample_training_lines(table, fraction, seed).drop("buyer_id"), output_dir, "sampled_feature_table")
+    sampled = sample_training_lines(table, fraction, seed).drop("buyer_id")
+    return _write_layer(sampled, output_dir, "sampled_feature_table")
 
 
 def category_dictionary(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:

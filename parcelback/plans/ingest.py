@@ -3,6 +3,7 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelback.operators import ingest
 from parcelback.session import run_together
@@ -12,13 +13,18 @@ from parcelback.sources.sinks import write_report, write_table
 from parcelback.sources.workspace import materialize, output_folder
 
 
+def _store_parsed(parsed: DataFrame) -> DataFrame:
+    """Parse once for all outputs, keeping the text of rejected lines only."""
+    return materialize(parsed.withColumn("raw_line", F.expr("if(status = 'ok', null, raw_line)")))
+
+
 def ingest_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the order export's CSV lines; return every data line with its status and, if ok, its values.
 
     Writes the good rows to `orders` and the others, with file name, text and reason, to `quarantine`.
     """
     out = output_folder(spark, output_dir, "ingest_orders_csv")
-    parsed = materialize(ingest.parse_orders(read_table(spark, data_dir, "export_lines")))
+    parsed = _store_parsed(ingest.parse_orders(read_table(spark, data_dir, "export_lines")))
     good, rejected = run_together(
         spark,
         lambda: write_table(ingest.loaded_rows(parsed, "order_lines", "line_id"), f"{out}/orders"),
@@ -38,7 +44,7 @@ def load_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     spark = lines.sparkSession
 
     def load(export: str) -> DataFrame:
-        parsed = materialize(ingest.parse_export(lines, export))
+        parsed = _store_parsed(ingest.parse_export(lines, export))
         write_table(ingest.loaded_rows(parsed, export), table_path(output_dir, export))
         return parsed.select(*ingest.LINE_COLUMNS, "status", "is_padded", "n_bad_values")
 

@@ -1,7 +1,9 @@
 """The starting point of most jobs: a folder of raw exports and their clean forms, as lazy plans."""
 
+import hashlib
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,7 @@ from parcelback.operators.features import with_listing
 from parcelback.operators.joins import HotKeys
 from parcelback.operators.payments import payment_totals
 from parcelback.sources import files
-from parcelback.sources.readers import read_table
+from parcelback.sources.readers import read_table, table_path
 from parcelback.sources.schemas import EXPORT_FIELDS
 
 JOIN_KEYS = (ORDER, *ENTITIES.values())
@@ -62,4 +64,8 @@ class Exports:
 
     def fingerprint(self, settings: object = None) -> str:
         """A key that changes with the export files, the calendar and `settings`, to recognise stale results."""
-        return files.fingerprint([self.raw(name) for name in EXPORT_FIELDS], (self.calendar, settings))
+        return hashlib.sha256(repr((self._files, self.calendar, settings)).encode()).hexdigest()[:20]
+
+    @cached_property
+    def _files(self) -> str:
+        return files.fingerprint(self.spark, [table_path(self.data_dir, name) for name in EXPORT_FIELDS])

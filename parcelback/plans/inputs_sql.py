@@ -13,7 +13,8 @@ def whole_days(start: str, end: str) -> str:
 
 
 def split_of(day: str) -> str:
-    return f"CASE WHEN {day} < DATE '2025-09-21' THEN 'train' WHEN {day} < DATE '2025-10-01' THEN 'holdout' ELSE 'test' END"
+    return f"""CASE WHEN {day} < DATE '2025-09-21' THEN 'train'
+                    WHEN {day} < DATE '2025-10-01' THEN 'holdout' ELSE 'test' END"""
 
 
 ORDER_FIELDS = f"""

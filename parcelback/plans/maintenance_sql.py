@@ -18,7 +18,8 @@ merged AS (
     SELECT *, 'kept' AS change FROM lines ANTI JOIN winners USING (deliveryorder_id, item_id)
     UNION ALL
     SELECT * EXCLUDE (update_id, exported_at, n_updates),
-           CASE WHEN EXISTS (SELECT 1 FROM lines l WHERE l.deliveryorder_id = w.deliveryorder_id AND l.item_id = w.item_id)
+           CASE WHEN EXISTS (SELECT 1 FROM lines l
+                             WHERE l.deliveryorder_id = w.deliveryorder_id AND l.item_id = w.item_id)
                 THEN 'updated' ELSE 'inserted' END
     FROM winners w
 )"""

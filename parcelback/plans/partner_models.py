@@ -69,7 +69,8 @@ def stack_models(
         scores = exports.raw(f"{split}_scores")
         models = TwoModels.named(scores, MODELS)
         hot = models.hot_keys()
-        return stacking.with_order_fields(models.pairs(hot), orders_behind(exports, scores), hot).withColumn("split", F.lit(split))
+        pairs = models.pairs(hot).withColumn("split", F.lit(split))
+        return stacking.with_order_fields(pairs, orders_behind(exports, scores), hot)
 
     holdout, test = run_together(spark, lambda: materialize(inputs_of("holdout")), lambda: inputs_of("test"))
     is_fitted = F.col(DATE) < calendar.holdout_start + timedelta(days=fit_days)

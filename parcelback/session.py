@@ -1,27 +1,62 @@
-"""Creating a Spark session and sharing it between concurrent steps."""
+"""Creating a Spark session, tuning it for a while, and sharing it between concurrent steps."""
 
-from collections.abc import Callable
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These apply while the library writes a table, wherever the session has not set them itself.
+EXECUTION_SETTINGS = {
+    # The JVM never compiles methods over 8,000 bytes, which whole-stage code for wide feature rows exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Hash a lookup instead of sorting wide rows, once all its partitions are measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables have at most three parts, so a task can write them all without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+SESSION_SETTINGS = {
+    **EXECUTION_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_holders: Counter = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("parcelback").config(map=RECOMMENDED_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("parcelback").config(map=SESSION_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str] = EXECUTION_SETTINGS) -> Iterator[None]:
+    """Apply those settings that the session leaves open, until the last step that needs them has ended."""
+    with _holders_lock:
+        held = [key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            _holders[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,7 @@
 """Small files and folder listings through Hadoop's file system API, so that any path Spark reads will do."""
 
-import hashlib
 import json
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _status(spark: SparkSession, uri: str):
-    file_system, location = _locate(spark, spark._jvm.java.net.URI(uri))
-    return file_system.getFileStatus(location)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -72,21 +67,12 @@ def read_json(spark: SparkSession, path: str):
         stream.close()
 
 
-def files_fit(rows: DataFrame, max_bytes: int) -> bool:
-    """Whether the files that `rows` is read from hold at most `max_bytes` together."""
-    size = 0
-    for uri in rows.inputFiles():
-        size += _status(rows.sparkSession, uri).getLen()
-        if size > max_bytes:
-            return False
-    return True
-
-
-def fingerprint(tables: list[DataFrame], settings: object) -> str:
-    """A short key that changes when a file behind `tables` or the `repr` of `settings` changes."""
-    digest = hashlib.sha256(repr(settings).encode())
-    for table in tables:
-        for uri in sorted(table.inputFiles()):
-            status = _status(table.sparkSession, uri)
-            digest.update(f"{uri} {status.getLen()} {status.getModificationTime()}\n".encode())
-    return digest.hexdigest()[:20]
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a stored table, or of the columns selected from it, from Spark's own listing of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A key that changes when a file under `paths` is added, removed or rewritten. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]

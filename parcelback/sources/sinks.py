@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from parcelback.config import LABEL, SPLITS
 from parcelback.functions.reshape import named
+from parcelback.session import with_defaults
 from parcelback.sources import files
+from parcelback.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -22,13 +24,20 @@ class Stored(NamedTuple):
     audit: dict
 
 
-def write_observed(rows: DataFrame, path: str, metrics: Mapping[str, str], partition_by: list[str], **options) -> Stored:
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored if stored.columns == rows.columns else stored.selectExpr(*rows.columns)
+
+
+def write_observed(
+    rows: DataFrame, path: str, metrics: Mapping[str, str], partition_by: list[str], **options
+) -> Stored:
     """Write compressed Parquet in place of any earlier table; the audit holds the SQL aggregates `metrics`."""
     observation = Observation()
     writer = rows.observe(observation, *named(**metrics)).write.options(**options)
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by, compression=COMPRESSION)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return Stored(stored.selectExpr(*rows.columns) if partition_by else stored, observation.get)
+    with with_defaults(rows.sparkSession):
+        writer.parquet(path, mode="overwrite", partitionBy=partition_by, compression=COMPRESSION)
+    return Stored(_read_back(rows, path), observation.get)
 
 
 def write_table(rows: DataFrame, path: str, row_group_bytes: int | None = None) -> Stored:
@@ -60,16 +69,12 @@ def write_parts(rows: DataFrame, path: str, column: str, parts: Iterable[str]) -
 
 def write_splits(rows: DataFrame, path: str) -> Stored:
     """Write one table per split. The test table has no label column, which reads back as null."""
+    stored = write_parts(rows, path, "split", SPLITS)
     if LABEL not in rows.columns:
-        return write_parts(rows, path, "split", SPLITS)
-    rows.persist()
-    try:
-        labelled = write_parts(rows.where("split != 'test'"), path, "split", ("train", "holdout"))
-        test = write_table(rows.where("split = 'test'").drop("split", LABEL), f"{path}/split=test")
-    finally:
-        rows.unpersist()
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
-    return Stored(stored, labelled.audit | {"test": test.audit})
+        return stored
+    # Rewriting the small test table is far cheaper than caching all rows or computing them twice.
+    write_table(materialize(stored.rows.where("split = 'test'").drop("split", LABEL)), f"{path}/split=test")
+    return Stored(_read_back(rows, path), stored.audit)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

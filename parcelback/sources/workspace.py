@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelback.session import with_defaults
 from parcelback.sources import files
 
 
@@ -38,7 +39,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
-    rows.write.parquet(path)
+    with with_defaults(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -47,4 +49,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    with with_defaults(rows.sparkSession):
+        return rows.checkpoint()

@@ -1,7 +1,6 @@
 """Sources, sinks and settings that all streaming jobs share."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from parcelback.operators.joins import HotKeys
+from parcelback.session import EXECUTION_SETTINGS, with_defaults
 from parcelback.sources import files
 from parcelback.sources.readers import read_table, small_table, stream_table
 from parcelback.sources.sinks import COMPRESSION
@@ -19,6 +19,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -52,19 +53,6 @@ def without_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct_per_batch, stream.schema).dropDuplicates()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for a while. A stream keeps what it started with."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """The streams of one job: read from `data_dir`, stored and checkpointed in `folder`."""
@@ -90,7 +78,9 @@ class StreamJob:
         self._run({table: self._appender(rows, table)}, quarantine)
         return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{table}")
 
-    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str], quarantine: DataFrame | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, table: str, keys: Sequence[str], quarantine: DataFrame | None = None
+    ) -> DataFrame:
         """Upsert an aggregate's changed rows after every batch, and return all that the table then holds.
 
         The rows are totals, not increments, so a batch that is replayed after a stop does no harm.
@@ -111,7 +101,7 @@ class StreamJob:
         partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         queries = []
         try:
-            with _defaults(self.spark, _STATE_SETTINGS | partitions):
+            with with_defaults(self.spark, EXECUTION_SETTINGS | _STATE_SETTINGS | partitions):
                 for name, writer in writers.items():
                     location = f"{self.folder}/checkpoints/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=location))

@@ -28,7 +28,9 @@ UNREADABLE = [
     "2025-08-01 24:00:00", "2025-08-01 10:00:60", "2025-08-01 10:00", "2025-08-01 10:00:00.1234567", "0000-01-01",
 ]
 _TEXTS = ["Oslo", "oslo", "Oslo ", "", "Йорк", "Йорк", "Ａ", "\U0001f4e6", 'a "b", c', "it's\\", "__missing__"]
-_BROKEN_LINES = ['7,1,"cut off, here', '7,1,ab"c', '7,"a"b,2', "7", "7,1", "7," * 20, '7," 1",x,1e999,NaN', '"",""', " "]
+_BROKEN_LINES = [
+    '7,1,"cut off, here', '7,1,ab"c', '7,"a"b,2', "7", "7,1", "7," * 20, '7," 1",x,1e999,NaN', '"",""', " ",
+]
 
 
 def arrow_schema(table: str) -> pa.Schema:

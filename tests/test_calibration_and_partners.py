@@ -125,7 +125,9 @@ def test_the_stack_keeps_every_pair_and_ignores_their_labels(spark, odd_dir, tmp
     assert MetaModel.load(spark, f"{tmp_path}/out/meta_model.json").weights.coefficients["first_log_odds"] > 0
 
     tables = odd_tables.invent()
-    flipped = [row | {"is_return": row["is_return"] ^ (row["order_create_date"].day >= 26)} for row in tables["holdout_scores"]]
+    flipped = [
+        row | {"is_return": row["is_return"] ^ (row["order_create_date"].day >= 26)} for row in tables["holdout_scores"]
+    ]
     other = partner_models.stack_models(spark, odd_tables.write(tmp_path / "in", tables | {"holdout_scores": flipped}))
     assert sorted(row.p_stack or 0 for row in other.collect()) == pytest.approx(
         sorted(row.p_stack or 0 for row in result.collect())

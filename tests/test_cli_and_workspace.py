@@ -5,6 +5,7 @@ import pytest
 
 from parcelback import cli
 from parcelback.plans.training import train_sampled_model
+from parcelback.session import with_defaults
 from parcelback.sources.workspace import materialize, shared_folder
 
 
@@ -12,7 +13,8 @@ def test_options_reach_plain_and_nested_parameters():
     assignments = ["fraction=0.15", "settings.depth=7", "settings.max_trees=2500", "calendar.test_end=2025-10-12"]
     options = cli.parse_options(train_sampled_model, assignments)
     assert options["fraction"] == 0.15 and options["calendar"].test_end == date(2025, 10, 12)
-    assert (options["settings"].depth, options["settings"].max_trees, options["settings"].learning_rate) == (7, 2500, 0.03)
+    settings = options["settings"]
+    assert (settings.depth, settings.max_trees, settings.learning_rate) == (7, 2500, 0.03)
 
 
 @pytest.mark.parametrize("assignment", ["depth=7", "settings=7", "settings.height=7", "fraction=lots"])
@@ -28,6 +30,15 @@ def test_a_job_runs_from_the_command_line(spark, odd_dir, tmp_path):
     assert (tmp_path / "out" / "sample_50" / "_SUCCESS").exists()
 
 
+def test_defaults_yield_to_the_session_and_last_until_the_final_holder_ends(spark):
+    defaults = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.openCostInBytes": "5"}
+    with with_defaults(spark, defaults):
+        with with_defaults(spark, defaults):
+            pass
+        assert [spark.conf.get(key) for key in defaults] == ["8", "5"]
+    assert [spark.conf.get(key, None) for key in defaults] == ["8", None]
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

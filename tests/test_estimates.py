@@ -85,8 +85,10 @@ def test_banded_metrics_stay_within_their_bounds(spark, shape):
     r = random.Random(5)
     scored = [(shape(x), r.random() < x**3) for x in (r.random() for _ in range(40_000))]
     rows = [{"model_name": "m", "prob_return": score, "is_return": label} for score, label in scored]
-    scores = frame(spark, "holdout_scores", [*rows, {"model_name": "no returns", "prob_return": 0.1, "is_return": False}])
-    (estimate, one_class), (exact, _) = sorted(sketches.banded_metrics(scores).collect()), sorted(evaluate(scores).collect())
+    rows.append({"model_name": "no returns", "prob_return": 0.1, "is_return": False})
+    scores = frame(spark, "holdout_scores", rows)
+    estimate, one_class = sorted(sketches.banded_metrics(scores).collect())
+    exact, _ = sorted(evaluate(scores).collect())
     assert (estimate.n_rows, estimate.n_returns) == (exact.n_rows, exact.n_returns)
     assert estimate.auc == pytest.approx(exact.auc, abs=0.002)
     assert estimate.f1 == f1_at(scored, estimate.threshold) >= exact.best_f1 - 0.005

@@ -46,7 +46,8 @@ def test_buyers_are_sampled_whole_and_the_report_describes_the_written_samples(s
 
 def test_no_buyers_give_empty_samples(spark, empty_dir):
     assert sampling.sample_buyers(spark, empty_dir).isEmpty()
-    assert [row[1:] for row in sampling.sample_report(spark, empty_dir).collect()] == [(0, 0, None, 0, 0) + (None,) * 4] * 2
+    nothing = (0, 0, None, 0, 0, None, None, None, None)
+    assert_same_rows(sampling.sample_report(spark, empty_dir).collect(), [(15, *nothing), (22, *nothing)])
 
 
 def test_the_sampled_feature_table_cuts_only_the_train_split(spark, odd_dir, tmp_path):
