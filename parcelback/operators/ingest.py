@@ -14,10 +14,10 @@ LINE_COLUMNS = ["line_id", "export_name", "file_name", "raw_line"]
 
 
 def parse_export(lines: DataFrame, export: str) -> DataFrame:
-    """One export's data lines with their typed fields; empty lines, headers and the counter are dropped.
+    """One export's lines with their typed fields, without the unnamed counter.
 
-    `status` is bad_quotes, too_many_fields or ok. On ok lines, `is_padded` marks missing trailing fields and
-    `n_bad_values` counts the fields that do not fit their type; both load as null.
+    `status` is skipped (empty or a header), bad_quotes, too_many_fields or ok. On ok lines, `is_padded` marks
+    missing trailing fields and `n_bad_values` counts the fields that do not fit their type; both load as null.
     """
     schema = export_schema(export)
     width = len(schema) + 1
@@ -28,13 +28,14 @@ def parse_export(lines: DataFrame, export: str) -> DataFrame:
         if column.dataType != StringType()
     )
     verdicts = {
-        "status": f"""CASE WHEN fields IS NULL THEN 'bad_quotes'
+        "status": f"""CASE WHEN raw_line = '' OR startswith(raw_line, ',') THEN 'skipped'
+                           WHEN fields IS NULL THEN 'bad_quotes'
                            WHEN size(fields) > {width} THEN 'too_many_fields' ELSE 'ok' END""",
         "is_padded": f"size(fields) < {width}",
         "n_bad_values": bad_values,
     }
     return (
-        lines.where(f"export_name = '{export}' AND raw_line != '' AND NOT startswith(raw_line, ',')")
+        lines.where(f"export_name = '{export}'")
         .withColumn("fields", F.when(has_valid_quotes("raw_line"), split_fields("raw_line")))
         .withColumns({column.name: read_field(texts[column.name], column.dataType) for column in schema})
         .withColumns(formulas(verdicts))
@@ -54,15 +55,15 @@ def loaded_rows(parsed: DataFrame, export: str, *extra: str) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The other lines, with their file, text and reason."""
-    return parsed.where("status != 'ok'").selectExpr(*LINE_COLUMNS, "status AS reason")
+    """The broken lines, with their file, text and reason."""
+    return parsed.where("status NOT IN ('ok', 'skipped')").selectExpr(*LINE_COLUMNS, "status AS reason")
 
 
 def account_for_lines(parsed: DataFrame) -> DataFrame:
-    """Per file, what became of its lines."""
+    """Per file, what became of its data lines."""
     return parsed.groupBy("export_name", "file_name").agg(
         *named(
-            n_lines="count(1)",
+            n_lines="count_if(status != 'skipped')",
             n_bad_quotes="count_if(status = 'bad_quotes')",
             n_too_many_fields="count_if(status = 'too_many_fields')",
             n_loaded="count_if(status = 'ok')",

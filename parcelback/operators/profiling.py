@@ -1,6 +1,7 @@
 """Describing tables: missing values, ranges, frequent values, order sizes and repeated keys."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,9 +66,7 @@ def value_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def top_values(tables: Sequence[DataFrame], limits: Mapping[str, int]) -> DataFrame:
     """The values of all columns of `tables`, ranked by frequency; columns in `limits` are cut at that rank."""
-    counts, *others = (value_counts(table, table.columns) for table in tables)
-    for other in others:
-        counts = counts.union(other)
+    counts = reduce(DataFrame.union, (value_counts(table, table.columns) for table in tables))
     ranked = with_rank(counts, ["column_name"], [F.desc("n"), F.asc_nulls_last("category")], "rank")
     for column, limit in limits.items():
         ranked = ranked.where(f"column_name != '{column}' OR rank <= {limit}")
@@ -118,6 +117,7 @@ def repeated_pair_stats(raw_orders: DataFrame) -> DataFrame:
         "if(kind = 'all', size, null) AS size", "kind", "n", "n_so_far", "n_total"
     )
     count, total = "sum(if(kind = 'all', n, 0))", "sum(size * n)"
+    squared_deviations = f"greatest(sum(pow(size, 2) * n) - pow({total}, 2) / {count}, 0)"
     return positions.agg(
         *named(
             n_pairs=f"coalesce({count}, 0)",
@@ -126,7 +126,7 @@ def repeated_pair_stats(raw_orders: DataFrame) -> DataFrame:
             min_rows="min(size)",
             max_rows="max(size)",
             mean_rows=f"{total} / {count}",
-            stddev_rows=f"sqrt(try_divide(sum(pow(size, 2) * n) - pow({total}, 2) / {count}, {count} - 1))",
+            stddev_rows=f"sqrt(try_divide({squared_deviations}, {count} - 1))",
             **{f"p{q}_rows": value_at_sql("size", f"({q} * (n_total - 1) + 50) div 100") for q in (25, 50, 75)},
         )
     )

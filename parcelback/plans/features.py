@@ -1,13 +1,13 @@
 """Feature tables: each layer by itself, all layers together, and their numeric form."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelback.config import CALENDAR, ENTITIES, LABEL, LINE_IDS, MICROCAT, PRICE, SEED, Calendar
+from parcelback.config import CALENDAR, ENTITIES, LABEL, LINE_IDS, MICROCAT, PRICE, SEED, SPLITS, Calendar
 from parcelback.operators import encoding, features, history, prices, sampling
 from parcelback.operators.cleaning import LEAKING_FIELDS
 from parcelback.operators.features import CATEGORICAL_FEATURES, select_features
@@ -41,7 +41,8 @@ def feature_table(source: Exports | CleanLayer, layer: int = 4, lookup_dir: str
     def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if lookup_dir is None:
             return materialize(build())
-        return reported(write_table(build(), f"{lookup_dir}/{name}"), lookup_dir, name)
+        table = f"history_{name}" if name in ENTITIES else name
+        return reported(write_table(build(), f"{lookup_dir}/{table}"), lookup_dir, table)
 
     if layer >= 2:
         listed = materialize(listed)
@@ -112,11 +113,12 @@ def build_feature_table(
     output_dir: str | None = None,
     *,
     layer: int = 4,
+    splits: Sequence[str] = SPLITS,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """All 65 features of every line in one table, the input of the final model."""
     rows = feature_table(Exports(spark, data_dir, calendar), layer).drop("buyer_id")
-    return _write_layer(rows, output_dir, "feature_table")
+    return _write_layer(rows.where(F.col("split").isin(*splits)), output_dir, "feature_table")
 
 
 def build_strict_feature_table(

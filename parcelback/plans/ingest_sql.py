@@ -54,7 +54,7 @@ SELECT line_id, status, {_typed(2, "BIGINT")} AS deliveryorder_id, {moment("f[3]
 FROM (SELECT line_id, status, CASE WHEN status = 'ok' THEN f END AS f FROM judged)
 """
 
-LOAD_CSV_EXPORTS = _SPLIT + " UNION ALL ".join(
+_ACCOUNTS = " UNION ALL ".join(
     f"""
     SELECT export_name, file_name, count(*) AS n_lines, count(*) FILTER (f IS NULL) AS n_bad_quotes,
            count(*) FILTER (len(f) > {width}) AS n_too_many_fields, count(*) FILTER (len(f) <= {width}) AS n_loaded,
@@ -63,3 +63,9 @@ LOAD_CSV_EXPORTS = _SPLIT + " UNION ALL ".join(
     FROM split WHERE export_name = '{export}' GROUP BY export_name, file_name"""
     for export, (width, types) in _LAYOUTS.items()
 )
+
+LOAD_CSV_EXPORTS = f"""{_SPLIT} {_ACCOUNTS}
+UNION ALL
+SELECT DISTINCT export_name, file_name, 0, 0, 0, 0, 0, 0
+FROM export_lines ANTI JOIN split USING (export_name, file_name) WHERE export_name IN {tuple(_LAYOUTS)}
+"""

@@ -22,6 +22,7 @@ EXECUTION_SETTINGS = {
 SESSION_SETTINGS = {
     **EXECUTION_SETTINGS,
     "spark.ui.enabled": "false",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

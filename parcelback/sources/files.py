@@ -67,6 +67,14 @@ def read_json(spark: SparkSession, path: str):
         stream.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> dict:
+    """A JSON record of finished work; empty if there is none, or if a stop tore it."""
+    try:
+        return read_json(spark, path) if exists(spark, path) else {}
+    except json.JSONDecodeError:
+        return {}
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size of a stored table, or of the columns selected from it, from Spark's own listing of its files."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -90,8 +90,8 @@ def write_report(spark: SparkSession, folder: str, name: str, content: object) -
 
 
 def reported(stored: Stored, folder: str, name: str) -> DataFrame:
-    """Write a table's row audit as `<folder>/<name>_audit.json` and return its rows."""
-    write_report(stored.rows.sparkSession, folder, f"{name}_audit", stored.audit)
+    """Write a table's row audit and schema as `<folder>/<name>_audit.json` and return its rows."""
+    write_report(stored.rows.sparkSession, folder, f"{name}_audit", stored.audit | {"schema": dict(stored.rows.dtypes)})
     return stored.rows
 
 

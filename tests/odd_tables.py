@@ -167,12 +167,17 @@ def invent(seed: int = 7) -> dict[str, list[dict]]:
         "listings": listings,
         "user_accounts": users,
     }
-    lines = [(name, line) for name in EXPORT_FIELDS for line in _csv_lines(name, tables[name])]
+    lines = [
+        (name, f"{name}_{i % 2}.csv", line)
+        for name in EXPORT_FIELDS
+        for i, line in enumerate(_csv_lines(name, tables[name]))
+    ]
+    lines.append(("payments", "only_a_header.csv", ",deliveryorder_id"))
     return {
         **{name: [row | {"row_index": i % 97} for i, row in enumerate(rows)] for name, rows in tables.items()},
         "export_lines": [
-            {"line_id": i, "export_name": name, "file_name": f"{name}_{i % 2}.csv", "raw_line": line}
-            for i, (name, line) in enumerate(lines)
+            {"line_id": i, "export_name": name, "file_name": file, "raw_line": line}
+            for i, (name, file, line) in enumerate(lines)
         ],
         "order_updates": r.with_repeats(updates),
         "holdout_scores": r.scores(orders, "2025-09-21", "2025-09-30", []),

@@ -43,12 +43,13 @@ def test_very_long_fields_are_read_whole(spark):
 
 
 def test_values_that_do_not_fit_are_null_and_counted(spark):
-    good, junk, too_big, short = parse_payments(
+    good, junk, too_big, short, empty, header = parse_payments(
         spark, '0,"7",x, card ,-1.5', "0, 7,,,NaN", "0,9223372036854775808,,,1d", "0,7", "", ",header"
     )
     assert (good.deliveryorder_id, good.payment_method, good.amount, good.n_bad_values) == (7, " card ", -1.5, 0)
     assert (junk.deliveryorder_id, junk.amount, junk.n_bad_values, too_big.n_bad_values) == (None, None, 2, 2)
     assert short.is_padded and not good.is_padded and short.n_bad_values == 0
+    assert empty.status == header.status == "skipped"
 
 
 def test_rejected_lines_are_quarantined_with_file_text_and_reason(spark, odd_dir, tmp_path):
