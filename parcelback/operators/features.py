@@ -122,18 +122,27 @@ def with_listing(lines: DataFrame, listings: DataFrame, hot: HotKeys = NO_HOT_KE
     return hot.join(lines, listings.selectExpr(ITEM, "category_name", MICROCAT, *days), [ITEM])
 
 
-def add_base(listed: DataFrame, users: DataFrame, paid: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
-    """Layer 1, from lines that went through `with_listing`.
-
-    `paid` holds payment totals per order, or per order and order date if they are cut at that date.
-    """
+def with_payments(lines: DataFrame, paid: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    """Add payment totals, which `paid` holds per order, or per order and order date if they are cut at that date."""
     keys = [key for key in (ORDER, DATE) if key in paid.columns]
-    rows = hot.join(listed, paid.select(*keys, "n_pay", "sum_amount", "dominant_payment_method"), keys)
+    return hot.join(lines, paid.select(*keys, "n_pay", "sum_amount", "dominant_payment_method"), keys)
+
+
+def with_accounts(rows: DataFrame, users: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    """Add the account of the seller and of the buyer, prefixed by their role, for whichever id `rows` has."""
     attributes = [column for column in users.columns if column != "user_id"]
     for role in ("seller", "buyer"):
         key = ENTITIES[role]
-        rows = hot.join(rows, _prefixed(users, role, [f"user_id AS {key}"], attributes), [key])
-    return rows.withColumns(formulas(_BASE))
+        if key in rows.columns:
+            rows = hot.join(rows, _prefixed(users, role, [f"user_id AS {key}"], attributes), [key])
+    return rows
+
+
+def entity_history(lines: DataFrame, calendar: Calendar = CALENDAR) -> dict[str, DataFrame]:
+    """The counters that `add_history` needs for these same stored lines."""
+    history = {entity: frozen_history(lines, [key], calendar) for entity, key in ENTITIES.items()}
+    # A first day says nothing that a missing row would not, and most items have only that day.
+    return history | {"item": history["item"].where("past_orders > 0")}
 
 
 def add_history(
@@ -141,10 +150,10 @@ def add_history(
 ) -> DataFrame:
     """Layer 2. `history` maps each entity to its counters by id and `as_of_date`: daily, frozen or both."""
     rows = lines.withColumn(AS_OF, as_of_date(calendar))
-    for entity, key in ENTITIES.items():
-        # A key's first day says nothing that a missing row would not, and most items have only that day.
-        counters = _prefixed(history[entity].where("past_orders > 0"), entity, [key, AS_OF], COUNTERS)
-        rows = hot.join(rows, counters, [key, AS_OF])
+    # Each join widens the rows that the next one shuffles, so the entity with the least history goes first.
+    for entity in ("item", "buyer", "seller"):
+        counters = history[entity].withColumnsRenamed({name: f"{entity}_{name}" for name in COUNTERS})
+        rows = hot.join(rows, counters, [ENTITIES[entity], AS_OF])
     return rows.withColumns(formulas(_HISTORY))
 
 
@@ -209,11 +218,15 @@ def add_layers(
     """Add the features of layers 1 to `layer` to lines that went through `with_listing`.
 
     `lookups` holds users and paid; from layer 2 on also the history of buyer, seller and item; from layer 3 on
-    encodings; and for layer 4 medians.
+    encodings; and for layer 4 medians. Leave users out if the histories went through `with_accounts`: they
+    are narrow and already partitioned by user, so that spares the wide lines two shuffles.
     """
-    rows = add_base(listed, lookups["users"], lookups["paid"], hot)
+    rows = with_payments(listed, lookups["paid"], hot)
+    if "users" in lookups:
+        rows = with_accounts(rows, lookups["users"], hot)
     if layer >= 2:
         rows = add_history(rows, lookups, hot, calendar)
+    rows = rows.withColumns(formulas(_BASE))
     if layer >= 3:
         rows = add_encodings(rows, lookups["encodings"], calendar)
     if layer >= 4:
@@ -222,7 +235,7 @@ def add_layers(
 
 
 def with_users_as_of_order(rows: DataFrame) -> DataFrame:
-    """After `add_base`, take tenure and the seller flag at the start of the order day, not at the export."""
+    """After `add_layers`, take tenure and the seller flag at the start of the order day, not at the export."""
     day = F.col(DATE).cast("timestamp_ntz")
     tenure = {f"{role}_tenure_days": whole_days(F.col(f"{role}_registrationtime"), day) for role in ("buyer", "seller")}
     had_listed = F.expr(f"tinyint(buyer_is_seller = 1 AND date(buyer_firstlistingdate) < {DATE})")

@@ -12,7 +12,7 @@ from parcelback.functions.numbers import distinct_with_null
 from parcelback.functions.reshape import named
 from parcelback.operators.cleaning import ORDER_COLUMNS
 from parcelback.operators.encoding import value_counts
-from parcelback.operators.ranking import median_sql, value_at_sql, value_positions, with_rank
+from parcelback.operators.ranking import median_sql, value_at_sql, with_rank
 
 EXAMPLE_SIZES = (2, 3, 5, 10)
 EXAMPLES_PER_SIZE = 2
@@ -82,6 +82,17 @@ def slice_stats(rows: DataFrame) -> DataFrame:
     )
 
 
+def _size_positions(sizes: DataFrame, group: str, weight: str = "1") -> DataFrame:
+    """`value_positions` for the sizes of groups, without slabs: n rows can form only sqrt(2n) different sizes."""
+    ascending = f"PARTITION BY {group} ORDER BY size ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return (
+        sizes.groupBy(group, "size")
+        .agg(*named(n=f"sum({weight})"))
+        .withColumn("n_so_far", F.expr(f"sum(n) OVER ({ascending} CURRENT ROW)"))
+        .withColumn("n_total", F.expr(f"sum(n) OVER ({ascending} UNBOUNDED FOLLOWING)"))
+    )
+
+
 def order_sizes(raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
     """How many distinct listings and how many payments an order has. Null ids form one order."""
     items = raw_orders.select(*PAIR).distinct().selectExpr("'items_per_order' AS measure", ORDER)
@@ -94,7 +105,7 @@ def order_sizes(raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
     # A weightless row keeps a measure in the report when its table is empty.
     placeholders = raw_orders.sparkSession.sql("VALUES ('items_per_order', null, 0), ('payments_per_order', null, 0)")
     return (
-        value_positions(sizes.union(placeholders), ["measure"], "size", "weight")
+        _size_positions(sizes.union(placeholders), "measure", "weight")
         .groupBy("measure")
         .agg(
             *named(
@@ -113,7 +124,7 @@ def repeated_pair_stats(raw_orders: DataFrame) -> DataFrame:
     variants = raw_orders.groupBy(*ORDER_COLUMNS).agg(*named(n="count(1)"))
     pairs = variants.groupBy(*PAIR).agg(*named(size="sum(n)", is_copy="count(1) = 1")).where("size > 1")
     kinds = pairs.selectExpr("explode(if(is_copy, array('all', 'copy'), array('all'))) AS kind", "size")
-    positions = value_positions(kinds, ["kind"], "size").selectExpr(
+    positions = _size_positions(kinds, "kind").selectExpr(
         "if(kind = 'all', size, null) AS size", "kind", "n", "n_so_far", "n_total"
     )
     count, total = "sum(if(kind = 'all', n, 0))", "sum(size * n)"

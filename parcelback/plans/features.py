@@ -1,6 +1,6 @@
 """Feature tables: each layer by itself, all layers together, and their numeric form."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelback.config import CALENDAR, ENTITIES, LABEL, LINE_IDS, MICROCAT, PRICE, SEED, SPLITS, Calendar
-from parcelback.operators import encoding, features, history, prices, sampling
+from parcelback.operators import encoding, features, prices, sampling
 from parcelback.operators.cleaning import LEAKING_FIELDS
 from parcelback.operators.features import CATEGORICAL_FEATURES, select_features
 from parcelback.operators.payments import payments_known_at_order
@@ -24,37 +24,44 @@ _LABEL_FLAG = f"tinyint({LABEL}) AS {LABEL}"
 _HISTORY_INPUTS = [*LINE_IDS, "split", "buyer_id", "seller_id", PRICE, LABEL]
 
 
-def _entity_history(lines: DataFrame, calendar: Calendar) -> dict[str, DataFrame]:
-    return {entity: history.frozen_history(lines, [key], calendar) for entity, key in ENTITIES.items()}
+def _profiles(listed: DataFrame, users: DataFrame, calendar: Calendar) -> dict[str, DataFrame]:
+    """Each entity's history, with the account in the same row for buyers and sellers."""
+    history = features.entity_history(listed, calendar)
+    return {entity: features.with_accounts(days, users) for entity, days in history.items()}
+
+
+def _past_lookups(source: Exports | CleanLayer, listed: DataFrame, layer: int, folder: str | None) -> dict:
+    """Store the lookups that derive from the lines themselves, side by side: in `folder`, or as scratch tables."""
+    users = source.users().drop("registrationtime", "firstlistingdate")
+    profiles = _profiles(listed, users, source.calendar)
+    builders = {entity: partial(profiles.get, entity) for entity in profiles}
+    if layer >= 3:
+        builders["encodings"] = partial(features.category_encodings, listed, source.calendar)
+    if layer >= 4:
+        builders["medians"] = partial(prices.price_stats, listed)
+
+    def store(name: str) -> DataFrame:
+        rows, table = builders[name](), f"history_{name}" if name in profiles else name
+        return reported(write_table(rows, f"{folder}/{table}"), folder, table) if folder else materialize(rows)
+
+    return dict(zip(builders, run_together(source.spark, *(partial(store, name) for name in builders))))
 
 
 def feature_table(source: Exports | CleanLayer, layer: int = 4, lookup_dir: str | None = None) -> DataFrame:
     """Every line with its ids, split, `buyer_id`, the features of layers 1 to `layer` and its label.
 
-    The history, encoding and price tables are built side by side, and kept in `lookup_dir` if one is given.
+    The history, encoding and price tables are kept in `lookup_dir` if one is given.
     """
-    calendar, hot = source.calendar, source.hot_keys()
-    columns = features.features_up_to(layer)
+    columns, hot = features.features_up_to(layer), source.hot_keys()
     listed = features.with_listing(source.lines().drop(*LEAKING_FIELDS), source.listings(), hot)
-    lookups = {"users": source.users(), "paid": source.payment_totals()}
-
-    def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if lookup_dir is None:
-            return materialize(build())
-        table = f"history_{name}" if name in ENTITIES else name
-        return reported(write_table(build(), f"{lookup_dir}/{table}"), lookup_dir, table)
-
-    if layer >= 2:
-        listed = materialize(listed)
-        builders = {e: partial(history.frozen_history, listed, [key], calendar) for e, key in ENTITIES.items()}
-        if isinstance(source, Exports):
-            builders["paid"] = source.payment_totals
-        if layer >= 3:
-            builders["encodings"] = partial(features.category_encodings, listed, calendar)
-        if layer >= 4:
-            builders["medians"] = partial(prices.price_stats, listed)
-        lookups |= zip(builders, run_together(source.spark, *(partial(store, *entry) for entry in builders.items())))
-    return select_features(features.add_layers(listed, lookups, layer, hot, calendar), columns, "buyer_id", _LABEL_FLAG)
+    paid = source.payment_totals().drop("min_txtime", "max_txtime")
+    if layer == 1:
+        lookups = {"users": source.users()}
+    else:
+        listed, paid = run_together(source.spark, partial(materialize, listed), partial(materialize, paid))
+        lookups = _past_lookups(source, listed, layer, lookup_dir)
+    rows = features.add_layers(listed, lookups | {"paid": paid}, layer, hot, source.calendar)
+    return select_features(rows, columns, "buyer_id", _LABEL_FLAG)
 
 
 def _write_layer(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
@@ -79,7 +86,8 @@ def features_history(
     """The 27 history features: the past orders, returns and prices of a line's buyer, seller and listing."""
     exports = Exports(spark, data_dir, calendar)
     lines = materialize(exports.lines().select(*_HISTORY_INPUTS))
-    rows = features.add_history(lines, _entity_history(lines, calendar), exports.hot_keys(*ENTITIES.values()), calendar)
+    hot = exports.hot_keys(*ENTITIES.values())
+    rows = features.add_history(lines, features.entity_history(lines, calendar), hot, calendar)
     return _write_layer(select_features(rows, features.HISTORY_FEATURES), output_dir, "features_history")
 
 
@@ -102,7 +110,7 @@ def features_advanced(
     hot = exports.hot_keys(*ENTITIES.values())
     listed = features.with_listing(exports.lines(), exports.listings(), hot)
     listed = materialize(listed.select(*_HISTORY_INPUTS, MICROCAT))
-    rows = features.add_history(listed, _entity_history(listed, calendar), hot, calendar)
+    rows = features.add_history(listed, features.entity_history(listed, calendar), hot, calendar)
     rows = features.add_advanced(rows, materialize(prices.price_stats(listed)))
     return _write_layer(select_features(rows, features.ADVANCED_FEATURES), output_dir, "features_advanced")
 
@@ -139,8 +147,7 @@ def build_strict_feature_table(
         lambda: materialize(features.category_encodings(listed, unfrozen)),
         lambda: materialize(prices.median_as_of(listed, calendar)),
     )
-    lookups = _entity_history(listed, unfrozen) | {
-        "users": exports.users(),
+    lookups = _profiles(listed, exports.users(), unfrozen) | {
         "paid": payments_known_at_order(listed, exports.payments()),
         "encodings": encodings,
         "medians": medians.withColumnRenamed("median_price", "microcat_median_price"),

@@ -67,7 +67,7 @@ def stack_models(
 
     def inputs_of(split: str) -> DataFrame:
         scores = exports.raw(f"{split}_scores")
-        models = TwoModels.named(scores, MODELS)
+        models = TwoModels.from_table(scores, MODELS)
         hot = models.hot_keys()
         pairs = models.pairs(hot).withColumn("split", F.lit(split))
         return stacking.with_order_fields(pairs, orders_behind(exports, scores), hot)

@@ -11,14 +11,14 @@ from pyspark.sql import SparkSession
 
 # These apply while the library writes a table, wherever the session has not set them itself.
 EXECUTION_SETTINGS = {
-    # The JVM never compiles methods over 8,000 bytes, which whole-stage code for wide feature rows exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Hash a lookup instead of sorting wide rows, once all its partitions are measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables have at most three parts, so a task can write them all without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
+# The JVM never compiles methods over 8,000 bytes, and the whole-stage code that feeds a model exceeds that.
+MODEL_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 SESSION_SETTINGS = {
     **EXECUTION_SETTINGS,
     "spark.ui.enabled": "false",

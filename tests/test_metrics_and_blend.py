@@ -42,8 +42,10 @@ def test_the_lowest_weight_wins_a_tie(spark, tmp_path):
 
 def test_copies_are_counted_not_multiplied_out(spark, tmp_path):
     rows = [score(m, 1, 0.9, True) for m in blending.MODELS] * 100_000 + [score(m, 2, 0.1) for m in blending.MODELS]
-    sweep = blending.blend_weight_sweep(spark, odd_tables.write(tmp_path, {"holdout_scores": rows})).collect()
-    assert {(row.n_pairs, row.auc) for row in sweep} == {(10**10 + 1, 1.0)}
+    data_dir = odd_tables.write(tmp_path, {"holdout_scores": rows, "test_scores": rows})
+    sweep, checks = blending.blend_weight_sweep(spark, data_dir), blending.check_submission(spark, data_dir)
+    assert {(row.n_pairs, row.auc) for row in sweep.collect()} == {(10**10 + 1, 1.0)}
+    assert ("repeated_pairs", 10**10 - 1, False) in checks.collect()
 
 
 @pytest.mark.parametrize(
