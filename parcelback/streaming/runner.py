@@ -1,6 +1,8 @@
 """Sources, sinks and settings that all streaming jobs share."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from parcelback.operators.joins import HotKeys
-from parcelback.session import EXECUTION_SETTINGS, with_defaults
+from parcelback.session import EXECUTION_SETTINGS, is_local, shuffle_partitions, with_defaults
 from parcelback.sources import files
 from parcelback.sources.readers import read_table, small_table, stream_table
 from parcelback.sources.sinks import COMPRESSION
@@ -22,17 +24,21 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
 
     `files_per_batch` bounds a micro-batch. Without an `interval` the job handles the files that are there and
-    returns; with one, such as "5 minutes", it keeps running.
+    returns; with one, such as "5 minutes", it keeps running. `state_partitions` counts only at a job's first
+    start. It defaults to the session's shuffle partitions, and on a single machine to at most its cores.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -93,15 +99,30 @@ class StreamJob:
     def _appender(self, rows: DataFrame, table: str) -> DataStreamWriter:
         return rows.writeStream.format("parquet").options(path=f"{self.folder}/{table}", compression=COMPRESSION)
 
+    @contextmanager
+    def _state_partitions(self) -> Iterator[None]:
+        """Each partition opens its own state stores, and adaptive execution cannot merge the small ones."""
+        key, context = "spark.sql.shuffle.partitions", self.spark.sparkContext
+        with _starting:
+            previous, default = self.spark.conf.get(key, None), shuffle_partitions(self.spark)
+            if is_local(self.spark):
+                default = min(default, context.defaultParallelism)
+            self.spark.conf.set(key, self.pace.state_partitions or default)
+            try:
+                yield
+            finally:
+                if previous is None:
+                    self.spark.conf.unset(key)
+                else:
+                    self.spark.conf.set(key, previous)
+
     def _run(self, writers: dict[str, DataStreamWriter], quarantine: DataFrame | None) -> None:
         if quarantine is not None:
             writers = writers | {"quarantine": self._appender(quarantine, "quarantine")}
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
-        # Adaptive execution cannot merge state partitions, so their default follows the size of the cluster.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         queries = []
         try:
-            with with_defaults(self.spark, EXECUTION_SETTINGS | _STATE_SETTINGS | partitions):
+            with with_defaults(self.spark, EXECUTION_SETTINGS | _STATE_SETTINGS), self._state_partitions():
                 for name, writer in writers.items():
                     location = f"{self.folder}/checkpoints/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
