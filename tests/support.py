@@ -24,8 +24,10 @@ def run_sql(sql: str, data_dir: str):
 
 
 def _sort_key(row):
+    """Exact values first, then floats cut short so that noise in one cannot outrank another, then whole floats."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [float(f"{value + 1e-7 * math.pi:.7g}") if isinstance(value, float) else -math.inf for value in row]
+    floats = [value if isinstance(value, float) else -math.inf for value in row]
+    return exact, [float(f"{value + 1e-7 * math.pi:.7g}") for value in floats], floats
 
 
 def _same(left, right) -> bool:
@@ -76,7 +78,10 @@ def settings(spark, values: dict):
         yield
     finally:
         for key, value in previous.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 # No broadcasts and no merging of small partitions: the plans that large inputs get.
