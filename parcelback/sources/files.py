@@ -1,7 +1,8 @@
 """Small files and folder listings through Hadoop's file system API, so that any path Spark reads will do."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,17 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name in `parent`, and remove that folder when the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, content: object) -> None:
     """Write one small JSON document; dates become text."""
     file_system, location = _locate(spark, path)

@@ -1,7 +1,9 @@
 """Where outputs and intermediate tables go: the shared folder named by `spark.checkpoint.dir`."""
 
 import tempfile
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelback.session import is_local, with_defaults
 from parcelback.sources import files
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This library's part of the cluster's shared folder. Only a local session may do without one."""
@@ -32,16 +36,27 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return files.make_temporary_folder(spark, parent)
 
 
+def _store_in(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid4().hex}"
+    with with_defaults(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table that lasts as long as the application.
 
     Unlike a cache it survives the loss of executors; readers prune its columns, and its size is known.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
-    with with_defaults(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store_in(_scratch_folder(spark, shared_folder(spark)), rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a `materialize` whose tables last only until the block ends, for steps whose result is stored apart."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield partial(_store_in, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
