@@ -89,5 +89,6 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     """
     if files.stored_bytes(summary) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(summary), list(keys), how)
-    hot = NO_HOT_KEYS if rows.isStreaming else HotKeys.measure(rows, keys[:1], rows.columns)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    hot = NO_HOT_KEYS if rows.isStreaming else HotKeys.measure(rows, keys[:1], hashable)
     return hot.join(rows, summary, keys, how)
