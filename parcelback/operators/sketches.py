@@ -50,32 +50,34 @@ def distinct_by_period(rows: DataFrame, columns: Mapping[str, str], calendar: Ca
 
 
 def frequent_entities(rows: DataFrame, top: int) -> DataFrame:
-    """The `top` busiest buyers, sellers and items, with counts that are off by under 0.05% of the rows."""
-    ids = by_entity(rows).select("entity", "entity_id").coalesce(MAX_SKETCHES)
+    """The `top` busiest buyers, sellers and items. A sketch nominates ids, and only the nominees are counted.
+
+    An id that is left out has at most 0.05% of the rows more than a listed one.
+    """
+    ids = by_entity(rows).select("entity", "entity_id")
     heavy = (
-        ids.groupBy("entity")
+        ids.coalesce(MAX_SKETCHES)
+        .groupBy("entity")
         .agg(*named(top=f"approx_top_k(entity_id, {top}, {max(top, TRACKED_KEYS)})"))
-        .selectExpr("entity", "inline(top) AS (entity_id, est_rows)", "0L AS n")
+        .selectExpr("entity", "explode(top.item) AS entity_id")
     )
     # The sketch lists only ids that stand out from its error, which may be fewer than `top`. All others are
-    # then as good as each other, and the smallest id of each hash bucket fills the list.
-    fillers = (
-        ids.groupBy("entity", F.expr(f"pmod(xxhash64(entity_id), {4 * top})"))
-        .agg(*named(entity_id="min(entity_id)", n="count(1)"))
-        .selectExpr("entity", "entity_id", "1L AS est_rows", "n")
-    )
+    # then as good as each other, and the smallest id of each hash bucket is nominated too.
+    buckets = ids.groupBy("entity", F.expr(f"pmod(xxhash64(entity_id), {4 * top})"))
+    others = buckets.agg(*named(entity_id="min(entity_id)")).select("entity", "entity_id")
+    nominees = heavy.union(others).distinct().withColumn("nominee", F.col("entity_id"))
     return (
-        heavy.union(fillers)
-        .groupBy("entity", "entity_id")
-        .agg(*named(est_rows="max(est_rows)", n="sum(n)"))
+        ids.join(F.broadcast(nominees), ["entity", "entity_id"], "left")
+        .groupBy("entity", "nominee")
+        .count()
         .selectExpr(
             "entity",
-            "row_number() OVER (PARTITION BY entity ORDER BY est_rows DESC, entity_id) AS key_rank",
-            "sum(n) OVER (PARTITION BY entity) AS n_rows",
-            "entity_id",
-            "est_rows",
+            "row_number() OVER (PARTITION BY entity ORDER BY nominee IS NULL, count DESC, nominee) AS key_rank",
+            "sum(count) OVER (PARTITION BY entity) AS n_rows",
+            "nominee AS entity_id",
+            "count AS est_rows",
         )
-        .where(f"key_rank <= {top}")
+        .where(f"key_rank <= {top} AND entity_id IS NOT NULL")
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 from parcelback.operators import sketches
 from parcelback.operators.metrics import evaluate
 from parcelback.plans import estimates
+from parcelback.plans.evaluation import holdout_metrics
 from parcelback.plans.inputs_sql import CLEAN, split_of
 from tests.support import f1_at, frame, run_sql
 
@@ -52,8 +53,8 @@ def test_repeats_and_order_do_not_change_distinct_counts(spark, n_ids):
     assert estimate(ids) == estimate(ids.union(ids).repartition(7)) == estimate(ids.orderBy(-ids.id).coalesce(1))
 
 
-def assert_frequent_keys(raw):
-    listed, rows = sketches.frequent_entities(raw, 20).collect(), raw.collect()
+def assert_frequent_keys(result, raw):
+    listed, rows = result.collect(), raw.collect()
     for entity in ("buyer", "seller", "item"):
         truth = Counter(row[f"{entity}_id"] for row in rows if row[f"{entity}_id"] is not None)
         top = sorted((row for row in listed if row.entity == entity), key=lambda row: (-row.est_rows, row.entity_id))
@@ -63,19 +64,27 @@ def assert_frequent_keys(raw):
         left_out = max((n for key, n in truth.items() if key not in ids), default=0)
         for row in top:
             assert row.n_rows == truth.total()
-            assert abs(row.est_rows - truth[row.entity_id]) <= 0.001 * row.n_rows
+            assert row.est_rows == truth[row.entity_id]
             assert left_out <= truth[row.entity_id] + 0.002 * row.n_rows
 
 
 @on_all_tables
 def test_frequent_keys(spark, request, tables):
-    raw = spark.read.parquet(f"{request.getfixturevalue(tables)}/order_lines.parquet")
-    assert_frequent_keys(raw.select("buyer_id", "seller_id", "item_id"))
+    data_dir = request.getfixturevalue(tables)
+    raw = spark.read.parquet(f"{data_dir}/order_lines.parquet").select("buyer_id", "seller_id", "item_id")
+    assert_frequent_keys(estimates.approx_frequent_keys(spark, data_dir), raw)
 
 
 def test_frequent_keys_when_hardly_any_stand_out(spark):
     ids = ["id AS buyer_id", "if(id % 3 = 0, 0, id) AS seller_id", "id % 5 AS item_id"]
-    assert_frequent_keys(spark.range(90_000).selectExpr(*ids))
+    raw = spark.range(90_000).selectExpr(*ids)
+    assert_frequent_keys(sketches.frequent_entities(raw, 20), raw)
+
+
+def test_estimated_holdout_metrics_are_near_the_exact_ones(spark, large_dir):
+    estimated, exact = (sorted(job(spark, large_dir).collect()) for job in (estimates.approx_holdout_metrics, holdout_metrics))
+    assert [row.auc for row in estimated] == pytest.approx([row.auc for row in exact], abs=0.002)
+    assert [row.f1 for row in estimated] == pytest.approx([row.best_f1 for row in exact], abs=0.005)
 
 
 @pytest.mark.parametrize(
