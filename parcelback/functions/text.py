@@ -1,9 +1,11 @@
-"""Checking, splitting and typing lines of CSV text, and writing categories as text.
+"""Checking, splitting and typing lines of CSV text, and writing categories and rows as text.
 
 Spark's CSV reader repairs damage silently: it cannot tell a short line from a broken quote, and it takes
 padded numbers or `NaN`. These expressions keep every kind of damage apart so that it can be counted.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
@@ -51,3 +53,8 @@ def category_text_sql(column: str, data_type: DataType) -> str:
         return f"string({column})"
     plain = f"format_number({column} + 0D, '0.0{'#' * 30}')"
     return f"if(abs({column}) >= 1e-3 AND abs({column}) < 1e7, string({column}), {plain})"
+
+
+def digest_sql(columns: Iterable[str]) -> str:
+    """SQL for 32 bytes that stand for the values of some columns. Null differs from every text."""
+    return f"unhex(sha2(to_json(array({', '.join(f'string({column})' for column in columns)})), 256))"

@@ -1,13 +1,17 @@
-"""A time-delay neural network over each buyer's earlier order days.
+"""A recurrent network over all of each buyer's earlier order days.
 
-The network sees the buyer's last few order days one by one, in order, and all earlier ones as a summary.
-Steps are days rather than lines, so the busiest buyer's sequence is no longer than the calendar.
+The recurrent layer is linear and fixed, as in reservoir computing. Each unit is a point in the plane that at every
+step fades, turns by its own angle and takes in the step's value. Units that do not turn are averages with different
+memories, and the turning ones together tell how many steps ago something happened. A perceptron learns to read the
+last state. Steps are days rather than lines, so the busiest buyer's sequence is no longer than the calendar.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -17,31 +21,48 @@ from parcelback.config import AS_OF, BUYER_SMOOTHING, CALENDAR, DATE, LABEL, LIN
 from parcelback.functions.dates import as_of_date
 from parcelback.functions.numbers import smoothed_rate
 from parcelback.functions.reshape import named
-from parcelback.models.training_data import in_stable_order
+from parcelback.models.training_data import class_counts, in_stable_order
 from parcelback.operators.joins import NO_HOT_KEYS, HotKeys
 from parcelback.sources.workspace import checkpoint
 
 _LOG_PRICE = f"ln(1 + greatest({PRICE}, 0))"
+# What a step says about one order day. The first of these also feeds the turning units.
+_CHANNELS = ["returns / orders", "ln(1 + orders)", "coalesce(price, 0)", "risk"]
+_PLAIN_FADES = (0.3, 0.9)
+_TURNING_FADE = 0.9
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    steps: int = 3
+    """Training goes on in spells of `spell` iterations until `patience` of them have not lowered the holdout loss."""
+
+    turning_units: int = 7
     hidden_units: int = 6
-    iterations: int = 30
+    spell: int = 10
+    patience: int = 2
+    max_iterations: int = 500
     seed: int = SEED
 
 
+def _last_state(steps: str, turning_units: int) -> str:
+    """SQL for the coordinates of all units after the array `steps`, which is in the order of time."""
+    angles = [math.pi * (unit + 1) / (turning_units + 0.5) for unit in range(turning_units)]
+    units = [(channel, fade, 0.0) for channel in range(len(_CHANNELS)) for fade in _PLAIN_FADES]
+    units += [(0, _TURNING_FADE * math.cos(angle), _TURNING_FADE * math.sin(angle)) for angle in angles]
+    listed = ", ".join(f"named_struct('channel', {c}, 'cos', {cos!r}D, 'sin', {sin!r}D)" for c, cos, sin in units)
+    advance = "array(u.cos * p[0] - u.sin * p[1] + step[u.channel], u.sin * p[0] + u.cos * p[1])"
+    point = f"aggregate({steps}, array(0D, 0D), (p, step) -> {advance})"
+    return f"flatten(transform(array({listed}), u -> slice({point}, 1, if(u.sin = 0, 1, 2))))"
+
+
 def buyer_sequences(
-    encoded_lines: DataFrame, steps: int, hot: HotKeys = NO_HOT_KEYS, calendar: Calendar = CALENDAR
+    encoded_lines: DataFrame, turning_units: int, hot: HotKeys = NO_HOT_KEYS, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Every line's ids, split, label and `sequence`: numbers on itself and on its buyer's earlier days.
+    """Every line's ids, split, label and `sequence`: numbers on itself and the state after its buyer's earlier days.
 
     `encoded_lines` is a stored table of lines with `microcat_te` and `city_te`.
     """
-    in_order = f"PARTITION BY buyer_id ORDER BY {AS_OF}"
-    before = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    step = f"struct({AS_OF} AS day, orders, returns, price, risk)"
+    before = f"OVER (PARTITION BY buyer_id ORDER BY {AS_OF} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     per_day = named(
         orders="count(1)", returns=f"count_if({LABEL})", price=f"avg({_LOG_PRICE})", risk="avg(microcat_te)"
     )
@@ -52,17 +73,18 @@ def buyer_sequences(
         .selectExpr(
             "buyer_id",
             AS_OF,
-            *(f"sum({measure}) OVER ({before}) AS past_{measure}" for measure in ("orders", "returns")),
-            *(f"lag({step}, {back}) OVER ({in_order}) AS step_{back}" for back in range(1, steps + 1)),
+            *(f"sum({measure}) {before} AS past_{measure}" for measure in ("orders", "returns")),
+            f"max({AS_OF}) {before} AS last_day",
+            f"collect_list(array({', '.join(_CHANNELS)})) {before} AS steps",
         )
         .where("past_orders > 0")
+        .withColumn("state", F.expr(_last_state("steps", turning_units)))
+        .drop("steps")
     )
     numbers = [_LOG_PRICE, "ln(microcat_te)", "ln(city_te)", "ln(1 + past_orders)", "ln(buyer_te)"]
-    for back in range(1, steps + 1):
-        s = f"step_{back}"
-        numbers += [f"1 / sqrt(datediff({DATE}, {s}.day))", f"ln(1 + {s}.orders)", f"{s}.returns / {s}.orders"]
-        numbers += [f"{s}.price", f"{s}.risk"]
-    sequence = f"array({', '.join(f'float(coalesce({number}, 0))' for number in numbers)}) AS sequence"
+    own = ", ".join(f"coalesce({number}, 0)" for number in [*numbers, f"1 / sqrt(datediff({DATE}, last_day))"])
+    at_rest = f"array_repeat(0D, {len(_CHANNELS) * len(_PLAIN_FADES) + 2 * turning_units})"
+    sequence = f"CAST(concat(array({own}), coalesce(state, {at_rest})) AS array<float>) AS sequence"
     return (
         hot.join(encoded_lines.withColumn(AS_OF, as_of_date(calendar)), days, ["buyer_id", AS_OF])
         .fillna(0, ["past_orders", "past_returns"])
@@ -72,21 +94,31 @@ def buyer_sequences(
 
 
 def fit_network(sequences: DataFrame, settings: NetworkSettings) -> PipelineModel:
-    """Learn `is_return` from the labelled train lines of stored `buyer_sequences`."""
-    train = sequences.where(f"split = 'train' AND {LABEL} IS NOT NULL")
-    n_rows, width = train.selectExpr("count(1)", "max(size(sequence))").first()
-    if not n_rows:
-        raise ValueError("training needs labelled lines in the train period")
-    examples = in_stable_order(train, n_rows).select(
-        array_to_vector("sequence").alias("inputs"), F.col(LABEL).cast("double").alias("label")
-    )
-    stages = [
-        StandardScaler(inputCol="inputs", outputCol="features", withMean=True),
-        MultilayerPerceptronClassifier(
-            layers=[width, settings.hidden_units, 2], maxIter=settings.iterations, seed=settings.seed
-        ),
-    ]
-    return Pipeline(stages=stages).fit(checkpoint(examples))
+    """Learn `is_return` from the labelled train lines of stored `buyer_sequences`, stopping early on the holdout."""
+    n = class_counts(sequences)
+    if not (n.train and n.holdout):
+        raise ValueError("training needs labelled lines in both the train and the holdout period")
+
+    def examples(split: str) -> DataFrame:
+        lines = in_stable_order(sequences.where(f"split = '{split}' AND {LABEL} IS NOT NULL"), getattr(n, split))
+        label = F.col(LABEL).cast("double").alias("label")
+        return checkpoint(lines.select(array_to_vector("sequence").alias("inputs"), label))
+
+    train, holdout = examples("train"), examples("holdout")
+    scaler = StandardScaler(inputCol="inputs", outputCol="features", withMean=True).fit(train)
+    train, holdout = scaler.transform(train), scaler.transform(holdout)
+    layers = [len(scaler.mean), settings.hidden_units, 2]
+    trainer = MultilayerPerceptronClassifier(layers=layers, maxIter=settings.spell, seed=settings.seed)
+    log_loss = MulticlassClassificationEvaluator(metricName="logLoss")
+    spells = []
+    for spell in range(math.ceil(settings.max_iterations / settings.spell)):
+        network = trainer.fit(train)
+        spells.append((log_loss.evaluate(network.transform(holdout)), spell, network))
+        _, best_spell, best = min(spells)
+        if spell - best_spell >= settings.patience:
+            break
+        trainer.setInitialWeights(network.weights)
+    return PipelineModel([scaler, best])
 
 
 def apply_network(sequences: DataFrame, model: PipelineModel) -> DataFrame:

@@ -3,18 +3,28 @@
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelback.config import LABEL, LINE_IDS, PRICE
 from parcelback.functions.reshape import formulas, named
 from parcelback.models.logistic import LogisticFit
-from parcelback.operators.joins import NO_HOT_KEYS, HotKeys
+from parcelback.operators.encoding import build_dictionary
+from parcelback.operators.joins import NO_HOT_KEYS, HotKeys, join_summary
 from parcelback.sources import files
+from parcelback.sources.sinks import write_table
+from parcelback.sources.workspace import materialize
 
 _RIDGE = 0.001
-_OWN_EFFECT_SERVICES = 12
+_SERVICE = "delivery_service"
+# The log-odds are padded so that scores of exactly 0 and 1 stay finite.
+_NUMBERS = {
+    "first_log_odds": "ln((p_first + 0.01) / (1.01 - p_first))",
+    "second_log_odds": "ln((p_second + 0.01) / (1.01 - p_second))",
+    "log_price": f"coalesce(ln({PRICE} + 1), 0)",
+    "has_price": f"double(ln({PRICE} + 1) IS NOT NULL)",
+}
 
 
 def with_order_fields(pairs: DataFrame, lines: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
@@ -23,48 +33,49 @@ def with_order_fields(pairs: DataFrame, lines: DataFrame, hot: HotKeys = NO_HOT_
     return hot.join(pairs, facts, LINE_IDS)
 
 
-def _inputs(services: list[str | None]) -> dict[str, Column]:
-    # The log-odds are padded so that scores of exactly 0 and 1 stay finite.
-    numbers = {
-        "first_log_odds": "ln((p_first + 0.01) / (1.01 - p_first))",
-        "second_log_odds": "ln((p_second + 0.01) / (1.01 - p_second))",
-        "log_price": f"coalesce(ln({PRICE} + 1), 0)",
-        "has_price": f"double(ln({PRICE} + 1) IS NOT NULL)",
-    }
-    service = F.col("delivery_service")
-    flags = {f"service_{i}": service.eqNullSafe(name).cast("double") for i, name in enumerate(services)}
-    return formulas(numbers) | flags
+def _with_inputs(pairs: DataFrame, services: DataFrame) -> DataFrame:
+    """Add the numbers, and the service's `slot`: 0 for an unseen one, 1 for none, and then one per code."""
+    coded = join_summary(pairs, services.selectExpr(f"category AS {_SERVICE}", "code"), [_SERVICE])
+    return coded.withColumns(formulas(_NUMBERS | {"slot": f"coalesce(code + 2, int({_SERVICE} IS NULL))"}))
 
 
 @dataclass(frozen=True)
 class MetaModel:
-    """The fitted weights. The most frequent delivery `services` have an effect of their own; the rest share one."""
+    """The fitted `weights` of the numbers, and the `effects` of all delivery services in the dictionary `services`.
+
+    The ridge penalty shrinks the effect of a rare service towards 0, which is the effect of an unseen one.
+    """
 
-    services: list[str | None]
     weights: LogisticFit
+    effects: list[float]
+    services: DataFrame
 
     @classmethod
     def fit(cls, pairs: DataFrame) -> "MetaModel":
-        """Learn `is_return` from stored, labelled pairs that went through `with_order_fields`."""
-        frequent = pairs.groupBy("delivery_service").count().orderBy(F.desc("count"), "delivery_service")
-        services = [row.delivery_service for row in frequent.take(_OWN_EFFECT_SERVICES)]
-        if not services:
+        """Learn `is_return` from stored, labelled, counted pairs that went through `with_order_fields`."""
+        if pairs.isEmpty():
             raise ValueError("there are no labelled pairs to learn from")
-        inputs = _inputs(services)
-        labelled = pairs.withColumns(inputs | {"label": F.col(LABEL).cast("double")})
-        examples = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(labelled)
-        model = LogisticRegression(family="binomial", regParam=_RIDGE).fit(examples)
-        return cls(services, LogisticFit(model.intercept, dict(zip(inputs, model.coefficients.toArray().tolist()))))
+        services = materialize(build_dictionary(pairs, [_SERVICE]))
+        coded = _with_inputs(pairs, services).withColumn("label", F.col(LABEL).cast("double"))
+        flagged = OneHotEncoder(inputCol="slot", outputCol="flags", dropLast=False).fit(coded).transform(coded)
+        examples = VectorAssembler(inputCols=[*_NUMBERS, "flags"], outputCol="features").transform(flagged)
+        solver = LogisticRegression(family="binomial", weightCol="n_pairs", regParam=_RIDGE, standardization=False)
+        model = solver.fit(examples)
+        found = model.coefficients.toArray().tolist()
+        return cls(LogisticFit(model.intercept, dict(zip(_NUMBERS, found))), found[len(_NUMBERS) :], services)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add `p_stack`, which is null where a score is NaN."""
-        inputs = pairs.withColumns(_inputs(self.services))
-        return inputs.select(*pairs.columns, self.weights.probability().alias("p_stack"))
+        inputs = _with_inputs(pairs, self.services).withColumn("effect", F.get(F.lit(self.effects), "slot"))
+        with_effect = LogisticFit(self.weights.intercept, self.weights.coefficients | {"effect": 1.0})
+        return inputs.select(*pairs.columns, with_effect.probability().alias("p_stack"))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, asdict(self))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_table(self.services, f"{folder}/services")
+        files.write_json(spark, f"{folder}/weights.json", asdict(self.weights) | {"effects": self.effects})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "MetaModel":
-        saved = files.read_json(spark, path)
-        return cls(saved["services"], LogisticFit(**saved["weights"]))
+    def load(cls, spark: SparkSession, folder: str) -> "MetaModel":
+        saved = files.read_json(spark, f"{folder}/weights.json")
+        effects = saved.pop("effects")
+        return cls(LogisticFit(**saved), effects, spark.read.parquet(f"{folder}/services"))

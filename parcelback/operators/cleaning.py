@@ -85,20 +85,25 @@ def clean_payments(raw: DataFrame, aliases: Mapping[str, str] = METHOD_ALIASES)
     )
 
 
+def with_listing_facts(listings: DataFrame) -> DataFrame:
+    """Set whether each typed listing is still open, and how many whole days it lived."""
+    lifetime = whole_days(F.col("starttime"), F.col("close_date"))
+    return listings.withColumns({"is_active": F.isnull("close_date"), "lifetime_days": lifetime})
+
+
 def clean_listings(raw: DataFrame) -> DataFrame:
-    """Listings with their times read, whether they are still open, and how many whole days they lived."""
-    typed = raw.drop(COUNTER).withColumns({name: read_time(name) for name in ("starttime", "close_date")})
-    return typed.withColumns(
-        {
-            "is_active": F.isnull("close_date"),
-            "lifetime_days": whole_days(F.col("starttime"), F.col("close_date")),
-        }
-    )
+    """Listings with their times read and `with_listing_facts`."""
+    times = {name: read_time(name) for name in ("starttime", "close_date")}
+    return with_listing_facts(raw.drop(COUNTER).withColumns(times))
+
+
+def with_user_facts(users: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+    """Set whether each typed user ever listed, and their tenure on the last test day."""
+    tenure = whole_days(F.col("registrationtime"), F.expr(f"TIMESTAMP_NTZ '{calendar.test_end}'"))
+    return users.withColumns({"is_seller": F.isnotnull("firstlistingdate"), "tenure_days": tenure})
 
 
 def clean_users(raw: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Users with their times read, whether they ever listed, and their tenure on the last test day."""
+    """Users with their times read and `with_user_facts`."""
     times = {name: read_time(name) for name in ("registrationtime", "firstlistingdate")}
-    tenure = whole_days(F.col("registrationtime"), F.expr(f"TIMESTAMP_NTZ '{calendar.test_end}'"))
-    derived = {"is_seller": F.isnotnull("firstlistingdate"), "tenure_days": tenure}
-    return raw.drop(COUNTER).withColumns(times).withColumns(derived)
+    return with_user_facts(raw.drop(COUNTER).withColumns(times), calendar)

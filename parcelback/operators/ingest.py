@@ -1,6 +1,8 @@
 """Reading damaged CSV exports line by line, so that a broken line never affects another."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -8,39 +10,67 @@ from parcelback.config import DATE
 from parcelback.functions.reshape import formulas, named
 from parcelback.functions.text import has_valid_quotes, read_field, split_fields
 from parcelback.operators.cleaning import read_order_dates
+from parcelback.operators.joins import join_summary
 from parcelback.sources.schemas import export_schema
+from parcelback.sources.workspace import materialize
 
 LINE_COLUMNS = ["line_id", "export_name", "file_name", "raw_line"]
 
 
-def parse_export(lines: DataFrame, export: str) -> DataFrame:
-    """One export's lines with their typed fields, without the unnamed counter.
+def _fields(line: str) -> Column:
+    return F.when(has_valid_quotes(line), split_fields(line))
 
-    `status` is skipped (empty or a header), bad_quotes, too_many_fields or ok. On ok lines, `is_padded` marks
-    missing trailing fields and `n_bad_values` counts the fields that do not fit their type; both load as null.
-    """
+
+def _parse(lines: DataFrame, export: str, places: Sequence[int | str], width: int | str, is_header: str) -> DataFrame:
+    """`places`, `width` and `is_header` are SQL: where each column stands, and how many fields a line may have."""
     schema = export_schema(export)
-    width = len(schema) + 1
-    texts = {column.name: f"get(fields, {position})" for position, column in enumerate(schema, start=1)}
+    texts = {column.name: f"get(fields, {place})" for place, column in zip(places, schema, strict=True)}
     bad_values = " + ".join(
         f"if({column.name} IS NULL AND {texts[column.name]} != '', 1, 0)"
         for column in schema
         if column.dataType != StringType()
     )
     verdicts = {
-        "status": f"""CASE WHEN raw_line = '' OR startswith(raw_line, ',') THEN 'skipped'
-                           WHEN fields IS NULL THEN 'bad_quotes'
+        "status": f"""CASE WHEN raw_line = '' OR {is_header} THEN 'skipped'
+                           WHEN fields IS NULL THEN 'bad_quotes' WHEN {width} IS NULL THEN 'bad_header'
                            WHEN size(fields) > {width} THEN 'too_many_fields' ELSE 'ok' END""",
         "is_padded": f"size(fields) < {width}",
         "n_bad_values": bad_values,
     }
     return (
-        lines.where(f"export_name = '{export}'")
-        .withColumn("fields", F.when(has_valid_quotes("raw_line"), split_fields("raw_line")))
+        lines.withColumn("fields", _fields("raw_line"))
         .withColumns({column.name: read_field(texts[column.name], column.dataType) for column in schema})
         .withColumns(formulas(verdicts))
-        .drop("fields")
+        .select(*LINE_COLUMNS, *schema.names, *verdicts)
+    )
+
+
+def parse_export(lines: DataFrame, export: str) -> DataFrame:
+    """One export's rows of `export_lines` with their typed fields, which follow an unnamed counter in fixed order.
+
+    `status` is skipped (empty or a header), bad_quotes, too_many_fields or ok. On ok lines, `is_padded` marks
+    missing trailing fields and `n_bad_values` counts the fields that do not fit their type; both load as null.
+    """
+    width = len(export_schema(export)) + 1
+    return _parse(lines.where(f"export_name = '{export}'"), export, range(1, width), width, "startswith(raw_line, ',')")
+
+
+def parse_by_header(lines: DataFrame, headers: DataFrame, export: str) -> DataFrame:
+    """Like `parse_export`, for the result of `read_csv_lines`, with each file's columns found by its own header.
+
+    Unknown and unnamed columns are dropped and absent ones are null. Of two with one name the first counts. If a
+    header's quotes are broken, the lines of its file have the status bad_header. A header that recurs is a data line.
+    """
+    places = [f"int(array_position(names, '{name}')) - 1" for name in export_schema(export).names]
+    layouts = headers.withColumn("names", _fields("header")).selectExpr(
+        "file_path", "header", "array_size(names) AS width", f"array({', '.join(places)}) AS places"
     )
+    laid_out = join_summary(lines, materialize(layouts), ["file_path"])
+    first_of_them = F.expr("row_number() OVER (PARTITION BY file_path ORDER BY raw_line) = 1")
+    marked = laid_out.where("raw_line != header").withColumn("is_header", F.lit(False))
+    marked = marked.union(laid_out.where("raw_line = header").withColumn("is_header", first_of_them))
+    numbered = marked.withColumns({"line_id": F.monotonically_increasing_id(), "export_name": F.lit(export)})
+    return _parse(numbered, export, [f"places[{at}]" for at in range(len(places))], "width", "is_header")
 
 
 def parse_orders(lines: DataFrame) -> DataFrame:

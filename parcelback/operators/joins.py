@@ -19,6 +19,7 @@ _SKETCH_SIZE = 4096
 _MIN_SHARES = 32
 _SALTS_PER_SHARE = 4
 _SALT = "_salt"
+_FILTER_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -92,3 +93,30 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
     hot = NO_HOT_KEYS if rows.isStreaming else HotKeys.measure(rows, keys[:1], hashable)
     return hot.join(rows, summary, keys, how)
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in `wanted`, and a few others, without shuffling `rows`.
+
+    What is broadcast is a Bloom filter of at most `_FILTER_WORDS` words, however many keys are wanted.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40, 48)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread: str, shape: tuple[int, int]) -> DataFrame:
+    """An inner join in which every key is split over a grid of tasks, for streams, where any key may turn hot later.
+
+    By its column `spread`, a left row picks one of the grid's `shape[0]` rows and a right row one of its `shape[1]`
+    columns. Each is repeated along the other axis, so every pair meets in exactly one cell.
+    """
+
+    def placed(rows: DataFrame, own: int) -> DataFrame:
+        picked = F.pmod(spread, F.lit(shape[own])) if shape[own] > 1 else F.lit(0)
+        along = F.explode(F.lit(list(range(shape[1 - own]))))
+        return rows.select("*", picked.cast("int").alias(f"_axis_{own}"), along.alias(f"_axis_{1 - own}")).drop(spread)
+
+    return placed(left, 0).join(placed(right, 1), [*keys, "_axis_0", "_axis_1"]).drop("_axis_0", "_axis_1")

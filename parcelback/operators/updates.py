@@ -10,7 +10,7 @@ from parcelback.functions.dates import date_sql, read_date
 from parcelback.functions.reshape import formulas, named
 from parcelback.operators.cleaning import dated_orders, with_split
 from parcelback.operators.history import COUNTERS, ENTITY_KEY, by_entity, daily_activity, running_history
-from parcelback.operators.joins import NO_HOT_KEYS, HotKeys
+from parcelback.operators.joins import NO_HOT_KEYS, HotKeys, probably_among
 from parcelback.sources.workspace import materialize
 
 _TOTALS = ["past_orders", "past_returns", "past_price_sum"]
@@ -73,7 +73,7 @@ def revised_lines(before: DataFrame, after: DataFrame, hot: HotKeys = NO_HOT_KEY
     """The rows that updates removed from or added to a stored order table between two of its versions."""
     applied = before.where("update_id IS NOT NULL").select("update_id")
     added = after.where("update_id IS NOT NULL").join(applied, "update_id", "left_anti")
-    return hot.join(before, added.select(*PAIR), PAIR, "left_semi").unionByName(added)
+    return hot.join(probably_among(before, added, PAIR), added.select(*PAIR), PAIR, "left_semi").unionByName(added)
 
 
 def history_changes(stored: DataFrame, lines: DataFrame, touched: DataFrame) -> DataFrame:
@@ -84,7 +84,8 @@ def history_changes(stored: DataFrame, lines: DataFrame, touched: DataFrame) ->
     only the price sum differs; the counters are the new ones.
     """
     affected = materialize(by_entity(touched).groupBy(*ENTITY_KEY).agg(*named(touched_from=f"min({DATE})")))
-    activity = daily_activity(by_entity(lines), ENTITY_KEY).join(affected, ENTITY_KEY, "left_semi")
+    likely = probably_among(by_entity(lines), affected, ENTITY_KEY)
+    activity = daily_activity(likely, ENTITY_KEY).join(affected, ENTITY_KEY, "left_semi")
 
     def affected_rows(history: DataFrame, name: str) -> DataFrame:
         rows = history.join(affected, ENTITY_KEY).where(f"{DATE} >= touched_from")
@@ -95,7 +96,7 @@ def history_changes(stored: DataFrame, lines: DataFrame, touched: DataFrame) ->
     change = f"""CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
                       WHEN {same_counts} THEN 'repriced' ELSE 'updated' END"""
     return (
-        affected_rows(stored, "old")
+        affected_rows(probably_among(stored, affected, ENTITY_KEY), "old")
         .join(new, [*ENTITY_KEY, DATE], "full")
         .where("NOT old <=> new")
         .selectExpr(*ENTITY_KEY, DATE, f"{change} AS change", "new.*")

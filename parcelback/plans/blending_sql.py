@@ -53,3 +53,25 @@ SELECT *, coalesce(CASE WHEN check_name LIKE '%join' THEN observed >= 0.99
                         WHEN check_name = 'rate_drift' THEN observed <= 0.01 ELSE observed = 0 END, false) AS passed
 FROM checks
 """
+
+
+def _placement(score: str) -> str:
+    """A pair's mid-rank among all, less its mid-rank in its own class, counts the other class below it."""
+    mid_rank = "(rank() OVER ({0} ORDER BY {1}) + count(*) OVER ({0} ORDER BY {1})) / 2"
+    below = f"{mid_rank.format('', score)} - {mid_rank.format('PARTITION BY is_return', score)}"
+    share = f"({below}) / nullif(count(*) OVER () - count(*) OVER (PARTITION BY is_return), 0)"
+    return f"CASE WHEN is_return THEN {share} ELSE 1 - {share} END"
+
+
+AUC_GAP_SIGNIFICANCE = f"""
+WITH placed AS (
+    SELECT is_return, unnest(['model_a', 'model_b', 'gap']) AS subject, unnest([a, b, a - b]) AS place
+    FROM (SELECT is_return, {_placement("p_a")} AS a, {_placement("p_b")} AS b FROM ({pairs("holdout_scores")}))
+)
+SELECT subject, count(*) FILTER (is_return) AS n_returns, count(*) FILTER (NOT is_return) AS n_non_returns,
+       avg(place) FILTER (is_return) AS estimate,
+       sqrt(var_samp(place) FILTER (is_return) / n_returns + var_samp(place) FILTER (NOT is_return) / n_non_returns)
+           AS std_error,
+       estimate - 1.96 * std_error AS ci_low, estimate + 1.96 * std_error AS ci_high
+FROM (SELECT unnest(['model_a', 'model_b', 'gap']) AS subject) LEFT JOIN placed USING (subject) GROUP BY subject
+"""

@@ -1,19 +1,21 @@
 """The clean layer: typed tables without copies, built from the raw exports and checked as stored."""
 
-from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelback.config import CALENDAR, DATE, ITEM, LABEL, ORDER, PAIR, Calendar
-from parcelback.operators.cleaning import METHOD_ALIASES
+from parcelback.operators.cleaning import METHOD_ALIASES, with_split
 from parcelback.operators.joins import HotKeys
 from parcelback.operators.quality import Check, ColumnCheck, KeyCheck, RowCheck, dates_within, run_checks
-from parcelback.plans.inputs import Exports, hot_order_keys
+from parcelback.plans.inputs import Exports, Tables, hot_order_keys
 from parcelback.session import run_together
+from parcelback.sources import files
 from parcelback.sources.readers import small_table
 from parcelback.sources.sinks import reported, warn_of_failures, write_report, write_table
-from parcelback.sources.workspace import output_folder
+from parcelback.sources.workspace import output_folder, shared_folder
 
 # Each clean table with the export behind it and the id that it is about.
 CLEAN_TABLES = {
@@ -125,20 +127,20 @@ def _checks(calendar: Calendar) -> dict[str, list[Check]]:
     }
 
 
-@dataclass(frozen=True)
-class CleanLayer:
-    """The tables that `build_clean_layer` wrote to `folder`. Feature jobs can use it in place of `Exports`."""
+class CleanLayer(Tables):
+    """The tables that `build_clean_layer` wrote to `folder`."""
 
-    spark: SparkSession
-    folder: str
-    calendar: Calendar = CALENDAR
+    def exists(self) -> bool:
+        return files.exists(self.spark, f"{self.folder}/orders_train")
 
     def table(self, name: str) -> DataFrame:
         """A table under the schema that it was stored with."""
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
-    def lines(self) -> DataFrame:
-        return self.table("orders_train").unionByName(self.table("orders_test"), allowMissingColumns=True)
+    def lines(self, since: date | None = None, before: date | None = None) -> DataFrame:
+        lines = self.table("orders_train").unionByName(self.table("orders_test"), allowMissingColumns=True)
+        lines = with_split(lines.where(F.col(DATE) < (before or self.calendar.after_test)), self.calendar)
+        return lines.where(F.col(DATE) >= since) if since else lines
 
     def listings(self) -> DataFrame:
         return self.table("listings")
@@ -146,13 +148,36 @@ class CleanLayer:
     def users(self) -> DataFrame:
         return self.table("user_accounts")
 
+    def payments(self) -> DataFrame:
+        return self.table("payments")
+
     def payment_totals(self) -> DataFrame:
         return self.table("payments_agg")
 
     def hot_keys(self, *columns: str) -> HotKeys:
         return hot_order_keys(self.lines(), *columns)
 
-    def check(self) -> DataFrame:
+    def paths(self) -> list[str]:
+        return [f"{self.folder}/{name}" for name in CLEAN_TABLES]
+
+    def column_accounts(self) -> DataFrame:
+        """The rows, nulls and distinct values of every stored column but `split`."""
+
+        def account(name: str) -> list[dict]:
+            table = self.table(name).drop("split")
+            # The last digits of a sum depend on the order of its terms, so its distinct values mean nothing.
+            distinct = {c: "null" if c == "sum_amount" else f"count(DISTINCT {c})" for c in table.columns}
+            counts = table.selectExpr(*(f"array(count(1), count_if({c} IS NULL), {n})" for c, n in distinct.items()))
+            return [
+                {"table_name": name, "column_name": column, **dict(zip(("n_rows", "n_null", "n_distinct"), found))}
+                for column, found in zip(table.columns, counts.first())
+            ]
+
+        accounts = run_together(self.spark, *(partial(account, name) for name in CLEAN_TABLES))
+        schema = "table_name string, column_name string, n_rows bigint, n_null bigint, n_distinct bigint"
+        return small_table(self.spark, [row for rows in accounts for row in rows], schema)
+
+    def check(self, report_dir: str | None = None) -> DataFrame:
         """Run every check, write `check_report.json` with schemas and a verdict, and return the results."""
         checks = _checks(self.calendar)
 
@@ -165,16 +190,34 @@ class CleanLayer:
         warn_of_failures(results)
         errors = [result for result in results if result["severity"] == "error" and not result["passed"]]
         report = {"verdict": "failed" if errors else "passed", "results": results}
-        write_report(self.spark, self.folder, "check_report", report | {"schemas": dict(zip(CLEAN_TABLES, schemas))})
+        report["schemas"] = dict(zip(CLEAN_TABLES, schemas))
+        write_report(self.spark, report_dir or self.folder, "check_report", report)
         schema = "check_name string, severity string, n_checked bigint, n_violations bigint, passed boolean"
         return small_table(self.spark, results, schema)
 
 
+def open_tables(spark: SparkSession, folder: str, calendar: Calendar = CALENDAR) -> Tables:
+    """The clean layer in `folder` if it holds one, and otherwise the raw exports there."""
+    layer = CleanLayer(spark, folder.rstrip("/"), calendar)
+    return layer if layer.exists() else Exports(spark, folder, calendar)
+
+
+def stored_clean_layer(source: Tables) -> CleanLayer:
+    """`source` if it is a clean layer. Exports are cleaned once, into a shared folder named after their files."""
+    if isinstance(source, CleanLayer):
+        return source
+    spark, folder = source.spark, f"{shared_folder(source.spark)}/clean-layer-{source.fingerprint()}"
+    if not files.read_marker(spark, f"{folder}/row_audit.json"):
+        build_clean_layer(spark, source.folder, folder, calendar=source.calendar)
+    return CleanLayer(spark, folder, source.calendar)
+
+
 def check_clean_layer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Write the clean tables and validate them as stored. `CleanLayer.check` validates an existing layer."""
-    exports = Exports(spark, data_dir, calendar)
-    out = output_folder(spark, output_dir, "check_clean_layer")
-    run_together(spark, *(partial(_write_clean, exports, out, table) for table in CLEAN_TABLES))
-    return CleanLayer(spark, out, calendar).check()
+    """Validate the clean layer in `data_dir` or `output_dir` as it is stored. It is built only if there is none."""
+    source, out = open_tables(spark, data_dir, calendar), output_folder(spark, output_dir, "check_clean_layer")
+    layer = source if isinstance(source, CleanLayer) else CleanLayer(spark, out, calendar)
+    if not layer.exists():
+        run_together(spark, *(partial(_write_clean, source, out, table) for table in CLEAN_TABLES))
+    return layer.check(out)

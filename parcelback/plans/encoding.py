@@ -18,7 +18,7 @@ from parcelback.config import (
 from parcelback.operators import history, prices
 from parcelback.operators.encoding import CATEGORY_KEY, by_dimension, target_encoding
 from parcelback.operators.features import add_user_encoding, select_features
-from parcelback.plans.inputs import Exports
+from parcelback.plans.cleaning import open_tables
 from parcelback.sources.sinks import reported, write_parts, write_table
 from parcelback.sources.workspace import materialize, output_folder
 
@@ -35,9 +35,9 @@ def category_encoding_daily(
 
     Writes one table per dimension under `encoding_daily`.
     """
-    exports = Exports(spark, data_dir, calendar)
+    source = open_tables(spark, data_dir, calendar)
     out = output_folder(spark, output_dir, "category_encoding_daily")
-    days = history.daily_history(by_dimension(exports.listed(exports.history_lines())), CATEGORY_KEY)
+    days = history.daily_history(by_dimension(source.listed(source.history_lines())), CATEGORY_KEY)
     encoded = target_encoding(days, "te", smoothing).withColumnRenamed(AS_OF, DATE)
     return reported(write_parts(encoded, f"{out}/encoding_daily", "dimension", DIMENSIONS), out, "encoding_daily")
 
@@ -54,9 +54,9 @@ def category_encoding_snapshot(
 
     Writes one table per dimension under `encoding_snapshot`.
     """
-    exports = Exports(spark, data_dir, calendar)
+    source = open_tables(spark, data_dir, calendar)
     out = output_folder(spark, output_dir, "category_encoding_snapshot")
-    frozen = history.snapshot(by_dimension(exports.listed(exports.history_lines())), CATEGORY_KEY, calendar.test_start)
+    frozen = history.snapshot(by_dimension(source.listed(source.history_lines())), CATEGORY_KEY, calendar.test_start)
     encoded = target_encoding(frozen, "te", smoothing).drop(AS_OF)
     stored = write_parts(encoded, f"{out}/encoding_snapshot", "dimension", DIMENSIONS)
     return reported(stored, out, "encoding_snapshot")
@@ -72,10 +72,10 @@ def seller_encoding(
 ) -> DataFrame:
     """Every seller's smoothed return rate before each of their order days, and as a final snapshot.
 
-    Writes the daily and the snapshot table under `seller_encoding`; both share one pass over the export.
+    Writes the daily and the snapshot table under `seller_encoding`; both share one pass over the lines.
     """
     out = output_folder(spark, output_dir, "seller_encoding")
-    lines = Exports(spark, data_dir, calendar).history_lines()
+    lines = open_tables(spark, data_dir, calendar).history_lines()
     days = history.history_with_snapshot(lines, ["seller_id"], calendar.test_start)
     encoded = target_encoding(days, "seller_te", smoothing).selectExpr(
         "*", f"if({AS_OF} = '{calendar.test_start}', 'snapshot', 'daily') AS kind"
@@ -90,9 +90,9 @@ def buyer_encoding(
     spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR, smoothing: Smoothing = BUYER_SMOOTHING
 ) -> DataFrame:
     """Every order line with its buyer's past return rate, lightly smoothed because buyers have few orders."""
-    exports = Exports(spark, data_dir, calendar)
-    lines = materialize(exports.lines().select(*LINE_IDS, "split", "buyer_id", PRICE, LABEL))
-    encoded = add_user_encoding(lines, "buyer", smoothing, exports.hot_keys("buyer_id"), calendar)
+    source = open_tables(spark, data_dir, calendar)
+    lines = materialize(source.lines().select(*LINE_IDS, "split", "buyer_id", PRICE, LABEL))
+    encoded = add_user_encoding(lines, "buyer", smoothing, source.hot_keys("buyer_id"), calendar)
     return select_features(encoded, ["buyer_id", "buyer_te", "buyer_te_count"])
 
 
@@ -100,13 +100,13 @@ def microcat_price_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """The exact median and mean price of every micro-category over the labelled period. Writes `price_stats`."""
-    exports = Exports(spark, data_dir, calendar)
+    source = open_tables(spark, data_dir, calendar)
     out = output_folder(spark, output_dir, "microcat_price_stats")
-    stats = prices.price_stats(exports.listed(exports.history_lines()))
+    stats = prices.price_stats(source.listed(source.history_lines()))
     return reported(write_table(stats, f"{out}/price_stats"), out, "price_stats")
 
 
 def price_median_as_of(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
     """Each micro-category's exact median price from earlier days only, which closes the price leak."""
-    exports = Exports(spark, data_dir, calendar)
-    return prices.median_as_of(exports.listed(exports.lines()), calendar)
+    source = open_tables(spark, data_dir, calendar)
+    return prices.median_as_of(source.listed(source.lines()), calendar)

@@ -1,24 +1,28 @@
 """Feature tables: each layer by itself, all layers together, and their numeric form."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelback.config import CALENDAR, ENTITIES, LABEL, LINE_IDS, MICROCAT, PRICE, SEED, SPLITS, Calendar
+from parcelback.config import AS_OF, CALENDAR, ENTITIES, LABEL, LINE_IDS, MICROCAT, PRICE, SEED, SPLITS, Calendar
 from parcelback.operators import encoding, features, prices, sampling
 from parcelback.operators.cleaning import LEAKING_FIELDS
 from parcelback.operators.features import CATEGORICAL_FEATURES, select_features
+from parcelback.operators.joins import HotKeys
 from parcelback.operators.payments import payments_known_at_order
-from parcelback.plans.cleaning import CleanLayer
-from parcelback.plans.inputs import Exports
+from parcelback.plans.cleaning import open_tables
+from parcelback.plans.inputs import Tables
+from parcelback.plans.lookups import read_lookups
 from parcelback.session import run_together
-from parcelback.sources.sinks import reported, write_splits, write_table
-from parcelback.sources.workspace import materialize, output_folder
+from parcelback.sources import files
+from parcelback.sources.sinks import reported, write_parts, write_report, write_splits, write_table
+from parcelback.sources.workspace import Store, materialize, output_folder, scratch_tables
 
 SAMPLE_FRACTION = 0.22
+FEATURE_TABLE, SAMPLED_FEATURE_TABLE = "feature_table", "sampled_feature_table"
 
 _LABEL_FLAG = f"tinyint({LABEL}) AS {LABEL}"
 _HISTORY_INPUTS = [*LINE_IDS, "split", "buyer_id", "seller_id", PRICE, LABEL]
@@ -30,7 +34,7 @@ def _profiles(listed: DataFrame, users: DataFrame, calendar: Calendar) -> dict[s
     return {entity: features.with_accounts(days, users) for entity, days in history.items()}
 
 
-def _past_lookups(source: Exports | CleanLayer, listed: DataFrame, layer: int, folder: str | None) -> dict:
+def _past_lookups(source: Tables, listed: DataFrame, layer: int, store: Store, folder: str | None) -> dict:
     """Store the lookups that derive from the lines themselves, side by side: in `folder`, or as scratch tables."""
     users = source.users().drop("registrationtime", "firstlistingdate")
     profiles = _profiles(listed, users, source.calendar)
@@ -40,33 +44,90 @@ def _past_lookups(source: Exports | CleanLayer, listed: DataFrame, layer: int, f
     if layer >= 4:
         builders["medians"] = partial(prices.price_stats, listed)
 
-    def store(name: str) -> DataFrame:
+    def build(name: str) -> DataFrame:
         rows, table = builders[name](), f"history_{name}" if name in profiles else name
-        return reported(write_table(rows, f"{folder}/{table}"), folder, table) if folder else materialize(rows)
+        return reported(write_table(rows, f"{folder}/{table}"), folder, table) if folder else store(rows)
+
+    return dict(zip(builders, run_together(source.spark, *(partial(build, name) for name in builders))))
+
+
+@dataclass(frozen=True)
+class FeatureInputs:
+    """Order lines and everything that the features of layers 1 to `layer` look up for them."""
+
+    listed: DataFrame
+    lookups: Mapping[str, DataFrame]
+    layer: int
+    hot: HotKeys
+    calendar: Calendar
+
+    @classmethod
+    def prepare(
+        cls,
+        source: Tables,
+        layer: int = 4,
+        store: Store = materialize,
+        *,
+        lookup_dir: str | None = None,
+        keep_in: str | None = None,
+    ) -> "FeatureInputs":
+        """Read the lookup layer in `lookup_dir`, or else build lookups, which stay in `keep_in` if that is given."""
+        hot = source.hot_keys()
+        listed = features.with_listing(source.lines().drop(*LEAKING_FIELDS), source.listings(), hot)
+        paid = source.payment_totals().drop("min_txtime", "max_txtime")
+        listed, paid = run_together(source.spark, partial(store, listed), partial(store, paid))
+        if layer == 1:
+            lookups = {"users": source.users()}
+        elif lookup_dir:
+            lookups = {"users": source.users()} | read_lookups(source.spark, lookup_dir, source.calendar)
+        else:
+            lookups = _past_lookups(source, listed, layer, store, keep_in)
+        return cls(listed, lookups | {"paid": paid}, layer, hot, source.calendar)
+
+    def table(self, splits: Sequence[str] = SPLITS, *extra: str) -> DataFrame:
+        """The ids, split, features, expressions `extra` and label of the lines of `splits`.
+
+        Test lines need only the frozen histories and the others only the daily ones, so just those are joined.
+        """
+        frozen = F.col(AS_OF) == self.calendar.test_start
+        needed = frozen if set(splits) == {"test"} else F.lit(True) if "test" in splits else ~frozen
+        lookups = {name: rows.where(needed) if name in ENTITIES else rows for name, rows in self.lookups.items()}
+        listed = self.listed.where(F.col("split").isin(*splits))
+        rows = features.add_layers(listed, lookups, self.layer, self.hot, self.calendar)
+        return select_features(rows, features.features_up_to(self.layer), *extra, _LABEL_FLAG)
+
+
+def feature_table(source: Tables, layer: int = 4, store: Store = materialize, keep_in: str | None = None) -> DataFrame:
+    """Every line with its ids, split, the features of layers 1 to `layer`, `buyer_id` and its label."""
+    return FeatureInputs.prepare(source, layer, store, keep_in=keep_in).table(SPLITS, "buyer_id")
+
+
+def read_feature_table(spark: SparkSession, folder: str, name: str = FEATURE_TABLE) -> DataFrame | None:
+    """The table that a feature job wrote to `folder`; None if there is none or the job did not finish."""
+    schema = files.read_marker(spark, f"{folder}/{name}_audit.json").get("schema")
+    if not schema:
+        return None
+    columns = ", ".join(f"{column} {kind}" for column, kind in schema.items())
+    return spark.read.schema(columns).parquet(f"{folder}/{name}").selectExpr(*schema)
 
-    return dict(zip(builders, run_together(source.spark, *(partial(store, name) for name in builders))))
 
+def _write_layer(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    out = output_folder(rows.sparkSession, output_dir, name)
+    return reported(write_parts(rows, f"{out}/{name}", "split", SPLITS), out, name)
 
-def feature_table(source: Exports | CleanLayer, layer: int = 4, lookup_dir: str | None = None) -> DataFrame:
-    """Every line with its ids, split, `buyer_id`, the features of layers 1 to `layer` and its label.
 
-    The history, encoding and price tables are kept in `lookup_dir` if one is given.
-    """
-    columns, hot = features.features_up_to(layer), source.hot_keys()
-    listed = features.with_listing(source.lines().drop(*LEAKING_FIELDS), source.listings(), hot)
-    paid = source.payment_totals().drop("min_txtime", "max_txtime")
-    if layer == 1:
-        lookups = {"users": source.users()}
-    else:
-        listed, paid = run_together(source.spark, partial(materialize, listed), partial(materialize, paid))
-        lookups = _past_lookups(source, listed, layer, lookup_dir)
-    rows = features.add_layers(listed, lookups | {"paid": paid}, layer, hot, source.calendar)
-    return select_features(rows, columns, "buyer_id", _LABEL_FLAG)
+def _write_labelled(
+    rows_of: Callable[[Sequence[str]], DataFrame], output_dir: str | None, name: str, splits: Sequence[str] = SPLITS
+) -> DataFrame:
+    """Write the rows of each split once. The audit is withdrawn meanwhile, so no reader takes a part for the whole."""
+    labelled, test = rows_of([s for s in splits if s != "test"]), rows_of([s for s in splits if s == "test"])
+    out = output_folder(labelled.sparkSession, output_dir, name)
+    write_report(labelled.sparkSession, out, f"{name}_audit", {"state": "writing"})
+    return reported(write_splits(labelled, test, f"{out}/{name}"), out, name)
 
 
-def _write_layer(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    out = output_folder(rows.sparkSession, output_dir, name)
-    return reported(write_splits(rows, f"{out}/{name}"), out, name)
+def _in_splits(table: DataFrame, splits: Sequence[str]) -> DataFrame:
+    return table.where(F.col("split").isin(*splits))
 
 
 def features_base(
@@ -76,17 +137,18 @@ def features_base(
 
     Like every feature job, it writes one table per split and an audit of their rows.
     """
-    rows = feature_table(Exports(spark, data_dir, calendar), layer=1).drop("buyer_id")
-    return _write_layer(rows, output_dir, "features_base")
+    with scratch_tables(spark) as store:
+        inputs = FeatureInputs.prepare(open_tables(spark, data_dir, calendar), 1, store)
+        return _write_labelled(inputs.table, output_dir, "features_base")
 
 
 def features_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """The 27 history features: the past orders, returns and prices of a line's buyer, seller and listing."""
-    exports = Exports(spark, data_dir, calendar)
-    lines = materialize(exports.lines().select(*_HISTORY_INPUTS))
-    hot = exports.hot_keys(*ENTITIES.values())
+    source = open_tables(spark, data_dir, calendar)
+    lines = materialize(source.lines().select(*_HISTORY_INPUTS))
+    hot = source.hot_keys(*ENTITIES.values())
     rows = features.add_history(lines, features.entity_history(lines, calendar), hot, calendar)
     return _write_layer(select_features(rows, features.HISTORY_FEATURES), output_dir, "features_history")
 
@@ -95,8 +157,8 @@ def features_encoded(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """The 4 encoded features: the smoothed past return rate of a line's micro-category and city."""
-    exports = Exports(spark, data_dir, calendar)
-    listed = materialize(exports.listed(exports.lines()).select(*LINE_IDS, "split", MICROCAT, "city", PRICE, LABEL))
+    source = open_tables(spark, data_dir, calendar)
+    listed = materialize(source.listed(source.lines()).select(*LINE_IDS, "split", MICROCAT, "city", PRICE, LABEL))
     rows = features.add_encodings(listed, materialize(features.category_encodings(listed, calendar)), calendar)
     columns = [MICROCAT, "city", *features.ENCODED_FEATURES]
     return _write_layer(select_features(rows, columns), output_dir, "features_encoded")
@@ -106,9 +168,9 @@ def features_advanced(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """The 10 advanced features: seller encoding, recent rate changes, relative price and first sale."""
-    exports = Exports(spark, data_dir, calendar)
-    hot = exports.hot_keys(*ENTITIES.values())
-    listed = features.with_listing(exports.lines(), exports.listings(), hot)
+    source = open_tables(spark, data_dir, calendar)
+    hot = source.hot_keys(*ENTITIES.values())
+    listed = features.with_listing(source.lines(), source.listings(), hot)
     listed = materialize(listed.select(*_HISTORY_INPUTS, MICROCAT))
     rows = features.add_history(listed, features.entity_history(listed, calendar), hot, calendar)
     rows = features.add_advanced(rows, materialize(prices.price_stats(listed)))
@@ -122,11 +184,16 @@ def build_feature_table(
     *,
     layer: int = 4,
     splits: Sequence[str] = SPLITS,
+    lookup_dir: str | None = None,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """All 65 features of every line in one table, the input of the final model."""
-    rows = feature_table(Exports(spark, data_dir, calendar), layer).drop("buyer_id")
-    return _write_layer(rows.where(F.col("split").isin(*splits)), output_dir, "feature_table")
+    """All 65 features of every line in one table, the input of the final model.
+
+    Given the folder of `build_lookup_layer` as `lookup_dir`, it joins those tables instead of building its own.
+    """
+    with scratch_tables(spark) as store:
+        inputs = FeatureInputs.prepare(open_tables(spark, data_dir, calendar), layer, store, lookup_dir=lookup_dir)
+        return _write_labelled(inputs.table, output_dir, FEATURE_TABLE, splits)
 
 
 def build_strict_feature_table(
@@ -138,27 +205,23 @@ def build_strict_feature_table(
     the order day, and the windows of test lines end at their own date. The export does not date the blocked and
     company flags, so those stay as exported.
     """
-    exports = Exports(spark, data_dir, calendar)
-    hot = exports.hot_keys()
-    listed = materialize(features.with_listing(exports.lines().drop(*LEAKING_FIELDS), exports.listings(), hot))
-    unfrozen = replace(calendar, test_start=calendar.test_end)
-    encodings, medians = run_together(
-        spark,
-        lambda: materialize(features.category_encodings(listed, unfrozen)),
-        lambda: materialize(prices.median_as_of(listed, calendar)),
-    )
-    lookups = _profiles(listed, exports.users(), unfrozen) | {
-        "paid": payments_known_at_order(listed, exports.payments()),
-        "encodings": encodings,
-        "medians": medians.withColumnRenamed("median_price", "microcat_median_price"),
-    }
-    rows = features.with_users_as_of_order(features.add_layers(listed, lookups, 4, hot, unfrozen))
-    table = select_features(rows, features.features_up_to(4), _LABEL_FLAG)
-    return _write_layer(table, output_dir, "strict_feature_table")
+    source, unfrozen = open_tables(spark, data_dir, calendar), replace(calendar, test_start=calendar.test_end)
+    hot = source.hot_keys()
+    with scratch_tables(spark) as store:
+        listed = store(features.with_listing(source.lines().drop(*LEAKING_FIELDS), source.listings(), hot))
+        lookups = _profiles(listed, source.users(), unfrozen) | {
+            "paid": payments_known_at_order(listed, source.payments()),
+            "encodings": features.category_encodings(listed, unfrozen),
+            "medians": prices.median_as_of(listed, calendar).withColumnRenamed("median_price", "microcat_median_price"),
+        }
+        lookups = dict(zip(lookups, run_together(spark, *(partial(store, rows) for rows in lookups.values()))))
+        rows = features.with_users_as_of_order(features.add_layers(listed, lookups, 4, hot, unfrozen))
+        table = select_features(rows, features.features_up_to(4), _LABEL_FLAG)
+        return _write_labelled(partial(_in_splits, table), output_dir, "strict_feature_table")
 
 
 def sample_training_lines(table: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
-    """Cut a stored `feature_table`'s train split to a sample of buyers; holdout and test stay whole.
+    """Cut the train split of stored lines to a sample of buyers; holdout and test stay whole.
 
     The sample is that of `sample_buyers`. The features still rest on everyone's history.
     """
@@ -174,22 +237,24 @@ def build_sampled_feature_table(
     fraction: float = SAMPLE_FRACTION,
     seed: int = SEED,
     layer: int = 4,
+    lookup_dir: str | None = None,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """`build_feature_table` with the train split cut to a buyer sample, the input of the second model."""
-    table = materialize(feature_table(Exports(spark, data_dir, calendar), layer))
-    sampled = sample_training_lines(table, fraction, seed).drop("buyer_id")
-    return _write_layer(sampled, output_dir, "sampled_feature_table")
+    with scratch_tables(spark) as store:
+        inputs = FeatureInputs.prepare(open_tables(spark, data_dir, calendar), layer, store, lookup_dir=lookup_dir)
+        sampled = replace(inputs, listed=sample_training_lines(inputs.listed, fraction, seed))
+        return _write_labelled(sampled.table, output_dir, SAMPLED_FEATURE_TABLE)
 
 
 def category_dictionary(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
     """One sorted dictionary per categorical feature, shared by train, holdout and test."""
-    return encoding.build_dictionary(feature_table(Exports(spark, data_dir, calendar), layer=1), CATEGORICAL_FEATURES)
+    return encoding.build_dictionary(feature_table(open_tables(spark, data_dir, calendar), layer=1), CATEGORICAL_FEATURES)
 
 
 def encode_model_input(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
     """The base features as compact numbers, with shared category codes and weights that balance the classes."""
-    table = materialize(feature_table(Exports(spark, data_dir, calendar), layer=1).drop("buyer_id"))
+    table = materialize(feature_table(open_tables(spark, data_dir, calendar), layer=1).drop("buyer_id"))
     dictionary, classes = run_together(
         spark,
         lambda: materialize(encoding.build_dictionary(table, CATEGORICAL_FEATURES)),

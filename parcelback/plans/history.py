@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelback.config import AS_OF, CALENDAR, DATE, ENTITIES, WINDOW_DAYS, Calendar
 from parcelback.functions.dates import date_sql
 from parcelback.operators import history
-from parcelback.operators.cleaning import dated_orders
 from parcelback.operators.history import ENTITY_KEY, by_entity
 from parcelback.operators.payments import payments_known_at_order
-from parcelback.plans.inputs import Exports
+from parcelback.plans.cleaning import open_tables
 from parcelback.sources.sinks import reported, write_parts
 from parcelback.sources.workspace import output_folder
 
@@ -28,7 +27,7 @@ def history_daily(
     Writes one table per entity under `history_daily`.
     """
     out = output_folder(spark, output_dir, "history_daily")
-    days = entity_days(Exports(spark, data_dir, calendar).history_lines())
+    days = entity_days(open_tables(spark, data_dir, calendar).history_lines())
     return reported(write_parts(days, f"{out}/history_daily", "entity", ENTITIES), out, "history_daily")
 
 
@@ -40,7 +39,7 @@ def history_snapshot(
     Writes one table per entity under `history_snapshot`.
     """
     out = output_folder(spark, output_dir, "history_snapshot")
-    lines = by_entity(Exports(spark, data_dir, calendar).history_lines())
+    lines = by_entity(open_tables(spark, data_dir, calendar).history_lines())
     frozen = history.snapshot(lines, ENTITY_KEY, calendar.test_start).drop(AS_OF)
     return reported(write_parts(frozen, f"{out}/history_snapshot", "entity", ENTITIES), out, "history_snapshot")
 
@@ -48,7 +47,7 @@ def history_snapshot(
 def pair_history(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
     """For every buyer and seller who trade on a day, how often they traded and had returns before."""
     keys = ["buyer_id", "seller_id"]
-    return history.daily_history(Exports(spark, data_dir, calendar).lines(), keys).selectExpr(
+    return history.daily_history(open_tables(spark, data_dir, calendar).lines(), keys).selectExpr(
         *keys, f"{AS_OF} AS {DATE}", "past_orders AS pair_orders", "past_returns AS pair_returns"
     )
 
@@ -57,14 +56,14 @@ def history_with_label_lag(
     spark: SparkSession, data_dir: str, *, lag_days: int = 7, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Return histories that use a label only once it could be known, `lag_days` full days after the order."""
-    lines = by_entity(Exports(spark, data_dir, calendar).lines())
+    lines = by_entity(open_tables(spark, data_dir, calendar).lines())
     return history.settled_history(lines, ENTITY_KEY, lag_days).withColumnRenamed(AS_OF, DATE)
 
 
 def history_as_of_order(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
     """30-day and 7-day counters for test orders that end at their own date instead of at the snapshot."""
     first_day_in_reach = calendar.test_start - timedelta(days=max(WINDOW_DAYS))
-    lines = by_entity(Exports(spark, data_dir, calendar).lines(since=first_day_in_reach))
+    lines = by_entity(open_tables(spark, data_dir, calendar).lines(since=first_day_in_reach))
     return (
         history.daily_history(lines, ENTITY_KEY)
         .where(f"{AS_OF} >= {date_sql(calendar.test_start)}")
@@ -74,5 +73,5 @@ def history_as_of_order(spark: SparkSession, data_dir: str, *, calendar: Calenda
 
 def payments_as_of_order(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
     """Each order's payment totals from only the payments made by its date, which closes the payment leak."""
-    exports = Exports(spark, data_dir, calendar)
-    return payments_known_at_order(dated_orders(exports.raw("order_lines"), calendar.after_test), exports.payments())
+    source = open_tables(spark, data_dir, calendar)
+    return payments_known_at_order(source.order_days(), source.payments())

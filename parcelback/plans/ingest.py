@@ -1,21 +1,24 @@
 """Loading CSV exports into typed tables without losing track of a single line."""
 
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelback.config import CALENDAR, Calendar
 from parcelback.operators import ingest
+from parcelback.plans.cleaning import CleanLayer, build_clean_layer
 from parcelback.session import run_together
 from parcelback.sources.readers import read_csv_lines, read_table, table_path
 from parcelback.sources.schemas import EXPORT_FIELDS
 from parcelback.sources.sinks import write_report, write_table
-from parcelback.sources.workspace import materialize, output_folder
+from parcelback.sources.workspace import output_folder, scratch_tables
 
 
-def _store_parsed(parsed: DataFrame) -> DataFrame:
-    """Parse once for all outputs, keeping the text of rejected lines only."""
-    return materialize(parsed.withColumn("raw_line", F.expr("if(status = 'ok', null, raw_line)")))
+def _without_loaded_text(parsed: DataFrame) -> DataFrame:
+    """Lines are parsed once for all outputs, and only the rejected ones need their text afterwards."""
+    return parsed.withColumn("raw_line", F.expr("if(status = 'ok', null, raw_line)"))
 
 
 def ingest_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,46 +27,77 @@ def ingest_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes the good rows to `orders` and the others, with file name, text and reason, to `quarantine`.
     """
     out = output_folder(spark, output_dir, "ingest_orders_csv")
-    parsed = _store_parsed(ingest.parse_orders(read_table(spark, data_dir, "export_lines")))
-    good, rejected = run_together(
-        spark,
-        lambda: write_table(ingest.loaded_rows(parsed, "order_lines", "line_id"), f"{out}/orders"),
-        lambda: write_table(ingest.rejected_lines(parsed), f"{out}/quarantine"),
-    )
+    with scratch_tables(spark) as store:
+        parsed = store(_without_loaded_text(ingest.parse_orders(read_table(spark, data_dir, "export_lines"))))
+        good, rejected = run_together(
+            spark,
+            lambda: write_table(ingest.loaded_rows(parsed, "order_lines", "line_id"), f"{out}/orders"),
+            lambda: write_table(ingest.rejected_lines(parsed), f"{out}/quarantine"),
+        )
     write_report(spark, out, "ingest_audit", {"orders": good.audit, "quarantine": rejected.audit})
     accepted = good.rows.selectExpr("line_id", "'ok' AS status", *good.rows.columns[1:])
     return accepted.unionByName(rejected.rows.selectExpr("line_id", "reason AS status"), allowMissingColumns=True)
 
 
-def load_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Load the CSV lines of all four exports and return, per file, what became of its lines.
-
-    The typed tables are named so that `output_dir` can serve as the `data_dir` of every other job. Lines that
-    were not loaded go to `quarantine`.
-    """
-    spark = lines.sparkSession
+def _load_exports(spark: SparkSession, parse: Callable[[str], DataFrame], output_dir: str) -> DataFrame:
+    """Write the parsed lines of all four exports as typed tables and return, per file, what became of its lines."""
 
     def load(export: str) -> DataFrame:
-        parsed = _store_parsed(ingest.parse_export(lines, export))
+        parsed = store(_without_loaded_text(parse(export)))
         write_table(ingest.loaded_rows(parsed, export), table_path(output_dir, export))
         return parsed.select(*ingest.LINE_COLUMNS, "status", "is_padded", "n_bad_values")
 
-    outcomes = reduce(DataFrame.union, run_together(spark, *(partial(load, name) for name in EXPORT_FIELDS)))
-    _, accounts = run_together(
-        spark,
-        lambda: write_table(ingest.rejected_lines(outcomes), f"{output_dir}/quarantine"),
-        lambda: write_table(ingest.account_for_lines(outcomes), f"{output_dir}/line_accounts"),
-    )
+    with scratch_tables(spark) as store:
+        outcomes = reduce(DataFrame.union, run_together(spark, *(partial(load, name) for name in EXPORT_FIELDS)))
+        _, accounts = run_together(
+            spark,
+            lambda: write_table(ingest.rejected_lines(outcomes), f"{output_dir}/quarantine"),
+            lambda: write_table(ingest.account_for_lines(outcomes), f"{output_dir}/line_accounts"),
+        )
     return accounts.rows
 
 
 def load_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """`load_lines` for CSV text that was delivered as the table `export_lines`."""
-    lines = read_table(spark, data_dir, "export_lines")
-    return load_lines(lines, output_folder(spark, output_dir, "load_csv_exports"))
+    """Load CSV text that was delivered as the table `export_lines`; return, per file, what became of its lines.
+
+    The typed tables are named so that `output_dir` can serve as the `data_dir` of every other job. Lines that
+    were not loaded go to `quarantine`.
+    """
+    parse = partial(ingest.parse_export, read_table(spark, data_dir, "export_lines"))
+    return _load_exports(spark, parse, output_folder(spark, output_dir, "load_csv_exports"))
 
 
-def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """`load_lines` for a folder of CSV files whose names start with their export's, like `payments_07.csv`."""
-    lines = read_csv_lines(spark, {name: f"{data_dir}/{name}*.csv*" for name in EXPORT_FIELDS})
-    return load_lines(lines, output_folder(spark, output_dir, "load_csv_files"))
+def load_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, paths: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like `load_csv_exports`, for CSV files whose columns are matched by each file's own header.
+
+    `paths` names a file or folder per export. For any other export, the files in `data_dir` are read whose names
+    start with its name, like `payments_07.csv`.
+    """
+    paths = {name: f"{data_dir}/{name}*.csv*" for name in EXPORT_FIELDS} | dict(paths or {})
+    if paths.keys() != EXPORT_FIELDS.keys():
+        raise ValueError(f"there are no such exports: {sorted(paths.keys() - EXPORT_FIELDS.keys())}")
+
+    def parse(export: str) -> DataFrame:
+        return ingest.parse_by_header(*read_csv_lines(spark, paths[export]), export)
+
+    return _load_exports(spark, parse, output_folder(spark, output_dir, "load_csv_files"))
+
+
+def clean_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    paths: Mapping[str, str] | None = None,
+    calendar: Calendar = CALENDAR,
+) -> DataFrame:
+    """Turn CSV files into the clean layer; return the rows, nulls and distinct values of every stored column.
+
+    The files are found as by `load_csv_files`. The typed exports and the `quarantine` stay in the subfolder `raw`.
+    """
+    out = output_folder(spark, output_dir, "clean_csv_files")
+    load_csv_files(spark, data_dir, f"{out}/raw", paths=paths)
+    build_clean_layer(spark, f"{out}/raw", out, calendar=calendar)
+    return CleanLayer(spark, out, calendar).column_accounts()

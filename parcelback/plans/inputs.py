@@ -1,13 +1,16 @@
-"""The starting point of most jobs: a folder of raw exports and their clean forms, as lazy plans."""
+"""The starting point of most jobs: the clean tables as lazy plans, whatever they are read from."""
 
 import hashlib
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelback.config import CALENDAR, ENTITIES, ITEM, LINE_IDS, ORDER, PRICE, Calendar
+from parcelback.config import CALENDAR, DATE, ENTITIES, ITEM, LINE_IDS, ORDER, PRICE, Calendar
+from parcelback.functions.dates import date_sql
 from parcelback.operators import cleaning
 from parcelback.operators.features import with_listing
 from parcelback.operators.joins import HotKeys
@@ -19,34 +22,80 @@ from parcelback.sources.schemas import EXPORT_FIELDS
 JOIN_KEYS = (ORDER, *ENTITIES.values())
 
 
+def key_of(*parts: object) -> str:
+    """A short key for everything that a stored result depends on."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:20]
+
+
 def hot_order_keys(orders: DataFrame, *columns: str) -> HotKeys:
     """The hot values of `columns`, or of all join keys, in a stored table of raw or clean order lines."""
     return HotKeys.of_table(orders, columns or JOIN_KEYS, [*LINE_IDS, "buyer_id", "seller_id", PRICE])
 
 
 @dataclass(frozen=True)
-class Exports:
-    """The raw exports in `data_dir`."""
+class Tables(ABC):
+    """The clean orders, payments, listings and users behind `folder`."""
 
     spark: SparkSession
-    data_dir: str
+    folder: str
     calendar: Calendar = CALENDAR
 
-    def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
-
+    @abstractmethod
     def lines(self, since: date | None = None, before: date | None = None) -> DataFrame:
         """The clean order lines of all splits, or of a part of their period."""
-        return cleaning.clean_orders(self.raw("order_lines"), self.calendar, since, before)
+
+    @abstractmethod
+    def listings(self) -> DataFrame: ...
+
+    @abstractmethod
+    def users(self) -> DataFrame: ...
+
+    @abstractmethod
+    def payments(self) -> DataFrame: ...
+
+    @abstractmethod
+    def hot_keys(self, *columns: str) -> HotKeys: ...
+
+    @abstractmethod
+    def paths(self) -> list[str]:
+        """Where the tables are read from."""
 
     def history_lines(self) -> DataFrame:
         """The clean lines of the labelled period: train and holdout."""
         return self.lines(before=self.calendar.test_start)
 
+    def order_days(self) -> DataFrame:
+        """Every order id with each of its dates, at least once."""
+        return self.lines().select(ORDER, DATE)
+
     def listed(self, lines: DataFrame) -> DataFrame:
         """`lines` with the category and micro-category of their listing."""
         return with_listing(lines, self.listings(), self.hot_keys(ITEM))
 
+    def payment_totals(self) -> DataFrame:
+        return payment_totals(self.payments())
+
+    def fingerprint(self, settings: object = None) -> str:
+        """A key that changes with the files, the calendar and `settings`, to recognise stale results."""
+        return key_of(self._files, self.calendar, settings)
+
+    @cached_property
+    def _files(self) -> str:
+        return files.fingerprint(self.spark, self.paths())
+
+
+class Exports(Tables):
+    """The raw exports in `folder`, cleaned as they are read."""
+
+    def raw(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder, name)
+
+    def lines(self, since: date | None = None, before: date | None = None) -> DataFrame:
+        return cleaning.clean_orders(self.raw("order_lines"), self.calendar, since, before)
+
+    def order_days(self) -> DataFrame:
+        return cleaning.dated_orders(self.raw("order_lines"), self.calendar.after_test).select(ORDER, DATE)
+
     def listings(self) -> DataFrame:
         return cleaning.clean_listings(self.raw("listings"))
 
@@ -56,16 +105,40 @@ class Exports:
     def payments(self) -> DataFrame:
         return cleaning.clean_payments(self.raw("payments"))
 
-    def payment_totals(self) -> DataFrame:
-        return payment_totals(self.payments())
-
     def hot_keys(self, *columns: str) -> HotKeys:
         return hot_order_keys(self.raw("order_lines"), *columns)
 
+    def paths(self) -> list[str]:
+        return [table_path(self.folder, name) for name in EXPORT_FIELDS]
+
+
+@dataclass(frozen=True, kw_only=True)
+class KnownBefore(Tables):
+    """The tables `full` without the events of the day `cutoff` and later. Events without a time stay."""
+
+    full: Tables
+    cutoff: date
+
+    def lines(self, since: date | None = None, before: date | None = None) -> DataFrame:
+        return self.full.lines(since, min(before or self.calendar.after_test, self.cutoff))
+
+    def listings(self) -> DataFrame:
+        return cleaning.with_listing_facts(self._forget(self.full.listings(), "close_date"))
+
+    def users(self) -> DataFrame:
+        return cleaning.with_user_facts(self._forget(self.full.users(), "firstlistingdate"), self.calendar)
+
+    def payments(self) -> DataFrame:
+        return self.full.payments().where(f"created_txtime IS NULL OR created_txtime < {date_sql(self.cutoff)}")
+
+    def hot_keys(self, *columns: str) -> HotKeys:
+        return self.full.hot_keys(*columns)
+
+    def paths(self) -> list[str]:
+        return self.full.paths()
+
     def fingerprint(self, settings: object = None) -> str:
-        """A key that changes with the export files, the calendar and `settings`, to recognise stale results."""
-        return hashlib.sha256(repr((self._files, self.calendar, settings)).encode()).hexdigest()[:20]
+        return self.full.fingerprint((self.cutoff, settings))
 
-    @cached_property
-    def _files(self) -> str:
-        return files.fingerprint(self.spark, [table_path(self.data_dir, name) for name in EXPORT_FIELDS])
+    def _forget(self, rows: DataFrame, time: str) -> DataFrame:
+        return rows.withColumn(time, F.expr(f"if({time} < {date_sql(self.cutoff)}, {time}, null)"))

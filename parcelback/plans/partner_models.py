@@ -1,9 +1,10 @@
 """Models of other kinds than boosted trees: baselines, and partners for them in a blend."""
 
+from collections.abc import Callable
 from dataclasses import asdict
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelback.config import CALENDAR, DATE, LABEL, LINE_IDS, MICROCAT, PRICE, SCORE, SMOOTHING, Calendar
@@ -12,10 +13,12 @@ from parcelback.models.experiment import Experiment, lines_to_score
 from parcelback.models.logistic import fit_logistic
 from parcelback.models.sequence import NetworkSettings
 from parcelback.operators import features
-from parcelback.operators.blend import TwoModels
+from parcelback.operators.blend import TwoModels, multiplied_out
+from parcelback.operators.joins import HotKeys
 from parcelback.plans.blending import MODELS
+from parcelback.plans.cleaning import open_tables
 from parcelback.plans.evaluation import orders_behind
-from parcelback.plans.inputs import Exports
+from parcelback.plans.inputs import Exports, Tables
 from parcelback.session import run_together
 from parcelback.sources.sinks import write_report
 from parcelback.sources.workspace import materialize, output_folder
@@ -24,12 +27,12 @@ ENCODINGS = ["microcat_te", "city_te", "seller_te"]
 NETWORK = NetworkSettings()
 
 
-def _encoded_lines(exports: Exports, user: str) -> DataFrame:
+def _encoded_lines(source: Tables, user: str) -> DataFrame:
     """All lines with one of their user ids and their micro-category and city encodings."""
     columns = [*LINE_IDS, "split", user, MICROCAT, "city", PRICE, LABEL]
-    listed = materialize(exports.listed(exports.lines()).select(*columns))
-    encodings = materialize(features.category_encodings(listed, exports.calendar))
-    return features.add_encodings(listed, encodings, exports.calendar)
+    listed = materialize(source.listed(source.lines()).select(*columns))
+    encodings = materialize(features.category_encodings(listed, source.calendar))
+    return features.add_encodings(listed, encodings, source.calendar)
 
 
 def linear_model_on_encodings(
@@ -39,8 +42,8 @@ def linear_model_on_encodings(
 
     The score is null throughout if no single finite fit exists. Writes `coefficients.json`.
     """
-    exports = Exports(spark, data_dir, calendar)
-    lines, hot = _encoded_lines(exports, "seller_id"), exports.hot_keys("seller_id")
+    source = open_tables(spark, data_dir, calendar)
+    lines, hot = _encoded_lines(source, "seller_id"), source.hot_keys("seller_id")
     encoded = features.add_user_encoding(lines, "seller", SMOOTHING, hot, calendar)
     table = materialize(features.select_features(encoded, ENCODINGS, LABEL))
     fit = fit_logistic(table.where(f"split = 'train' AND {LABEL} IS NOT NULL"), ENCODINGS)
@@ -60,24 +63,28 @@ def stack_models(
 ) -> DataFrame:
     """Learn a meta-model on the first `fit_days` holdout days; score the later holdout pairs and the test pairs.
 
-    Writes `meta_model.json`, which `MetaModel.load` reads.
+    Writes the folder `meta_model`, which `MetaModel.load` reads.
     """
     exports = Exports(spark, data_dir, calendar)
     out = output_folder(spark, output_dir, "stack_models")
+    is_fitted = F.col(DATE) < calendar.holdout_start + timedelta(days=fit_days)
 
-    def inputs_of(split: str) -> DataFrame:
-        scores = exports.raw(f"{split}_scores")
+    def inputs_of(split: str, wanted: Column, pair: Callable[[TwoModels, HotKeys], DataFrame]) -> DataFrame:
+        scores = exports.raw(f"{split}_scores").where(wanted)
         models = TwoModels.from_table(scores, MODELS)
         hot = models.hot_keys()
-        pairs = models.pairs(hot).withColumn("split", F.lit(split))
+        pairs = pair(models, hot).withColumn("split", F.lit(split))
         return stacking.with_order_fields(pairs, orders_behind(exports, scores), hot)
 
-    holdout, test = run_together(spark, lambda: materialize(inputs_of("holdout")), lambda: inputs_of("test"))
-    is_fitted = F.col(DATE) < calendar.holdout_start + timedelta(days=fit_days)
-    model = stacking.MetaModel.fit(holdout.where(is_fitted))
-    model.save(spark, f"{out}/meta_model.json")
-    unseen = holdout.where(~is_fitted).unionByName(test, allowMissingColumns=True)
-    return model.score(unseen).select(*LINE_IDS, "split", LABEL, "p_stack")
+    model, holdout, test = run_together(
+        spark,
+        lambda: stacking.MetaModel.fit(materialize(inputs_of("holdout", is_fitted, TwoModels.counted_pairs))),
+        lambda: inputs_of("holdout", ~is_fitted, TwoModels.dealt_pairs),
+        lambda: inputs_of("test", F.lit(True), TwoModels.dealt_pairs),
+    )
+    model.save(spark, f"{out}/meta_model")
+    unseen = holdout.unionByName(test, allowMissingColumns=True)
+    return multiplied_out(model.score(unseen)).select(*LINE_IDS, "split", LABEL, "p_stack")
 
 
 def buyer_sequence_model(
@@ -92,10 +99,10 @@ def buyer_sequence_model(
 
     Saves the network as the MLlib pipeline `network`, with predictions and metrics like those of the trees.
     """
-    exports = Exports(spark, data_dir, calendar)
+    source = open_tables(spark, data_dir, calendar)
     experiment = Experiment(spark, output_folder(spark, output_dir, "buyer_sequence_model"))
-    lines, hot = _encoded_lines(exports, "buyer_id"), exports.hot_keys("buyer_id")
-    sequences = materialize(sequence.buyer_sequences(lines, settings.steps, hot, calendar))
+    lines, hot = _encoded_lines(source, "buyer_id"), source.hot_keys("buyer_id")
+    sequences = materialize(sequence.buyer_sequences(lines, settings.turning_units, hot, calendar))
     network = sequence.fit_network(sequences, settings)
     metrics, _ = run_together(
         spark,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelback.config import CALENDAR, SEED, Calendar
 from parcelback.functions.reshape import named
 from parcelback.operators import sampling
-from parcelback.plans.inputs import Exports
+from parcelback.plans.cleaning import open_tables
 from parcelback.session import run_together
 from parcelback.sources.readers import small_table
 from parcelback.sources.sinks import reported, write_table
@@ -36,7 +36,7 @@ def sample_buyers(
     Writes each sample's order lines to `sample_<percent>`.
     """
     out = output_folder(spark, output_dir, "sample_buyers")
-    lines = materialize(Exports(spark, data_dir, calendar).history_lines().where("buyer_id IS NOT NULL"))
+    lines = materialize(open_tables(spark, data_dir, calendar).history_lines().where("buyer_id IS NOT NULL"))
 
     def write(sample: sampling.Sample) -> DataFrame:
         name = f"sample_{sample.percent}"
@@ -62,6 +62,6 @@ def sample_report(
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """How well the samples of `sample_buyers` represent the full history in size, dates and return rate."""
-    totals = materialize(sampling.key_totals(Exports(spark, data_dir, calendar).history_lines(), "buyer_id"))
+    totals = materialize(sampling.key_totals(open_tables(spark, data_dir, calendar).history_lines(), "buyer_id"))
     samples = sampling.draw(totals, "buyer_id", fractions, seed)
     return small_table(spark, sampling.compare_samples(totals, samples), _REPORT_SCHEMA)

@@ -1,7 +1,6 @@
 """Batch and streaming readers. A table is `<data_dir>/<name>.parquet`: one file or a folder of files."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,17 +35,15 @@ def stream_table(
     return reader.parquet(path)
 
 
-def read_csv_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The physical lines of CSV files, shaped like `export_lines`; `paths` maps export names to files."""
-    exports = (
-        spark.read.text(path).select(
-            F.lit(name).alias("export_name"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("value").alias("raw_line"),
-        )
-        for name, path in paths.items()
+def read_csv_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The physical lines of a UTF-8 file, folder or pattern, and each file's first line as its `header`."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.expr("if(endswith(value, char(13)), left(value, length(value) - 1), value) AS raw_line"),
+        *(F.col(f"_metadata.{fact}").alias(fact) for fact in ("file_path", "file_name", "file_block_start")),
     )
-    return reduce(DataFrame.union, exports).select(F.monotonically_increasing_id().alias("line_id"), "*")
+    opening = lines.where("file_block_start = 0").withColumn("place", F.monotonically_increasing_id())
+    headers = opening.groupBy("file_path").agg(F.min_by("raw_line", "place").alias("header"))
+    return lines.drop("file_block_start"), headers
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str | StructType) -> DataFrame:

@@ -10,7 +10,6 @@ from parcelback.config import LABEL, SPLITS
 from parcelback.functions.reshape import named
 from parcelback.session import with_defaults
 from parcelback.sources import files
-from parcelback.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -67,14 +66,11 @@ def write_parts(rows: DataFrame, path: str, column: str, parts: Iterable[str]) -
     return Stored(stored, audit)
 
 
-def write_splits(rows: DataFrame, path: str) -> Stored:
+def write_splits(labelled: DataFrame, test: DataFrame, path: str) -> Stored:
     """Write one table per split. The test table has no label column, which reads back as null."""
-    stored = write_parts(rows, path, "split", SPLITS)
-    if LABEL not in rows.columns:
-        return stored
-    # Rewriting the small test table is far cheaper than caching all rows or computing them twice.
-    write_table(materialize(stored.rows.where("split = 'test'").drop("split", LABEL)), f"{path}/split=test")
-    return Stored(_read_back(rows, path), stored.audit)
+    audit = write_parts(labelled, path, "split", SPLITS).audit
+    audit["test"] |= write_table(test.drop("split", LABEL), f"{path}/split=test").audit
+    return Stored(_read_back(labelled, path), audit)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from parcelback.config import CALENDAR, DATE, ORDER, Calendar
 from parcelback.functions.reshape import named
 from parcelback.operators.cleaning import clean_payments, dated_orders
+from parcelback.operators.joins import grid_join
 from parcelback.operators.payments import LATE_AFTER_DAYS
-from parcelback.sources.schemas import COUNTER
 from parcelback.sources.workspace import output_folder
-from parcelback.streaming.runner import CATCH_UP, Pace, StreamJob, without_copies
+from parcelback.streaming.runner import CATCH_UP, ORIGIN, Pace, StreamJob, with_origin, without_copies
+
+# Every order's payments are split 16 ways, and its few dates are kept once for each. Checkpoints depend on this.
+_PAYMENT_GRID = (16, 1)
 
 
 def stream_payment_totals(
@@ -43,11 +46,9 @@ def stream_late_payments(
     job = StreamJob(spark, data_dir, output_folder(spark, output_dir, "stream_late_payments"), pace)
     dated = dated_orders(job.source("order_lines"), calendar.after_test)
     orders = without_copies(dated.where(f"{ORDER} IS NOT NULL").select(ORDER, DATE))
-    # The export's counter differs between repeats of one payment, so it spreads even those.
-    payments = clean_payments(job.source("payments").withColumn("spread", F.col(COUNTER)))
-    hot = job.hot_keys("payments", [ORDER], ["spread", "created_txtime", "amount"])
+    payments = clean_payments(with_origin(job.source("payments"))).where("created_txtime IS NOT NULL")
     late = (
-        hot.join(payments.where("created_txtime IS NOT NULL"), orders, [ORDER], "inner")
+        grid_join(payments, orders, [ORDER], ORIGIN, _PAYMENT_GRID)
         .withColumn("days_late", F.datediff("created_txtime", DATE))
         .where(F.col("days_late") > late_after_days)
         .select(ORDER, DATE, "created_txtime", "payment_method", "amount", "days_late")

@@ -1,20 +1,25 @@
 """Sources, sinks and settings that all streaming jobs share."""
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from parcelback.operators.joins import HotKeys
+from parcelback.functions.text import digest_sql
 from parcelback.session import EXECUTION_SETTINGS, is_local, shuffle_partitions, with_defaults
 from parcelback.sources import files
-from parcelback.sources.readers import read_table, small_table, stream_table
-from parcelback.sources.sinks import COMPRESSION
+from parcelback.sources.readers import small_table, stream_table
+from parcelback.sources.sinks import COMPRESSION, write_table
 from parcelback.sources.upsert import UpsertTable
+from parcelback.sources.workspace import Store, scratch_tables
+
+ORIGIN = "origin"
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,10 +50,10 @@ CATCH_UP = Pace()
 
 
 def without_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however far apart its copies arrive.
+    """Each distinct row once, however far apart its copies arrive. As in batch, -0.0 equals 0.0.
 
-    Unlike in batch, Spark does not thin out copies before it shuffles a stream. Doing so within each Arrow
-    batch keeps a row that was sent millions of times from landing on one task.
+    The state holds a digest per row. Unlike in batch, Spark does not thin out copies before it shuffles a stream.
+    Doing so within each Arrow batch keeps a row that was sent millions of times from landing on one task.
     """
 
     def distinct_per_batch(batches):
@@ -56,7 +61,14 @@ def without_copies(stream: DataFrame) -> DataFrame:
             table = pa.Table.from_batches([batch])
             yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(distinct_per_batch, stream.schema).dropDuplicates()
+    unsigned_zeros = stream.withColumns({name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double"})
+    thinned = unsigned_zeros.mapInArrow(distinct_per_batch, stream.schema)
+    return thinned.withColumn("digest", F.expr(digest_sql(stream.columns))).dropDuplicates(["digest"]).drop("digest")
+
+
+def with_origin(source: DataFrame) -> DataFrame:
+    """Add `origin`, a hash of a row's file and its place there. It differs between copies and is the same on replay."""
+    return source.withColumn(ORIGIN, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
 
 @dataclass(frozen=True)
@@ -71,19 +83,29 @@ class StreamJob:
     def source(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.data_dir, name, self.pace.files_per_batch)
 
-    def hot_keys(self, name: str, columns: Sequence[str], spread_by: Sequence[str]) -> HotKeys:
-        """The hot keys of an input when the job first started. Join state is salted, so they must not change."""
-        path = f"{self.folder}/checkpoints/hot_keys_{name}.json"
-        if not files.exists(self.spark, path):
-            hot = HotKeys.of_table(read_table(self.spark, self.data_dir, name), columns, spread_by)
-            files.commit_json(self.spark, path, asdict(hot))
-        return HotKeys(**files.read_json(self.spark, path))
-
     def append(self, rows: DataFrame, table: str, quarantine: DataFrame | None = None) -> DataFrame:
         """Append `rows` exactly once to a Parquet table, and return all that the table then holds."""
         self._run({table: self._appender(rows, table)}, quarantine)
         return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{table}")
 
+    def append_batches(
+        self, rows: DataFrame, step: Callable[[DataFrame, Store], DataFrame], table: str, schema: str | StructType
+    ) -> DataFrame:
+        """Append what a batch `step` makes of each micro-batch, and return all that the table then holds.
+
+        Each micro-batch has its own folder, which a replay overwrites, so its rows are there exactly once.
+        """
+        path = f"{self.folder}/{table}"
+
+        def write(batch: DataFrame, number: int) -> None:
+            with scratch_tables(batch.sparkSession) as store:
+                write_table(step(store(batch), store), f"{path}/batch={number}")
+
+        self._run({table: rows.writeStream.foreachBatch(write)}, None)
+        if not files.exists(self.spark, path):
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(path).drop("batch")
+
     def upsert(
         self, rows: DataFrame, table: str, keys: Sequence[str], quarantine: DataFrame | None = None
     ) -> DataFrame:

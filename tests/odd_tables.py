@@ -183,3 +183,12 @@ def invent(seed: int = 7) -> dict[str, list[dict]]:
         "holdout_scores": r.scores(orders, "2025-09-21", "2025-09-30", []),
         "test_scores": r.scores(orders, "2025-10-01", "2025-10-10", [float("nan")]),
     }
+
+
+def deliver(folder, table: str, rows: list[dict]) -> None:
+    """Let one more file of a table arrive, all at once."""
+    parts = folder / f"{table}.parquet"
+    parts.mkdir(parents=True, exist_ok=True)
+    name = f"part-{len(list(parts.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), folder / name)
+    (folder / name).rename(parts / name)

@@ -1,6 +1,7 @@
 """The linear, isotonic, stacked and neural models against brute force and held-out labels."""
 
 import random
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -122,7 +123,7 @@ def test_the_stack_keeps_every_pair_and_ignores_their_labels(spark, odd_dir, tmp
     result = partner_models.stack_models(spark, odd_dir, f"{tmp_path}/out")
     expected = [(*ids, bool(np.isnan(a + b))) for *ids, a, b in run_sql(pairs("test_scores"), odd_dir).fetchall()]
     assert_same_rows([(*row[:3], row.p_stack is None) for row in result.where("split = 'test'").collect()], expected)
-    assert MetaModel.load(spark, f"{tmp_path}/out/meta_model.json").weights.coefficients["first_log_odds"] > 0
+    assert MetaModel.load(spark, f"{tmp_path}/out/meta_model").weights.coefficients["first_log_odds"] > 0
 
     tables = odd_tables.invent()
     flipped = [
@@ -149,3 +150,31 @@ def test_the_network_learns_from_the_order_of_earlier_returns(spark, tmp_path):
     assert len(rows) == 300 * 5 + 1 and all(0 <= row.prob_return <= 1 for row in rows)
     auc = pairwise_auc([(row.prob_return, row.is_return) for row in rows if row.split == "holdout"])
     assert 0.9 < auc < 0.99 and report(tmp_path / "out", "metrics")["auc"] == pytest.approx(auc)
+
+
+def test_the_network_finds_a_signal_seven_order_days_back(spark, tmp_path):
+    r, orders = random.Random(2), []
+    for buyer in range(300):
+        returned = []
+        for step in range(60):
+            returned.append(r.random() < 0.5 if step < 7 else returned[-7] ^ (r.random() < 0.9))
+            day = date(2025, 9, 30) - timedelta(days=59 - step)
+            ids = {"deliveryorder_id": len(orders), "item_id": 1, "buyer_id": buyer}
+            orders.append(ids | {"order_create_date": str(day), "is_return": returned[-1]})
+    data_dir = odd_tables.write(tmp_path / "in", {"order_lines": orders})
+    partner_models.buyer_sequence_model(spark, data_dir, f"{tmp_path}/out")
+    assert report(tmp_path / "out", "metrics")["auc"] > 0.85
+
+
+def test_the_rarest_of_twenty_services_has_an_effect_of_its_own(spark):
+    pairs = spark.range(19_300).selectExpr(
+        "0.5D AS p_first",
+        "0.5D AS p_second",
+        "1D AS order_price",
+        "1L AS n_pairs",
+        "string(id div 1000) AS delivery_service",
+        "id % 10 < if(id >= 19000, 8, 1) AS is_return",
+    )
+    unseen = pairs.replace({"0": "never seen"}, subset=["delivery_service"])
+    scores = dict(MetaModel.fit(pairs).score(unseen).select("delivery_service", "p_stack").distinct().collect())
+    assert scores["19"] > 0.5 and max(scores["18"], scores["never seen"]) < 0.15

@@ -6,7 +6,8 @@ import pytest
 from parcelback import cli
 from parcelback.plans.training import train_sampled_model
 from parcelback.session import with_defaults
-from parcelback.sources.workspace import materialize, shared_folder
+from parcelback.sources import files
+from parcelback.sources.workspace import materialize, scratch_tables, shared_folder
 
 
 def test_options_reach_plain_and_nested_parameters():
@@ -44,6 +45,12 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_the_tables_of_a_step_are_removed_when_it_ends(spark):
+    with scratch_tables(spark) as store:
+        (passing,), (lasting,) = (keep(spark.range(1, numPartitions=1)).inputFiles() for keep in (store, materialize))
+    assert files.exists(spark, lasting) and not files.exists(spark, passing)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

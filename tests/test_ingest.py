@@ -69,3 +69,29 @@ def test_csv_files_load_like_their_lines_and_feed_the_other_jobs(spark, tiny_dir
     assert_same_rows(from_files, ingest.load_csv_exports(spark, tiny_dir).collect())
     audit = {row.table_name: row for row in cleaning.build_clean_layer(spark, f"{tmp_path}/raw").collect()}
     assert audit["orders_train"].source_rows == sum(f.n_loaded for f in from_files if f.export_name == "order_lines")
+
+
+def test_files_are_read_by_their_own_headers_into_a_clean_layer(spark, tmp_path):
+    texts = {
+        "orders/july.txt": 'idx,seller_id,buyer_id,"order_create_date",is_return\r\n0,1,2,2025-07-01,true\r\n1,1,2,x,,\r\n',
+        "orders/october": '\ufeffbuyer_id,order_create_date,seller_id,colour\n3,2025-10-02,4,red\n\n"5,2025-10-02\n',
+        "paid.csv": ",amount,deliveryorder_id\n,5,9\n,x,9\n",
+        "items.csv": "item_id\n1\n1\nitem_id\n",
+        "people.csv": '"user_id\n1\n',
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    names = {"order_lines": "orders", "payments": "paid.csv", "listings": "items.csv", "user_accounts": "people.csv"}
+    paths, out = {export: f"{tmp_path}/{name}" for export, name in names.items()}, f"{tmp_path}/clean"
+    accounts = {row[:2]: row[2:] for row in ingest.clean_csv_files(spark, str(tmp_path), out, paths=paths).collect()}
+
+    lines = cleaning.open_tables(spark, out).lines().select("buyer_id", "seller_id", "is_return", "split")
+    assert_same_rows(lines.collect(), [(2, 1, True, "train"), (3, 4, None, "test")])
+    assert len(accounts) == 52 and accounts["user_accounts", "user_id"] == (0, 0, 0)
+    assert (accounts["payments", "amount"], accounts["payments_agg", "sum_amount"]) == ((2, 1, 1), (1, 0, None))
+    assert accounts["listings", "item_id"] == (3, 1, 1)
+    assert_same_rows(
+        spark.read.parquet(f"{out}/raw/quarantine").select("file_name", "reason").collect(),
+        [("july.txt", "too_many_fields"), ("october", "bad_quotes"), ("people.csv", "bad_header")],
+    )

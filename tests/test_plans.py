@@ -1,15 +1,20 @@
 """The shape of the physical plans, which decides whether a job survives a large input."""
 
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
+from parcelback.operators import joins
+from parcelback.operators.blend import TwoModels
+from parcelback.operators.updates import history_changes
 from parcelback.plans import audits, evaluation, history, profiling
 from parcelback.plans.features import feature_table
 from parcelback.plans.inputs import Exports
 from parcelback.sources.sinks import write_table
-from tests.support import AS_IF_LARGE, plan_of, settings
+from parcelback.sources.workspace import materialize
+from tests.support import AS_IF_LARGE, frame, plan_of, settings
 
 
 def nodes(plan: str, name: str) -> int:
@@ -42,6 +47,26 @@ def test_nothing_is_gathered_in_one_task_or_broadcast(spark, tiny_dir, job):
     assert not re.search("SinglePartition|Broadcast|CartesianProduct|Python", plan_of(job(spark, tiny_dir)))
 
 
+def test_a_repair_cuts_the_log_to_affected_ids_before_its_first_shuffle(spark, tiny_dir):
+    lines = materialize(Exports(spark, tiny_dir).history_lines())
+    stored = materialize(history.entity_days(lines))
+    with settings(spark, AS_IF_LARGE):
+        tree = plan_of(history_changes(stored, lines, lines.limit(3))).split("\n\n")[0]
+    since_last_shuffle = tree[: tree.index("Generate")].rsplit("- Exchange", 1)[1]
+    assert "BroadcastHashJoin LeftSemi" in since_last_shuffle
+
+
+def test_the_pairs_of_one_repeated_score_row_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    line = {"deliveryorder_id": 1, "item_id": 1, "order_create_date": date(2025, 10, 1), "prob_return": 0.5}
+    rows = [line | {"model_name": "a"}] * 2500 + [line | {"model_name": "b"}] * 40
+    models = TwoModels.from_table(materialize(frame(spark, "test_scores", rows)), ["a", "b"])
+    with settings(spark, AS_IF_LARGE):
+        tasks = models.pairs(models.hot_keys()).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 2500 * 40 and max(sizes) < sum(sizes) / 4
+
+
 def test_the_row_group_size_is_a_parameter(spark, tmp_path):
     write_table(spark.range(200_000, numPartitions=1).selectExpr("xxhash64(id) AS x"), f"{tmp_path}/t", 256 << 10)
     (part,) = tmp_path.glob("t/*.parquet")
