@@ -125,10 +125,10 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Learn filters from the rows that have both a language and a text with a letter.
 
-    A language with more than `max_docs_per_language` rows is thinned to about that many, by a hash of the text. An
-    n-gram enters its filter if it makes up `min_frequency` of the language's n-grams, which bounds the load of the
-    filter, and is at least `min_affinity` times as frequent there as anywhere else. So quotations from other
-    languages and wrong labels do not get in.
+    A language with more than `max_docs_per_language` rows is thinned to about that many, by a hash of the text, and
+    copies of a text count once. An n-gram enters a language's filter if it makes up `min_frequency` of its n-grams,
+    which bounds the load of the filter, and is at least `min_affinity` times as frequent there as anywhere else. So
+    quotations from other languages and wrong labels do not get in.
     """
     rows = labelled.select(column(lang).cast("string").alias("lang"), column(text).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -142,7 +142,7 @@ def fit_language_filters(
     number = (F.array_position(F.lit(list(n_docs)), F.col("lang")) - 1).cast("int")
     drawn = F.pmod(F.xxhash64("text"), F.get(F.lit(list(n_docs.values())), number)) < max_docs_per_language
     with scratch_tables(labelled.sparkSession) as store:
-        counts = store(_ngram_counts(rows.where(drawn).withColumn("language", number), folding))
+        counts = store(_ngram_counts(rows.where(drawn).distinct().withColumn("language", number), folding))
         totals = store(counts.groupBy("language").agg(F.sum("n").alias("total")))
         frequency = F.col("n") / F.col("total")
         floor = F.greatest(F.lit(min_frequency), min_affinity * F.max(frequency).over(Window.partitionBy("ngram")))
