@@ -1,19 +1,16 @@
-"""Byte-pair encoding and decoding with forced boundaries.
+"""Byte-pair encoding and decoding of whole texts.
 
-If two bytes never stand next to each other inside any token of the vocabulary, no merge can join them, so a token
-is certain to end between them. Words are cut at all such places, the fragments are merged independently, and their
-ids are concatenated. Fragments recur far more often than words, so most of them are merged only once per worker.
+Texts are cut into chunks at white space. The chunks that a worker has not met before are split into words and merged
+together, between forced boundaries, by `MergeTable`. All others come from the worker's cache.
 """
 
 import hashlib
-import heapq
 import json
 import os
 import re
-from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,10 +20,14 @@ from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
 
 from parcelback.llm.batches import broadcast_model, map_column
+from parcelback.llm.bpe_merges import BYTE_OF, MergeTable
 from parcelback.llm.columns import column, or_empty
 
 # Places where no normaliser or split rule of a supported tokenizer looks across: before the blank after a word.
 _CHUNK = re.compile(rb"(?s).*?[!-~](?=[ \n])|.+")
+# A full cache takes about 130 MB in each worker.
+_CACHED_CHUNKS = 1_000_000
+_MAX_CACHED_BYTES = 48
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,30 +35,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for: visible ones for themselves."""
-    hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-    return {chr(byte): byte for byte in range(256)} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
-
-
-class _Memo(dict):
-    """Results of a function by argument. It skips long arguments and starts afresh when full."""
-
-    MAX_ENTRIES = 400_000
-    MAX_KEY_LENGTH = 48
-
-    def __init__(self, function: Callable) -> None:
-        self.function = function
-
-    def __missing__(self, key):
-        result = self.function(key)
-        if len(key) <= self.MAX_KEY_LENGTH:
-            if len(self) >= self.MAX_ENTRIES:
-                self.clear()
-            self[key] = result
-        return result
-
-
 class Codec:
     """A byte-level BPE vocabulary in the JSON format of the `tokenizers` library, giving the ids that it gives.
 
@@ -78,14 +55,10 @@ class Codec:
         self.ids: dict[str, int] = model["vocab"]
         self.special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         by_length = sorted(self.special, key=len, reverse=True)
-        self.special_pattern = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})")
-        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(merges)}
-        self.inner_pairs = {
-            pair
-            for token in self.ids.keys() - self.special.keys()
-            for pair in pairwise(self._symbols(token.removesuffix(self.word_end), token.endswith(self.word_end)))
-        }
+        self.special_pattern = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})".encode())
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        self.table = MergeTable(self.ids, merges, self.word_end)
+        self._cache = {token.encode(): np.int32(number).tobytes() for token, number in self.special.items()}
 
     def _check_supported(self, definition: dict) -> None:
         model, splitter = definition["model"], definition["pre_tokenizer"] or {}
@@ -103,68 +76,50 @@ class Codec:
         ):
             raise ValueError(f"{self.version} is not a plain byte-level BPE vocabulary")
 
-    def _symbols(self, word: str, ends_word: bool = True) -> list[int]:
-        symbols = [self.ids[character] for character in word]
-        if ends_word and word:
-            symbols[-1] = self.ids[word[-1] + self.word_end]
-        return symbols
-
-    def fragments(self, word: str) -> list[tuple[int, ...]]:
-        """The single-byte ids of a word in the byte alphabet, cut wherever no token can span two of them."""
-        symbols = tuple(self._symbols(word))
-        cuts = [at for at, pair in enumerate(pairwise(symbols), 1) if pair not in self.inner_pairs]
-        return [symbols[start:end] for start, end in pairwise([0, *cuts, len(symbols)])]
-
-    def merge(self, fragment: Sequence[int]) -> list[int]:
-        """Apply the merges by rank, leftmost first. A heap over a linked list keeps long runs from taking n² steps."""
-        merges, symbols = self.merges, [*fragment, None]
-        following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
-        queue = [(merges[pair], at) for at, pair in enumerate(pairwise(fragment)) if pair in merges]
-        heapq.heapify(queue)
-        while queue:
-            merge, at = heapq.heappop(queue)
-            right = following[at]
-            if merges.get((symbols[at], symbols[right])) != merge:
-                continue
-            symbols[at], symbols[right] = merge[1], None
-            following[at] = following[right]
-            preceding[following[at]] = at
-            for left in (preceding[at], at):
-                if left >= 0 and (new := merges.get((symbols[left], symbols[following[left]]))):
-                    heapq.heappush(queue, (new, left))
-        return [symbol for symbol in symbols if symbol is not None]
-
-    @cached_property
-    def _fragment_ids(self) -> _Memo:
-        return _Memo(lambda fragment: array("i", self.merge(fragment)).tobytes())
-
-    @cached_property
-    def _chunk_ids(self) -> _Memo:
-        return _Memo(self._encode_chunk)
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        packed = []
-        for piece in self.special_pattern.split(chunk.decode()):
-            if piece in self.special:
-                packed.append(array("i", [self.special[piece]]).tobytes())
-                continue
-            normal = self.normalizer.normalize_str(piece) if self.normalizer else piece
-            for word, _ in self.pre_tokenizer.pre_tokenize_str(normal):
-                packed.extend(map(self._fragment_ids.__getitem__, self.fragments(word)))
-        return b"".join(packed)
+    def _chunks(self, text: bytes) -> list[bytes]:
+        """Parts of a text that can be encoded one by one. Each special token is such a part."""
+        split, chunks = bytes.split if self.word_end else _CHUNK.findall, []
+        for place, piece in enumerate(self.special_pattern.split(text)):
+            chunks += [piece] if place % 2 else split(piece)
+        return chunks
+
+    def _words(self, chunk: bytes) -> list[str]:
+        text = chunk.decode()
+        # A run of a-z is one word as it stands.
+        if chunk.isalpha() and chunk.islower():
+            return [text]
+        normal = text if self.normalizer is None else self.normalizer.normalize_str(text)
+        return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _learn(self, chunks: Collection[bytes]) -> None:
+        """Put the packed ids of new chunks into the cache."""
+        words, bounds = [], [0]
+        for own in map(self._words, chunks):
+            words += own
+            bounds.append(bounds[-1] + sum(map(len, own)))
+        ids, places = self.table.encode(words)
+        packed, cuts = ids.astype(np.int32).tobytes(), 4 * np.searchsorted(places, bounds)
+        self._cache.update(zip(chunks, [packed[start:end] for start, end in pairwise(cuts.tolist())]))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some texts, none of them null."""
-        chunks, lookup = bytes.split if self.word_end else _CHUNK.findall, self._chunk_ids.__getitem__
-        packed = [b"".join(map(lookup, chunks(text))) for text in texts.cast(pa.large_binary()).to_pylist()]
+        cache, chunked = self._cache, list(map(self._chunks, texts.cast(pa.large_binary()).to_pylist()))
+        new = {chunk for chunks in chunked for chunk in filterfalse(cache.__contains__, chunks)}
+        self._learn(new)
+        packed = [b"".join(map(cache.__getitem__, chunks)) for chunks in chunked]
+        for chunk in new:
+            if len(chunk) > _MAX_CACHED_BYTES:
+                del cache[chunk]
+        # Frequent chunks are met early, so a full cache forgets the latest ones.
+        for _ in range(len(cache) - 3 * _CACHED_CHUNKS // 4 if len(cache) > _CACHED_CHUNKS else 0):
+            cache.popitem()
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
 
     @cached_property
     def _spellings(self) -> pa.Array:
-        alphabet = _byte_alphabet()
         spelled = {
-            number: bytes(map(alphabet.get, token)) if self.decodes_bytes else token.encode()
+            number: bytes(map(BYTE_OF.get, token)) if self.decodes_bytes else token.encode()
             for token, number in self.ids.items()
         }
         spelled |= {number: token.encode() for token, number in self.special.items()}

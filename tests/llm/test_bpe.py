@@ -1,5 +1,4 @@
 from hashlib import sha256
-from itertools import chain
 
 import pyarrow as pa
 import pytest
@@ -13,7 +12,8 @@ from parcelback.sources.readers import small_table
 from tests.llm.support import ODD_TEXTS, by_id, corpus_dir, documents, table_rows, with_odd_texts
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
-PIECES = [" ", "  ", "\n", "\t", "'s", "'LL", "the", "ing", "aaa", "Σ", "İ", "́", " ", "\x1c", "12", "</w>"]
+SPACES = [" ", "  ", "\n", "\t", "\xa0", "\x1c"]
+PIECES = [*SPACES, "'s", "'LL", "the", "ing", "aaa", "thenever" * 4, "Σ", "İ", "́", "12", "</w>"]
 SPECIAL = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
 
 
@@ -32,10 +32,10 @@ def test_any_text_gives_the_library_s_ids_and_decoding(pair, text):
 
 
 def test_forced_cuts_split_words_and_change_no_token(pair):
-    codec, _ = pair
-    fragments = codec.fragments("lookqzxjthing7up")
-    assert len(fragments) > 2
-    assert [*chain(*map(codec.merge, fragments))] == codec.merge([*chain(*fragments)])
+    table = pair[0].table
+    symbols, cut_after = table.fragments(["lookqzxjthing7up"])
+    assert 2 < cut_after.sum() < 8
+    assert table.encode(["lookqzxjthing7up"])[0].tolist() == table.merge_one(symbols.tolist())
 
 
 def test_digests_of_a_corpus_equal_the_library_s(spark, small_dir, tmp_path):
