@@ -88,8 +88,8 @@ def _solve_dual(sources: DataFrame, max_copies: int, max_tilt: float, store: Sto
             "try_divide(sum(tilt_gradient - coalesce(coupling * shift_gradient / shift_curvature, 0)), sum(target))",
             "try_divide(sum(tilt_curvature - coupling * coupling / shift_curvature), sum(target))",
         ).first()
-        # Without a spread of lengths inside some source, no tilt can change anything.
-        wanted = -gradient / curvature if (curvature or 0) > _TOLERANCE else 0.0
+        # Without a spread of lengths inside some source no tilt helps. Rounding hides the order of the sums.
+        wanted = round(-gradient / curvature, 9) if (curvature or 0) > _TOLERANCE else 0.0
         if wanted * step < 0:
             max_step /= 2
         step = max(-max_step, -max_tilt - tilt, min(wanted, max_step, max_tilt - tilt))

@@ -34,7 +34,7 @@ def weighted(spark, **weights):
 
 
 def test_targets_and_taken_words(spark, small_dir, tmp_path):
-    small = [{"doc_id": 10**6 + n, "text": "a b c" if n else "", "source": s} for n, s in enumerate(["", "Z", "é", "😀"])]
+    small = [{"doc_id": 10**6 + n, "text": "a b c" * bool(n), "source": s} for n, s in enumerate(["", *"Zé😀"])]
     rows = with_odd_texts(table_rows(small_dir)) + small
     mixed = by_id(source_mix(spark, corpus_dir(tmp_path, rows)))
     sizes, taken, largest = Counter(), Counter(), defaultdict(int)
@@ -53,7 +53,8 @@ def test_targets_and_taken_words(spark, small_dir, tmp_path):
 
 def test_rates_meet_both_constraints_with_one_exponential_tilt(spark):
     draw = random.Random(0)
-    sizes = {name: [2 ** draw.randint(low, low + 6) for _ in range(n)] for name, low, n in [("a", 2, 900), ("b", 4, 500)]}
+    shapes = [("a", 2, 900), ("b", 4, 500)]
+    sizes = {name: [2 ** draw.randint(low, low + 6) for _ in range(n)] for name, low, n in shapes}
     plan = plan_mix(sized(spark, sizes), weighted(spark, a=2, b=1), F.col("n")).collect()
     total = sum(row.size for row in plan)
     assert sum(row.rate * row.size for row in plan if row.source == "a") == pytest.approx(2 / 3 * total)
