@@ -32,7 +32,7 @@ _CONTAINERS = frozenset(
 )
 _BLOCKS = _PARAGRAPHS | _FURNITURE | _LISTS | _CONTAINERS | {"hr"}
 # Start tags that end open elements of these kinds, up to the nearest enclosing list or table.
-_ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+_ENDS_OPEN = {tag: kinds for kinds in ({"li"}, {"dd", "dt"}, {"td", "th"}, {"tr"}) for tag in kinds}
 
 # Words in an element's class, id or role that say what it is for.
 _NEVER_CONTENT = frozenset(
@@ -70,9 +70,9 @@ class _Element:
         self.in_link = bool((tag == "a" and "href" in attributes) or (parent and parent.in_link))
         self.block = self if tag in _BLOCKS or parent is None else parent.block
         self.article = self if tag == "article" else parent and parent.article
-        self.holds_landmark = tag in ("h1", "main", "article")
+        self.holds_headline, self.holds_article = tag in ("h1", "main"), tag == "article"
         self.all_chars = self.chars = self.link_chars = 0
-        self.points = 0.0
+        self.points = self.own_points = 0.0
         self.set_aside = self.kept = False
 
     def lineage(self) -> Iterator["_Element"]:
@@ -84,12 +84,14 @@ class _Element:
     def is_furniture(self, page_chars: int) -> bool:
         if self.tag in ("html", "body", "main"):
             return False
+        # Some sites wrap the whole page in a form, or in an element named after its sidebar or adverts.
+        is_most_of_page = 2 * self.all_chars > page_chars
         if self.names & _NEVER_CONTENT:
-            return True
-        if self.article and self.holds_landmark and "header" in (self.tag, *self.names):
+            return not (is_most_of_page and self.holds_headline)
+        in_content = self.article or self.parent.tag == "main" or self.parent.names & _OFTEN_CONTENT
+        if in_content and self.holds_headline and "header" in (self.tag, *self.names):
             return False
-        # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-        wraps_page = self.holds_landmark and 2 * self.all_chars > page_chars
+        wraps_page = is_most_of_page and (self.holds_headline or self.holds_article)
         return self.tag in _FURNITURE or (bool(self.tag == "form" or self.names & _RARELY_CONTENT) and not wraps_page)
 
     @property
@@ -166,7 +168,8 @@ def _content_blocks(page: _Page) -> list[tuple[_Element, str, int]]:
         owner.all_chars += len(text)
     for element in reversed(page.elements[1:]):
         element.parent.all_chars += element.all_chars
-        element.parent.holds_landmark |= element.holds_landmark
+        element.parent.holds_headline |= element.holds_headline
+        element.parent.holds_article |= element.holds_article
     for element in page.elements[1:]:
         is_furniture = element.block is element and element.is_furniture(page.elements[0].all_chars)
         element.set_aside = element.parent.set_aside or is_furniture
@@ -180,6 +183,7 @@ def _score_tree(elements: list[_Element], blocks: list[tuple[_Element, str, int]
         commas = sum(map(text.count, ",，、،"))
         points = 1 + commas + min(len(text) / 100, 3) if len(text) >= _SHORT_BLOCK else len(text) / 100
         container = owner.parent if owner.tag in _PARAGRAPHS else owner
+        container.own_points += points
         for share, ancestor in zip(_SHARE_BY_LEVEL, container.lineage()):
             ancestor.points += share * points
     for element in reversed(elements[1:]):
@@ -207,7 +211,8 @@ def _continues(best: _Element, sibling: _Element) -> bool:
         return sibling.tag == "h1" or (alike and sibling.points >= _SIBLING_SHARE * best.points)
     if sibling.tag in _PARAGRAPHS or sibling.tag in _LISTS or (alike and (best.css_class or best.tag == "section")):
         return True
-    return sibling.score >= max(10, _SIBLING_SHARE * best.score)
+    # Points from paragraphs in boxes of their own do not count here, because that is how comments and teasers look.
+    return sibling.own_points >= max(10, _SIBLING_SHARE * best.points)
 
 
 def main_text(html: str) -> str:

@@ -14,19 +14,22 @@ A, B, C, NOISE = (" ".join(prose(seed, 45).split()) for seed in range(4))
 LINKS = "".join(f'<li><a href="/{n}">A link to another page, number {n}</a></li>' for n in range(9))
 STORY, TEXT = f"<h1>Title</h1><p>{A}</p><p>{B}</p><p>Ok.</p><p>{C}</p>", f"Title\n{A}\n{B}\nOk.\n{C}"
 REPLIES = f"<article><p>{NOISE}</p><p>{NOISE}</p></article>" * 8
+SOUP = r"</?(p|li|ul|td|tr|a|b|div|svg|html|article|br)( hidden)?/?>|[<&!\[;#x ]+"
 
 LAYOUTS = {
     "bare": STORY,
-    "unnamed boxes": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><ul>{LINKS}</ul></div></div><div>© X</div>",
-    "furniture": f"<header><h1>Site</h1></header><main>{STORY}</main><aside><p>{NOISE}</p></aside><footer>{NOISE}</footer>",
+    "unnamed boxes": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><ul>{LINKS}</ul></div></div><div>© X",
+    "furniture": f"<header><h1>Site</h1></header><main>{STORY}</main><aside><p>{NOISE}</p></aside><footer>{NOISE}",
     "long comments": f'<div class="post">{STORY}</div><section id="userComments">{REPLIES}</section>',
+    "unnamed comments": f'<div>{STORY}</div><div>{f"<div><b>A reader</b><p>{NOISE}</p></div>" * 4}</div>',
+    "named after adverts": f'<div class="page ads-enabled">{STORY}</div>',
     "comments inside": f'<article>{STORY}<div class="comment-body">{REPLIES}</div></article>',
     "clutter inside": (
         f'<article>{STORY}<div class="ad">{NOISE}</div><ul>{LINKS}</ul><form><p>{NOISE}</p><input></form>'
         f'<p hidden>x</p><div style="display: none">y</div><script>"</p>"</script><!-- <p>z</p> --></article>'
     ),
     "own header": f"<article>{STORY.replace('<h1>Title</h1>', '<header><h1>Title</h1></header>')}</article>",
-    "page in a form": f'<form><div class="sidebar-left"><div>{STORY}</div><div class="sidebar">{NOISE}</div></div></form>',
+    "page in a form": f'<form><div class="sidebar-left"><div>{STORY}</div><div class="sidebar">{NOISE}</div></div>',
     "split by an advert": (
         f'<div><h1>Title</h1><div class="c"><p>{A}</p><p>{B}</p></div><div class="promo">{NOISE}</div>'
         f'<div class="c"><p>Ok.</p><p>{C}</p></div></div>'
@@ -44,7 +47,7 @@ def test_the_story_is_found_in_any_layout(name):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p>  a&amp;lt;b &#x1F600;\n\t<b>bo</b>ld <a href=x>link</a> 1 < 2</p><ul><li>one<li>two</ul></article>"
+    page = "<article><p>  a&amp;lt;b &#x1F600;\n\t<b>bo</b>ld <a href=x>link</a> 1 < 2</p><ul><li>one<li>two<a hr"
     assert main_text(page) == "a&lt;b 😀 bold link 1 < 2\none\ntwo"
 
 
@@ -54,7 +57,7 @@ def test_a_page_without_an_article_is_empty(page):
 
 
 @settings(max_examples=800, deadline=None)
-@given(st.lists(st.from_regex(r"</?(p|li|ul|td|tr|a|b|div|svg|html|article|br)( hidden)?/?>|[<&!\[;#x ]+", fullmatch=True)))
+@given(st.lists(st.from_regex(SOUP, fullmatch=True)))
 def test_tag_soup_gives_tidy_lines(pieces):
     text = main_text("".join(pieces))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())
