@@ -6,25 +6,33 @@ import json
 import logging
 import pkgutil
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date
 from importlib import import_module
+from types import ModuleType
 
 from parcelback import plans, streaming
 from parcelback.session import build_session
 from parcelback.sources.sinks import COMPRESSION
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable]:
+    """A module's jobs by name: its own public functions that take a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def jobs() -> dict[str, Callable]:
-    """Every job by name: the public functions of `plans` and `streaming` that take a session and a data folder."""
+    """Every job of `plans` and `streaming`."""
     found = {}
     for package in (plans, streaming):
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(info.name), inspect.isfunction):
-                is_own = function.__module__ == info.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= jobs_of(import_module(info.name))
     return found
 
 
@@ -60,10 +68,10 @@ def parse_options(job: Callable, assignments: Sequence[str]) -> dict[str, object
     return options | {name: replace(defaults[name], **changes) for name, changes in fields.items()}
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="parcelback", description="Features and return models for order logs.")
+def _parser(available: Mapping[str, Callable], program: str, description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in available.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -82,8 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def run(available: Mapping[str, Callable], program: str, description: str, argv: Sequence[str] | None) -> None:
+    """Run the one of the `available` jobs that the arguments name."""
+    parser = _parser(available, program, description)
     arguments = parser.parse_args(argv)
     try:
         options = parse_options(arguments.job, arguments.set)
@@ -99,3 +108,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(arguments.result, compression=COMPRESSION)
     else:
         result.show(truncate=40)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    run(jobs(), "parcelback", "Features and return models for order logs.", argv)
