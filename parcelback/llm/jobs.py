@@ -1,10 +1,12 @@
-"""Corpus jobs over a folder of tables: each applies one operator to a whole table and reports per row."""
+"""Corpus jobs over a folder of tables: each applies one operator to a whole table."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelback.llm.bpe import Codec, round_trip, tokenizer_file
+from parcelback.llm.chat import ChatTemplate, format_chats
 from parcelback.llm.columns import word_count
+from parcelback.llm.fingerprints import fingerprint, fit_rarity
 from parcelback.llm.html_text import extract_main_text
 from parcelback.llm.language import fit_language_filters, identify_language
 from parcelback.llm.license_templates import COMMON_NAMES
@@ -13,9 +15,11 @@ from parcelback.llm.minmax_hash import MinMaxHash
 from parcelback.llm.mixing import plan_mix
 from parcelback.llm.near_duplicates import near_duplicate_groups
 from parcelback.llm.quality import assess_quality
+from parcelback.llm.token_counts import TokenLedger, count_tokens
 from parcelback.operators.ranking import with_rank
+from parcelback.sources import files
 from parcelback.sources.readers import table_path
-from parcelback.sources.workspace import materialize
+from parcelback.sources.workspace import materialize, output_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -107,3 +111,36 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies of each document, judged by pairs of words, which tolerate scattered edits."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir), MinMaxHash(shingle_words=2))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The similarity digest of each document.
+
+    The first run leaves `rarity.json` in the output folder. Later runs there reuse it, so their digests compare.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    path = f"{output_folder(spark, output_dir, 'document_fingerprints')}/rarity.json"
+    if not files.exists(spark, path):
+        files.commit_json(spark, path, fit_rarity(docs))
+    return fingerprint(docs, files.read_json(spark, path), keep=["doc_id"])
+
+
+def token_totals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    vocabulary: str = WORD_VOCABULARY,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Insert or revise the documents in the ledger `output_dir`, once per delivery, and return its totals."""
+    codec = Codec(tokenizer_file(vocabulary, tokenizer_dir))
+    ledger = TokenLedger(spark, output_folder(spark, output_dir, "token_totals"))
+    delivery = f"{files.fingerprint(spark, [table_path(data_dir, 'documents')])} {codec.version}"
+    ledger.commit(delivery, count_tokens(read_corpus_table(spark, data_dir), [codec]))
+    return ledger.rollup()
+
+
+def formatted_chats(spark: SparkSession, data_dir: str, *, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Each conversation as training text, with the spans of what the assistant says."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"), template)
