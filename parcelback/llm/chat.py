@@ -136,10 +136,6 @@ def format_chats(
         failure = F.raise_error(F.format_string("conversation %s does not survive the round trip", "conv_id"))
         return F.when(template.parse(formatted) == F.col("turns.source"), formatted).otherwise(failure)
 
-    trained_on = F.filter("turns", lambda one: one["source"]["role"].isin(list(loss_roles)))
-    return parts.select(
-        "conv_id",
-        "part",
-        let(F.array_join(F.transform("turns.escaped", lambda one: template.render(one)), ""), proved).alias("formatted"),
-        F.transform(trained_on, span).alias("loss_spans"),
-    )
+    text_of_part = let(F.array_join(F.transform("turns.escaped", template.render), ""), proved)
+    spans = F.transform(F.filter("turns", lambda one: one["source"]["role"].isin(list(loss_roles))), span)
+    return parts.select("conv_id", "part", text_of_part.alias("formatted"), spans.alias("loss_spans"))

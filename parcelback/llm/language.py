@@ -168,9 +168,8 @@ def identify_language(
     go to the language that sorts first. The filters are broadcast; `MAX_LANGUAGES` bounds them at 64 MB.
     """
     shared = broadcast_model(docs.sparkSession, filters)
-    return map_column(
-        docs, or_empty(text), lambda part: shared.value.predict(part.to_pylist()), "lang_pred string, score double", keep
-    )
+    outputs = "lang_pred string, score double"
+    return map_column(docs, or_empty(text), lambda part: shared.value.predict(part.to_pylist()), outputs, keep)
 
 
 def filter_language(

@@ -20,7 +20,8 @@ def chats(spark, turns):
 def read_back(parts, template):
     formatted = F.col("formatted")
     under_loss = template.text_under_loss(formatted, F.col("loss_spans"))
-    return parts.withColumns({"turns": template.parse(formatted), "loss": under_loss}).orderBy("conv_id", "part").collect()
+    recovered = parts.withColumns({"turns": template.parse(formatted), "loss": under_loss})
+    return recovered.orderBy("conv_id", "part").collect()
 
 
 @pytest.mark.parametrize("template", TEMPLATES)
@@ -30,7 +31,8 @@ def test_hostile_content_comes_back_identical(spark, template):
     turns = [(n // 3, n % 3, draw.choice(["assistant", draw.choice(PIECES)]), text) for n, text in enumerate(texts)]
     rows = read_back(format_chats(chats(spark, draw.sample(turns, len(turns))), template), template)
     assert [tuple(turn) for row in rows for turn in row.turns] == [(role, text or "") for _, _, role, text in turns]
-    assert [text for row in rows for text in row.loss] == [text or "" for *_, role, text in turns if role == "assistant"]
+    said = [text or "" for *_, role, text in turns if role == "assistant"]
+    assert [text for row in rows for text in row.loss] == said
     assert all(row.formatted.count(template.opener) == 3 for row in rows)
     assert not any(reserved in row.formatted for row in rows for reserved in template.reserved)
 

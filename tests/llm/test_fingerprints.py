@@ -67,6 +67,6 @@ def test_likeness_follows_the_shared_part_wherever_it_stands(rarity, n_words):
 
 def test_equal_texts_have_equal_digests_in_any_batch(spark, rarity):
     rows = fingerprint(documents(spark, ODD_TEXTS * 2 + CORPUS[:3]), rarity).selectExpr("*", "string(null) AS missing")
-    rows = rows.select("text", "fingerprint", likeness("fingerprint", "fingerprint"), likeness("fingerprint", "missing"))
+    rows = rows.select("text", "fingerprint", *(likeness("fingerprint", other) for other in ("fingerprint", "missing")))
     for text, digest, to_itself, to_nothing in rows.collect():
         assert ([digest], to_itself, to_nothing) == (digests([(text or "").encode()], rarity), 1.0, None)

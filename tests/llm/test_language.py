@@ -38,7 +38,8 @@ def test_held_out_accuracy_and_odd_texts(spark, small_dir, tmp_path):
 
 
 def test_ten_languages_despite_wrong_labels(spark, filters):
-    identified = by_id(identify_language(documents(spark, [prose(500, 12, own) for own in SYLLABLES.values()]), filters))
+    short_texts = documents(spark, [prose(500, 12, own) for own in SYLLABLES.values()])
+    identified = by_id(identify_language(short_texts, filters))
     assert [identified[number].lang_pred for number in range(10)] == list(SYLLABLES)
 
 

@@ -27,7 +27,8 @@ def test_named_licences_equal_a_search_at_every_place(spark, small_dir, tmp_path
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(row["text"]))
         found = [(at, name) for at in range(len(words)) for name, p in PHRASES.items() if words[at : at + len(p)] == p]
         places, labels, got = [at for at, _ in found], sorted({name for _, name in found}), report[row["doc_id"]]
-        assert got[1:6] == (len(words), len(found), min(places, default=None), max(places, default=None), ",".join(labels))
+        assert got[1:5] == (len(words), len(found), min(places, default=None), max(places, default=None))
+        assert got.base_labels == ",".join(labels)
         assert set(labels) <= set(got.labels.split(",")) and (got.score >= 0.8 if got.labels else got.score == 0)
 
 

@@ -56,6 +56,7 @@ def test_null_and_repeated_rows_among_clashing_columns(spark, name):
     assert len(found) == (len({row.get("doc_id") for row in rows}) if name == "chat" else len(rows))
     assert len({repr(row) for row in found if row[0] == 1}) == 1
     if name in ADD_COLUMNS:
-        assert {row[extra] for row in found for extra in ("value", "carried_0", "point", "draw", "a.b", "`q`")} == {"mine"}
+        untouched = "value", "carried_0", "point", "draw", "a.b", "`q`"
+        assert {row[extra] for row in found for extra in untouched} == {"mine"}
     if name in ("licences", "mixing", "quality", "chat"):
         assert not re.search("Python|Pandas|InArrow", plan_of(result))

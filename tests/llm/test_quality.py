@@ -56,7 +56,8 @@ def test_small_groups_are_compared_with_wider_circles(spark):
 def test_the_estimate_recovers_a_correlated_cloud_despite_many_outliers(spark):
     draw, covariance = np.random.default_rng(0), np.array([[1.0, 0.8, 0.0], [0.8, 1.0, -0.3], [0.0, -0.3, 2.0]])
     clean = draw.multivariate_normal([1, 2, 3], covariance, 6000)
-    clouds = {"clean": clean, "dirty": np.vstack([clean, draw.normal([6, -3, 3], 0.5, (1500, 3))]), "flat": np.ones((9, 3))}
+    outliers = draw.normal([6, -3, 3], 0.5, (1500, 3))
+    clouds = {"clean": clean, "dirty": np.vstack([clean, outliers]), "flat": np.ones((9, 3))}
     rows = [{"group": name, "point": point} for name, cloud in clouds.items() for point in cloud.tolist()]
     points = materialize(small_table(spark, rows, "group string, point array<double>"))
     fitted = by_id(fit_mcd(points, [0.02] * 3, materialize), "group")
