@@ -3,8 +3,8 @@
 Buckets are never capped and never expanded into all their pairs:
 
 1. Documents with equal sets are one class, and only one of them goes on.
-2. Buckets of two are compared. A member of larger ones is compared with just one of its fellows, the one whose
-   buckets are fullest. Among many edits of a text that one is nearest to the original, so most are linked at once.
+2. Buckets of two are compared. The centre of a larger one is the member whose buckets are fullest, which among many
+   edits of a text is the one nearest to the original. A document is compared with the centre that it meets most often.
 3. Some buckets then still hold several components: chains of edits, or unlike texts that share a passage. Their
    documents are searched exactly, by their rarest shingles, for links between different components.
 """
@@ -25,6 +25,8 @@ from parcelback.operators.joins import HotKeys, join_summary
 from parcelback.sources.workspace import Store, materialize, scratch_tables
 
 _PARITY_WORDS = 8
+_PARITY_GAP = " + ".join(f"bit_count(parity[{word}] ^ parity_a[{word}])" for word in range(_PARITY_WORDS))
+_MANY_PARTNERS = 32
 
 
 def _lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
@@ -65,11 +67,12 @@ def _bucket_members(classes: DataFrame, store: Store) -> DataFrame:
 
 
 def _pairs_with_centres(members: DataFrame, store: Store) -> DataFrame:
-    """The pair in each bucket of two, and each document with the most central member of all its larger buckets."""
-    centres = store(members.groupBy("bucket").agg(F.max(F.struct("centrality", "id")).alias("centre")))
-    others = join_summary(members, centres, ["bucket"], "inner").where("id != centre.id")
-    chosen = others.groupBy("id", F.expr("if(crowd = 2, centre.id, null)")).agg(F.max("centre").alias("centre"))
-    return store(chosen.selectExpr("centre.id AS a", "id AS b"))
+    """The pair in each bucket of two, and each document with the centre of most of its larger buckets."""
+    centres = store(members.groupBy("bucket").agg(F.max(F.struct("centrality", "id"))["id"].alias("a")))
+    others = join_summary(members, centres, ["bucket"], "inner").where("id != a").repartition("id")
+    meetings = others.groupBy("id", "a", F.expr("if(crowd = 2, a, null) AS only_fellow")).count()
+    chosen = meetings.groupBy("id", "only_fellow").agg(F.max(F.struct("count", "a"))["a"].alias("a"))
+    return store(chosen.selectExpr("a", "id AS b"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -105,26 +108,42 @@ def _rare_shingles(sets: DataFrame, min_percent: int, store: Store) -> DataFrame
         entries.withColumn("rest", rest.cast("long"))
         .where(f"100 * rest >= {min_percent} * size")
         .withColumn("reach", F.expr(f"({100 + min_percent} * rest) div {min_percent} - size"))
-        .select("shingle", "id", "root", "size", "reach", "parity", F.expr("root != main_root AS outsider"))
+        .select("shingle", "id", "root", "main_root", "size", "reach", "parity")
     )
 
 
-def _pairs_across_components(rare: DataFrame, min_percent: int, store: Store) -> DataFrame:
-    """All pairs from different components that share a rare shingle and that neither reach nor parity rules out.
+def _leads(rare: DataFrame, store: Store) -> DataFrame:
+    """Where each document `a` may find a link to another component: at which `shingle`, among `n` sets of which `size`.
 
-    Of such a pair at least one is outside the shingle's main component, so only outsiders look for partners. They
-    first find the sizes worth looking at, and only then the documents of those sizes.
+    Of two documents from different components, one is outside the shingle's main component, so only those look. The
+    set with the longest reach there is the `likeliest` partner, and `gap` is how far its parity is from that of `a`.
     """
-    sizes = store(rare.groupBy("shingle", "size").agg(F.max("reach").alias("best_reach")))
-    seekers = rare.where("outsider").selectExpr(
-        "shingle", "id AS a", "root AS root_a", "size AS size_a", "reach AS reach_a", "parity AS parity_a"
-    )
-    leads = store(join_summary(seekers, sizes, ["shingle"], "inner").where("size <= reach_a AND size_a <= best_reach"))
-    difference = " + ".join(f"bit_count(parity[{word}] ^ parity_a[{word}])" for word in range(_PARITY_WORDS))
-    close = f"{100 + min_percent} * ({difference}) <= {100 - min_percent} * (size + size_a)"
-    pairs = join_summary(rare, leads, ["shingle", "size"], "inner")
-    pairs = pairs.where(f"root != root_a AND size_a <= reach AND {close}")
-    return store(pairs.selectExpr("least(a, id) AS a", "greatest(a, id) AS b").distinct())
+    best = F.max(F.struct("reach", "id", "root", "parity")).alias("best")
+    sizes = store(rare.groupBy("shingle", "size").agg(best, F.count("*").alias("n")).select("*", "best.*").drop("best"))
+    own = (f"{name} AS {name}_a" for name in ("root", "size", "reach", "parity"))
+    seekers = rare.where("root != main_root").selectExpr("shingle", "id AS a", *own)
+    leads = join_summary(seekers, sizes, ["shingle"], "inner").where("size <= reach_a AND size_a <= reach")
+    gap = f"if(root = root_a, null, {_PARITY_GAP}) AS gap"
+    return store(leads.selectExpr(*seekers.columns, "size", "n", "id AS likeliest", gap))
+
+
+def _search_exactly(sets: DataFrame, forest: DataFrame, min_percent: int, store: Store) -> DataFrame:
+    """The forest with every link between the components of `sets` added."""
+
+    def with_links_among(pairs: DataFrame) -> DataFrame:
+        return connect(store(_confirmed(store(pairs), sets, min_percent)), store, forest)
+
+    rare = _rare_shingles(sets, min_percent, store)
+    leads = _leads(rare, store)
+    # Many partners each are the sign of a family that is not joined yet. One link per document joins it.
+    if (leads.agg(F.sum("n")).first()[0] or 0) > _MANY_PARTNERS * sets.count():
+        forest = with_links_among(leads.groupBy("a").agg(F.min_by("likeliest", "gap").alias("b")))
+        rare = with_root(with_root(rare, forest, "root", "root"), forest, "main_root", "main_root")
+        leads = _leads(rare, store)
+    close = f"{100 + min_percent} * ({_PARITY_GAP}) <= {100 - min_percent} * (size + size_a)"
+    partners = join_summary(rare, leads, ["shingle", "size"], "inner")
+    partners = partners.where(f"root != root_a AND size_a <= reach AND {close}")
+    return with_links_among(partners.selectExpr("least(a, id) AS a", "greatest(a, id) AS b").distinct())
 
 
 def _components(texts: DataFrame, sketches: DataFrame, method: MinMaxHash, store: Store) -> DataFrame:
@@ -144,9 +163,7 @@ def _components(texts: DataFrame, sketches: DataFrame, method: MinMaxHash, store
     unsettled = _unsettled(members, forest, store)
     if unsettled.isEmpty():
         return forest
-    sets = store(join_summary(sets, unsettled, ["id"], "inner"))
-    pairs = _pairs_across_components(_rare_shingles(sets, method.min_percent, store), method.min_percent, store)
-    return connect(store(_confirmed(pairs, sets, method.min_percent)), store, forest)
+    return _search_exactly(store(join_summary(sets, unsettled, ["id"], "inner")), forest, method.min_percent, store)
 
 
 def near_duplicate_groups(
@@ -161,14 +178,15 @@ def near_duplicate_groups(
     with scratch_tables(docs.sparkSession) as store:
         sketches = store(_sketches(texts, method))
         grouped = with_root(sketches.select("id", "size"), _components(texts, sketches, method, store), "id", "root")
-        groups = materialize(grouped.selectExpr("id", "size AS n_shingles", "root AS component_id", "id <=> root AS kept"))
+        columns = "id", "size AS n_shingles", "root AS component_id", "id <=> root AS kept"
+        groups = materialize(grouped.selectExpr(*columns))
     return groups.withColumnRenamed("id", doc_id)
 
 
 def drop_near_duplicates(
     docs: DataFrame, method: MinMaxHash = MinMaxHash(), *, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One unchanged row of each group: that with the smallest id, and of several with this id the first in order."""
+    """One unchanged row of each group: that with the smallest id, and of several with this id the first as JSON."""
     groups = near_duplicate_groups(docs, method, doc_id=doc_id, text=text).toDF("id", "size", "root", "kept")
     by_id = groups.where("id IS NOT NULL").groupBy("id", "kept").count()
     exceptions = materialize(by_id.where("NOT kept OR count > 1").drop("count"))
@@ -176,5 +194,6 @@ def drop_near_duplicates(
     rows = packed.select(column(doc_id).alias("id"), F.col(whole).alias("row"))
     kept, repeated = join_summary(rows, exceptions, ["id"], "left_anti"), exceptions.where("kept")
     if not repeated.isEmpty():
-        kept = kept.union(join_summary(rows, repeated, ["id"], "left_semi").groupBy("id").agg(F.min("row")))
+        first = F.min_by("row", F.to_json("row"))
+        kept = kept.union(join_summary(rows, repeated, ["id"], "left_semi").groupBy("id").agg(first))
     return kept.select("row.*")

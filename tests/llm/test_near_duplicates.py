@@ -1,12 +1,14 @@
 import random
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 
 from parcelback.llm import near_duplicates
 from parcelback.llm.components import connect
 from parcelback.llm.jobs import duplicate_groups
+from parcelback.llm.jobs_sql import DUPLICATE_GROUPS
 from parcelback.llm.minmax_hash import MinMaxHash
 from parcelback.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from parcelback.operators import joins
@@ -73,6 +75,8 @@ def test_sample_documents_equal_all_pairs(spark, small_dir, tmp_path):
     rows = with_odd_texts(table_rows(small_dir)) + [{"doc_id": 10**6 + n, "text": t} for n, t in enumerate(edges)]
     expected = all_pairs_groups({row["doc_id"]: row["text"] for row in rows}, 2)
     assert_same_rows(duplicate_groups(spark, corpus_dir(tmp_path, rows)).collect(), expected)
+    in_sql = duckdb.read_parquet(f"{tmp_path}/documents.parquet").query("documents", DUPLICATE_GROUPS)
+    assert_same_rows(in_sql.fetchall(), expected)
 
 
 def test_tangled_families_equal_all_pairs(spark):
@@ -89,15 +93,30 @@ def test_five_word_shingles_with_every_join_shuffled_and_salted(spark, monkeypat
     assert_same_rows(groups, all_pairs_groups(dict(enumerate(texts)), 5))
 
 
-def test_large_groups_need_about_one_comparison_per_document(spark, monkeypatch):
-    compared, confirm, draw = [], near_duplicates._confirmed, random.Random(1)
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each round of comparisons."""
+    counts, confirm = [], near_duplicates._confirmed
 
     def counting(pairs, *rest):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
-    original, passage = prose(1, 150), prose(2, 80)
+    return counts
+
+
+def test_a_family_beside_a_larger_one_is_not_compared_pair_by_pair(spark, compared):
+    original, draw = prose(1, 200), random.Random(2)
+    variant = f"{original} {prose(2, 18)}"
+    texts = [edited(original, 1, draw) for _ in range(1500)] + [edited(variant, 1, draw) for _ in range(700)]
+    texts += [f"{variant} {' '.join(f'own{n}x{k}' for k in range(40))}" for n in range(700)]
+    groups = near_duplicate_groups(documents(spark, texts), MinMaxHash(shingle_words=2))
+    assert groups.where("kept").count() == 1 and sum(compared) < 2 * len(texts)
+
+
+def test_large_groups_need_about_one_comparison_per_document(spark, compared):
+    original, passage, draw = prose(1, 150), prose(2, 80), random.Random(1)
     texts = [edited(original, draw.randint(0, 25), draw) for _ in range(2000)] + [prose(3, 50)] * 2000
     texts += [f"{passage} {prose(10 + n, 30)}" for n in range(2000)]
     near_duplicate_groups(documents(spark, texts), MinMaxHash(shingle_words=2))
