@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelback.config import AS_OF, CALENDAR, ENTITIES, LABEL, LINE_IDS, MICROCAT, PRICE, SEED, SPLITS, Calendar
+from parcelback.config import AS_OF, CALENDAR, ENTITIES, LABEL, LINE_IDS, MICROCAT, ORDER, PRICE, SEED, SPLITS, Calendar
 from parcelback.operators import encoding, features, prices, sampling
 from parcelback.operators.cleaning import LEAKING_FIELDS
 from parcelback.operators.features import CATEGORICAL_FEATURES, select_features
-from parcelback.operators.joins import HotKeys
+from parcelback.operators.joins import HotKeys, probably_among
 from parcelback.operators.payments import payments_known_at_order
 from parcelback.plans.cleaning import open_tables
 from parcelback.plans.inputs import Tables
@@ -93,6 +93,8 @@ class FeatureInputs:
         needed = frozen if set(splits) == {"test"} else F.lit(True) if "test" in splits else ~frozen
         lookups = {name: rows.where(needed) if name in ENTITIES else rows for name, rows in self.lookups.items()}
         listed = self.listed.where(F.col("split").isin(*splits))
+        if set(splits) == {"test"}:
+            lookups["paid"] = probably_among(lookups["paid"], listed, [ORDER])
         rows = features.add_layers(listed, lookups, self.layer, self.hot, self.calendar)
         return select_features(rows, features.features_up_to(self.layer), *extra, _LABEL_FLAG)
 
@@ -249,7 +251,8 @@ def build_sampled_feature_table(
 
 def category_dictionary(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
     """One sorted dictionary per categorical feature, shared by train, holdout and test."""
-    return encoding.build_dictionary(feature_table(open_tables(spark, data_dir, calendar), layer=1), CATEGORICAL_FEATURES)
+    table = feature_table(open_tables(spark, data_dir, calendar), layer=1)
+    return encoding.build_dictionary(table, CATEGORICAL_FEATURES)
 
 
 def encode_model_input(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
