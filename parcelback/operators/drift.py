@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parcelback.config import SPLITS
 from parcelback.functions.reshape import named, tagged
@@ -34,6 +33,10 @@ def _value_totals(table: DataFrame, numeric: Sequence[str], categorical: Sequenc
     return running_totals(range_slabs(counts, ["feature", *order]), ["feature"], order, SPLITS)
 
 
+def _share_gap(split: str, suffix: str = "") -> str:
+    return f"abs(try_divide({split}{suffix}, {split}_total) - try_divide(train{suffix}, train_total))"
+
+
 def drift_from_train(table: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> list[dict]:
     """How far each feature of a stored table lies from train in each later split, as rows of `DRIFT_SCHEMA`.
 
@@ -43,9 +46,9 @@ def drift_from_train(table: DataFrame, numeric: Sequence[str], categorical: Sequ
     unseen = "train = 0 AND (category IS NOT NULL OR train_so_far IN (0, train_total))"
     measures = {split: f"sum({split})" for split in SPLITS}
     for split in _LATER_SPLITS:
-        gap = f"abs(try_divide({split}{{0}}, {split}_total) - try_divide(train{{0}}, train_total))"
+        by_number, by_category = f"max({_share_gap(split, '_so_far')})", f"sum({_share_gap(split)}) / 2"
         measures[f"{split}_unseen"] = f"sum(if({unseen}, {split}, 0))"
-        measures[f"{split}_distance"] = f"if(count(number) > 0, max({gap.format('_so_far')}), sum({gap.format('')}) / 2)"
+        measures[f"{split}_distance"] = f"if(count(number) > 0, {by_number}, {by_category})"
     summaries = _value_totals(table, numeric, categorical).groupBy("feature").agg(*named(**measures))
     found = {row.feature: row.asDict() for row in summaries.collect()}
     n_lines = dict(table.groupBy("split").count().collect())
@@ -74,12 +77,10 @@ def count_changes(first: DataFrame, second: DataFrame, key: str, features: Seque
 
     Lines with one `key` have the same features within a build. They are folded before the shuffle, not paired up.
     """
-    sides = [rows.selectExpr(key, f"struct({', '.join(features)}) AS row") for rows in (first, second)]
-    folded = (
-        sides[0].withColumn("is_first", F.lit(True)).union(sides[1].withColumn("is_first", F.lit(False))).groupBy(key)
-    ).agg(
-        *named(n="count_if(is_first)", a="first(row) FILTER (WHERE is_first)", b="first(row) FILTER (WHERE NOT is_first)")
-    )
+    row = f"struct({', '.join(features)}) AS row"
+    both = first.selectExpr(key, row, "true AS is_first").union(second.selectExpr(key, row, "false"))
+    sides = {"a": "first(row) FILTER (WHERE is_first)", "b": "first(row) FILTER (WHERE NOT is_first)"}
+    folded = both.groupBy(key).agg(*named(n="count_if(is_first)", **sides))
 
     def differs(name: str) -> str:
         unequal = f"NOT a.{name} <=> b.{name}"

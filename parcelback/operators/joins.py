@@ -104,7 +104,8 @@ def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40, 48)))
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), all_set, "left_semi")
 
 
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread: str, shape: tuple[int, int]) -> DataFrame:

@@ -23,7 +23,9 @@ _SUBJECTS = {"first": "place_first", "second": "place_second", "gap": "place_fir
 def _placements(pairs: DataFrame, store: Store) -> DataFrame:
     """Add, under each model, the share of the other class that a pair is ranked rightly against; ties count half."""
     scores = pairs.select(tagged({"first": "p_first", "second": "p_second"}, "side", SCORE), LABEL, "n_pairs")
-    shares = named(of_kept="try_divide(tn + kept / 2, kept_total)", of_returns="try_divide(tp - returns / 2, returns_total)")
+    shares = named(
+        of_kept="try_divide(tn + kept / 2, kept_total)", of_returns="try_divide(tp - returns / 2, returns_total)"
+    )
     curve = store(score_curve(scores, ["side"], "n_pairs").select("side", "threshold", *shares))
     for side in ("first", "second"):
         own = curve.where(f"side = '{side}'").selectExpr(f"threshold AS p_{side}", "of_kept", "of_returns")
@@ -38,7 +40,8 @@ def auc_intervals(pairs: DataFrame, store: Store) -> list[dict]:
     The estimate needs both classes, and the error and the 95% interval need two pairs of each.
     """
     placed = store(_placements(pairs, store).select(tagged(_SUBJECTS, "subject", "place"), LABEL, "n_pairs"))
-    means = store(placed.groupBy("subject", LABEL).agg(*named(n="sum(n_pairs)", mean="sum(n_pairs * place) / sum(n_pairs)")))
+    weighted = named(n="sum(n_pairs)", mean="sum(n_pairs * place) / sum(n_pairs)")
+    means = store(placed.groupBy("subject", LABEL).agg(*weighted))
     spread = F.expr("try_divide(sum(n_pairs * pow(place - mean, 2)), n - 1) AS variance")
     moments = join_summary(placed, means, ["subject", LABEL]).groupBy("subject", LABEL, "n", "mean").agg(spread)
     found = {(subject, label): rest for subject, label, *rest in moments.collect()}

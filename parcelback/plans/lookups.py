@@ -38,7 +38,8 @@ def build_lookup_layer(
 
     def write_both(days: DataFrame, prefix: str, *audited: str) -> list[dict]:
         frozen = F.col(AS_OF) == calendar.test_start
-        parts = {"daily": days.where(~frozen).withColumnRenamed(AS_OF, DATE), "snapshot": days.where(frozen).drop(AS_OF)}
+        daily, snapshot = days.where(~frozen).withColumnRenamed(AS_OF, DATE), days.where(frozen).drop(AS_OF)
+        parts = {"daily": daily, "snapshot": snapshot}
         return [_write_lookup(rows, out, f"{prefix}_{kind}", *audited) for kind, rows in parts.items()]
 
     def write_tables_of(name: str, key: str) -> list[dict]:

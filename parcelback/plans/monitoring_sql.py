@@ -20,7 +20,9 @@ def _cells(as_text: list[str]) -> str:
 
 
 FEATURE_DRIFT = f"""{FEATURES},
-cells AS (SELECT * REPLACE (round(number, 6) AS number) FROM (SELECT split, {_cells(CATEGORICAL_FEATURES)} FROM features)),
+cells AS (
+    SELECT * REPLACE (round(number, 6) AS number) FROM (SELECT split, {_cells(CATEGORICAL_FEATURES)} FROM features)
+),
 counts AS (
     SELECT feature, later, number, category, count(*) FILTER (split = later) AS own,
            count(*) FILTER (split = 'train') AS train

@@ -82,7 +82,8 @@ def test_frequent_keys_when_hardly_any_stand_out(spark):
 
 
 def test_estimated_holdout_metrics_are_near_the_exact_ones(spark, large_dir):
-    estimated, exact = (sorted(job(spark, large_dir).collect()) for job in (estimates.approx_holdout_metrics, holdout_metrics))
+    estimated = sorted(estimates.approx_holdout_metrics(spark, large_dir).collect())
+    exact = sorted(holdout_metrics(spark, large_dir).collect())
     assert [row.auc for row in estimated] == pytest.approx([row.auc for row in exact], abs=0.002)
     assert [row.f1 for row in estimated] == pytest.approx([row.best_f1 for row in exact], abs=0.005)
 

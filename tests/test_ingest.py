@@ -73,7 +73,7 @@ def test_csv_files_load_like_their_lines_and_feed_the_other_jobs(spark, tiny_dir
 
 def test_files_are_read_by_their_own_headers_into_a_clean_layer(spark, tmp_path):
     texts = {
-        "orders/july.txt": 'idx,seller_id,buyer_id,"order_create_date",is_return\r\n0,1,2,2025-07-01,true\r\n1,1,2,x,,\r\n',
+        "orders/july.txt": 'idx,seller_id,buyer_id,"order_create_date",is_return\r\n0,1,2,2025-07-01,true\r\n,,,,,\r\n',
         "orders/october": '\ufeffbuyer_id,order_create_date,seller_id,colour\n3,2025-10-02,4,red\n\n"5,2025-10-02\n',
         "paid.csv": ",amount,deliveryorder_id\n,5,9\n,x,9\n",
         "items.csv": "item_id\n1\n1\nitem_id\n",
