@@ -14,6 +14,8 @@ from parcelback.llm.columns import Carried
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _WithCode:
     """Unpickles as the value that it wraps. Unlike a plain pickle, it brings the code of the value's class along."""
@@ -30,15 +32,29 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Halve a batch until each part is a single row or holds at most `SLICE_BYTES` in its first column."""
     if batch.num_rows > 1 and batch.column(0).nbytes > SLICE_BYTES:
-        yield from slices(batch.slice(0, batch.num_rows // 2))
-        yield from slices(batch.slice(batch.num_rows // 2))
+        yield from _slices(batch.slice(0, batch.num_rows // 2))
+        yield from _slices(batch.slice(batch.num_rows // 2))
     elif batch.num_rows:
         yield batch
 
 
+def map_slices(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` over slices of at most `SLICE_BYTES`, by the size of the first column.
+
+    Spark's default batches of text would cost each task some hundred megabytes outside the heap. So unless the
+    session has chosen a batch size, it gets a small one, which has to outlast this call because the plan is lazy.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+    return rows.mapInArrow(lambda batches: function(part for batch in batches for part in _slices(batch)), schema)
+
+
 def map_column(
     rows: DataFrame, value: Column, kernel: Callable[[pa.Array], Sequence], outputs: str, keep: Sequence[str] | None
 ) -> DataFrame:
@@ -49,16 +65,15 @@ def map_column(
     schema = StructType([*inputs.schema.fields[1:], *added.fields])
     names, types = schema.names, [to_arrow_type(field.dataType) for field in added]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                results = [
-                    result.cast(kind) if isinstance(result, pa.Array) else pa.array(result, kind)
-                    for result, kind in zip(kernel(part.column(0)), types, strict=True)
-                ]
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], *results], names)
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            results = [
+                result.cast(kind) if isinstance(result, pa.Array) else pa.array(result, kind)
+                for result, kind in zip(kernel(part.column(0)), types, strict=True)
+            ]
+            yield pa.RecordBatch.from_arrays([*part.columns[1:], *results], names)
 
-    return inputs.mapInArrow(run, schema).select(*carried.restored, *added.names)
+    return map_slices(inputs, run, schema).select(*carried.restored, *added.names)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -25,8 +25,8 @@ from parcelback.llm.columns import column, or_empty
 
 # Places where no normaliser or split rule of a supported tokenizer looks across: before the blank after a word.
 _CHUNK = re.compile(rb"(?s).*?[!-~](?=[ \n])|.+")
-# A full cache takes about 130 MB in each worker.
-_CACHED_CHUNKS = 1_000_000
+# A full cache takes about 100 MB in each worker.
+_CACHED_CHUNKS = 600_000
 _MAX_CACHED_BYTES = 48
 
 

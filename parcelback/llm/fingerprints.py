@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from parcelback.llm.batches import map_column, slices
+from parcelback.llm.batches import map_column, map_slices
 from parcelback.llm.columns import or_empty
 
 WINDOW = 64
@@ -128,14 +128,13 @@ def fit_rarity(docs: DataFrame, *, text: str = "text") -> tuple[int, ...]:
     Digests can be compared only if they were made with the same ranks, so store these with them.
     """
 
-    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def histogram(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_NO_WINDOW + 1, np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                counts += np.bincount(_scored(part[0].to_pylist())[2], minlength=len(counts))
+        for part in parts:
+            counts += np.bincount(_scored(part[0].to_pylist())[2], minlength=len(counts))
         yield pa.record_batch({"score": np.arange(_NO_WINDOW), "n": counts[:_NO_WINDOW]})
 
-    partial = docs.select(or_empty(text).cast("binary").alias("text")).mapInArrow(histogram, "score long, n long")
+    partial = map_slices(docs.select(or_empty(text).cast("binary").alias("text")), histogram, "score long, n long")
     counts = dict(partial.groupBy("score").sum("n").collect())
     by_rarity = sorted(range(_NO_WINDOW), key=lambda score: (score <= _MAX_WEAK_SCORE, counts.get(score, 0)))
     return tuple(np.argsort(by_rarity).tolist())

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelback.llm.batches import broadcast_model, map_column, scramble, slices
+from parcelback.llm.batches import broadcast_model, map_column, map_slices, scramble
 from parcelback.llm.columns import column, or_empty, with_whole_row
 from parcelback.operators.joins import join_summary
 from parcelback.sources.workspace import scratch_tables
@@ -27,6 +27,7 @@ _LONGEST_NGRAM = 4
 _SLOT_BITS, _SLOTS_PER_NGRAM = 21, 3
 _SLOT_MASK = (1 << _SLOT_BITS) - 1
 _STEP = 1 << 15
+_COUNTS_HELD = 200_000
 _BLANK, _BOUNDARY = ord(" "), 0
 # Unicode has no letters beyond its first four planes.
 _CODE_POINTS = 0x40000
@@ -101,16 +102,19 @@ def _ngram_counts(sample: DataFrame, folding: np.ndarray) -> DataFrame:
         totals = pa.concat_tables(counts).group_by(["language", "ngram"], use_threads=False).aggregate([("n", "sum")])
         return totals.rename_columns({"n_sum": "n"})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = []
-            for part in slices(batch):
-                hashes, owners = map(np.concatenate, zip(*_ngrams(part["text"].to_pylist(), folding)))
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = []
+        for part in parts:
+            for hashes, owners in _ngrams(part["text"].to_pylist(), folding):
                 columns = {"language": part["language"].take(owners), "ngram": hashes.view("i8")}
                 counts.append(summed([pa.table(columns | {"n": np.ones(len(hashes), "i8")})]))
-            yield from summed(counts).to_batches() if counts else ()
+            counts = [summed(counts)]
+            if counts[0].num_rows > _COUNTS_HELD:
+                yield from counts.pop().to_batches()
+        for rest in counts:
+            yield from rest.to_batches()
 
-    partial = sample.select("text", "language").mapInArrow(count, "language int, ngram long, n long")
+    partial = map_slices(sample.select("text", "language"), count, "language int, ngram long, n long")
     return partial.groupBy("language", "ngram").agg(F.sum("n").alias("n"))
 
 
