@@ -121,7 +121,7 @@ def _leads(rare: DataFrame, store: Store) -> DataFrame:
     best = F.max(F.struct("reach", "id", "root", "parity")).alias("best")
     sizes = store(rare.groupBy("shingle", "size").agg(best, F.count("*").alias("n")).select("*", "best.*").drop("best"))
     own = (f"{name} AS {name}_a" for name in ("root", "size", "reach", "parity"))
-    seekers = rare.where("root != main_root").selectExpr("shingle", "id AS a", *own)
+    seekers = rare.where("root != main_root").selectExpr("shingle", "main_root", "id AS a", *own)
     leads = join_summary(seekers, sizes, ["shingle"], "inner").where("size <= reach_a AND size_a <= reach")
     gap = f"if(root = root_a, null, {_PARITY_GAP}) AS gap"
     return store(leads.selectExpr(*seekers.columns, "size", "n", "id AS likeliest", gap))
@@ -138,10 +138,11 @@ def _search_exactly(sets: DataFrame, forest: DataFrame, min_percent: int, store:
     # Many partners each are the sign of a family that is not joined yet. One link per document joins it.
     if (leads.agg(F.sum("n")).first()[0] or 0) > _MANY_PARTNERS * sets.count():
         forest = with_links_among(leads.groupBy("a").agg(F.min_by("likeliest", "gap").alias("b")))
-        rare = with_root(with_root(rare, forest, "root", "root"), forest, "main_root", "main_root")
-        leads = _leads(rare, store)
+        leads = with_root(with_root(leads, forest, "a", "root_a"), forest, "main_root", "main_root")
+        leads = store(leads.where("root_a != main_root"))
+        rare = store(with_root(join_summary(rare, leads, ["shingle", "size"], "left_semi"), forest, "id", "root"))
     close = f"{100 + min_percent} * ({_PARITY_GAP}) <= {100 - min_percent} * (size + size_a)"
-    partners = join_summary(rare, leads, ["shingle", "size"], "inner")
+    partners = join_summary(rare, leads.drop("main_root"), ["shingle", "size"], "inner")
     partners = partners.where(f"root != root_a AND size_a <= reach AND {close}")
     return with_links_among(partners.selectExpr("least(a, id) AS a", "greatest(a, id) AS b").distinct())
 
