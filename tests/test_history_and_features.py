@@ -74,6 +74,21 @@ def test_splits_are_stored_apart_and_audited(spark, odd_dir, tmp_path):
     assert audit["train"]["return_rate"] == pytest.approx(sum(known) / len(known))
 
 
+def test_single_splits_can_be_built_and_an_unfinished_table_is_not_offered(spark, odd_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    whole = jobs.build_feature_table(spark, odd_dir, layer=2)
+    for split in ("holdout", "test"):
+        jobs.build_feature_table(spark, odd_dir, str(tmp_path), layer=2, splits=[split])
+        stored = jobs.read_feature_table(spark, str(tmp_path))
+        assert_same_rows(stored.collect(), whole.where(f"split = '{split}'").collect())
+    monkeypatch.setattr(jobs, "write_splits", stop)
+    with pytest.raises(InterruptedError):
+        jobs.build_feature_table(spark, odd_dir, str(tmp_path), layer=1)
+    assert jobs.read_feature_table(spark, str(tmp_path)) is None
+
+
 def test_unseen_and_null_categories_get_minus_one(spark):
     def cities(*names):
         return small_table(spark, [{"name": name, "city": name} for name in names], "name string, city string")
