@@ -21,7 +21,7 @@ from parcelback.llm.batches import map_column
 from parcelback.llm.columns import column, or_empty, with_whole_row
 from parcelback.llm.components import connect, with_root
 from parcelback.llm.minmax_hash import MinMaxHash
-from parcelback.operators.joins import HotKeys, join_summary
+from parcelback.operators.joins import HotKeys, join_summary, probably_among
 from parcelback.sources.workspace import Store, materialize, scratch_tables
 
 _PARITY_WORDS = 8
@@ -77,11 +77,12 @@ def _pairs_with_centres(members: DataFrame, store: Store) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those of the stored pairs (a, b) whose full sets are similar enough. A document in many pairs is salted."""
-    hot = HotKeys.measure(pairs, ["a", "b"], ["a", "b"])
+    hot, with_sets = HotKeys.measure(pairs, ["a", "b"], ["a", "b"]), pairs
     for side in "ba":
-        pairs = hot.join(pairs, sets.selectExpr(f"id AS {side}", f"shingles AS set_{side}"), [side], "inner")
+        needed = probably_among(sets.selectExpr(f"id AS {side}", f"shingles AS set_{side}"), pairs, [side])
+        with_sets = hot.join(with_sets, needed, [side], "inner")
     common, both = "bigint(size(array_intersect(set_a, set_b)))", "(bigint(size(set_a)) + size(set_b))"
-    return pairs.where(f"{100 + min_percent} * {common} >= {min_percent} * {both}").select("a", "b")
+    return with_sets.where(f"{100 + min_percent} * {common} >= {min_percent} * {both}").select("a", "b")
 
 
 def _unsettled(members: DataFrame, forest: DataFrame, store: Store) -> DataFrame:
