@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from parcelback.llm.batches import broadcast_model, map_column
 from parcelback.llm.bpe import Codec
-from parcelback.llm.columns import column, key_of, or_empty, word_count
-from parcelback.operators.joins import join_summary
+from parcelback.llm.columns import column, or_empty, word_count
+from parcelback.operators.joins import probably_among
 from parcelback.sources import files
 from parcelback.sources.readers import small_table
 from parcelback.sources.sinks import COMPRESSION
@@ -98,10 +98,9 @@ class TokenLedger:
             added = recorded.limit(0)
             if counts is not None:
                 added = store(counts.withColumn("n_docs", F.lit(1)).to(recorded.schema))
-            # A key of the id alone reaches all of a document's entries, and a key with a tokenizer only that one's.
-            touched = added.select(key_of("doc_id", "tokenizer").alias("key"))
+            touched = added.select("doc_id", "tokenizer")
             if deleted is not None:
-                touched = touched.union(deleted.select(key_of("doc_id").alias("key")))
+                touched = touched.union(deleted.selectExpr("bigint(doc_id)", "null"))
             entries = added
             if head["journals"]:
                 entries = added.unionByName(self._retractions(recorded, store(touched.distinct())))
@@ -118,11 +117,10 @@ class TokenLedger:
 
     @staticmethod
     def _retractions(recorded: DataFrame, touched: DataFrame) -> DataFrame:
-        """The negatives of the recorded entries that a key in `touched` reaches."""
-        for name, key in {"deleted": key_of("doc_id"), "revised": key_of("doc_id", "tokenizer")}.items():
-            recorded = join_summary(recorded.withColumn("key", key), touched.withColumn(name, F.lit(True)), ["key"])
-        negatives = (f"-{measure} AS {measure}" for measure in _MEASURES)
-        return recorded.where("deleted OR revised").selectExpr("doc_id", *_GROUPS, *negatives)
+        """The negatives of the entries of the `touched` documents, for one tokenizer or, where that is null, all."""
+        reached = F.expr("doc_id <=> id AND (version IS NULL OR version = tokenizer)")
+        found = probably_among(recorded, touched, ["doc_id"]).join(touched.toDF("id", "version"), reached, "left_semi")
+        return found.selectExpr("doc_id", *_GROUPS, *(f"-{measure} AS {measure}" for measure in _MEASURES))
 
     def _head(self) -> dict:
         commits = [name for name in files.list_names(self.spark, f"{self.path}/commits") if name.endswith(".json")]
