@@ -78,6 +78,12 @@ def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Colu
     return ranked.withColumnRenamed("one_so_far", name).drop("one", "one_total")
 
 
+def with_rank_despite_ties(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """`with_rank` where any number of rows may tie. They too are split over tasks, and numbered in no set order."""
+    apart = materialize(rows.withColumn("tie_breaker", F.monotonically_increasing_id()))
+    return with_rank(apart, groups, [*order, "tie_breaker"], name).drop("tie_breaker")
+
+
 def value_positions(rows: DataFrame, groups: Sequence[str], value: str, weight: str = "1") -> DataFrame:
     """One row per group and distinct value, with its count `n`, `n_so_far` in sorted order, and `n_total`."""
     counts = rows.groupBy(*groups, value).agg(F.expr(f"sum({weight}) AS n"))
