@@ -12,7 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelback.llm.columns import column, let, or_empty
+from parcelback.llm.columns import column, key_of, let, or_empty
+from parcelback.operators.joins import join_summary
+from parcelback.operators.ranking import with_rank_despite_ties
+from parcelback.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,19 @@ class ChatTemplate:
         return F.transform(spans, lambda span: self.unescape(F.substring(formatted, span["start"] + 1, span["length"])))
 
 
+def _with_pieces(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Add the `piece` of its part that each turn is in: 0, unless the part holds more than `max_turns` rows."""
+    sizes = rows.groupBy("conv_id", "part").count()
+    crowded = materialize(sizes.where(F.col("count") > max_turns).select(key_of("conv_id", "part").alias("key")))
+    if crowded.isEmpty():
+        return rows.selectExpr("*", "0L AS piece")
+    keyed = rows.withColumn("key", key_of("conv_id", "part"))
+    whole, to_cut = (join_summary(keyed, crowded, ["key"], how) for how in ("left_anti", "left_semi"))
+    ranked = with_rank_despite_ties(to_cut, ["key"], ["turn", "source"], "place")
+    cut = ranked.selectExpr(*rows.columns, f"(place - 1) div {max_turns} AS piece")
+    return whole.selectExpr(*rows.columns, "0L AS piece").union(cut)
+
+
 def format_chats(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -105,28 +121,30 @@ def format_chats(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """One row per `conv_id` and `part`, with the `formatted` text and its `loss_spans`.
+    """One row per `conv_id`, `part` and `piece`, with the `formatted` text and its `loss_spans`.
 
     A span gives the `start`, from 0, and the `length`, in code points, of one text said in one of `loss_roles`. A
-    part covers `turns_per_part` turn numbers, so an endless conversation is spread over many tasks and rows; its
-    parts in order make up the whole. A part that fails the final round trip stops the job.
+    part covers `turns_per_part` turn numbers. Where numbers repeat or are missing it may hold more turns than that,
+    and is cut into pieces of that many. So any conversation is spread over many tasks and rows, which in order of
+    part and piece make up the whole. A row that fails the final round trip stops the job.
 
     A null role or text is empty. Turns without a number come last, equal numbers are ordered by role and text, and
     repeated rows are repeated turns. Rows without a conversation id form one conversation. Other columns are ignored.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
     number = F.coalesce(column(turn).cast("long"), F.lit(2**63 - 1))
     source = F.struct(or_empty(role).alias("role"), or_empty(text).alias("text"))
     rows = turns.select(column(conv_id).alias("conv_id"), number.alias("turn"), source.alias("source"))
-    in_part = Window.partitionBy("conv_id", "part").orderBy("turn", "source").rowsBetween(Window.unboundedPreceding, 0)
+    keys = ["conv_id", "part", "piece"]
+    in_part = Window.partitionBy(*keys).orderBy("turn", "source").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
-        rows.withColumn("part", F.expr(f"turn div {turns_per_part}"))
-        .repartition("conv_id", "part")
+        _with_pieces(rows.withColumn("part", F.expr(f"turn div {turns_per_part}")), turns_per_part)
+        .repartition(*keys)
         .withColumn("escaped", template.escape(F.col("source")))
         .withColumn("end", F.sum(F.length(template.render(F.col("escaped")))).over(in_part).cast("int"))
     )
-    parts = placed.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list(F.struct("end", "source", "escaped"))).alias("turns")
-    )
+    parts = placed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("end", "source", "escaped"))).alias("turns"))
 
     def span(one: Column) -> Column:
         length = F.length(one["escaped"]["text"])
@@ -138,4 +156,4 @@ def format_chats(
 
     text_of_part = let(F.array_join(F.transform("turns.escaped", template.render), ""), proved)
     spans = F.transform(F.filter("turns", lambda one: one["source"]["role"].isin(list(loss_roles))), span)
-    return parts.select("conv_id", "part", text_of_part.alias("formatted"), spans.alias("loss_spans"))
+    return parts.select(*keys, text_of_part.alias("formatted"), spans.alias("loss_spans"))

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from parcelback.llm.chat import ChatTemplate, format_chats
 from parcelback.sources.readers import small_table
 from tests.llm.support import ODD_TEXTS
+from tests.support import plan_of
 
 # All turns in these tests are made up.
 PIECES = ["<turn>", "</turn>", "<text>", "<|endoftext|>", "<", "\\", "<\\", "#", "### ", ":\n", "\n", "$1", "😀", "ok"]
@@ -21,7 +23,7 @@ def read_back(parts, template):
     formatted = F.col("formatted")
     under_loss = template.text_under_loss(formatted, F.col("loss_spans"))
     recovered = parts.withColumns({"turns": template.parse(formatted), "loss": under_loss})
-    return recovered.orderBy("conv_id", "part").collect()
+    return recovered.orderBy("conv_id", "part", "piece").collect()
 
 
 @pytest.mark.parametrize("template", TEMPLATES)
@@ -58,6 +60,20 @@ def test_an_endless_conversation_is_spread_over_parts(spark):
     assert [text for row in rows for text in row.loss] == [str(n) for n in range(1000)]
 
 
+@pytest.mark.parametrize(("conv_id", "number"), [(1, 3), (None, None)])
+def test_turns_that_share_a_number_are_spread_over_pieces(spark, conv_id, number):
+    texts = ["again"] * 70 + [f"text {n:02}" for n in range(35)]
+    turns = [(conv_id, number, "assistant", text) for text in reversed(texts)] + [(2, 0, "assistant", "alone")]
+    rows = read_back(format_chats(chats(spark, turns).repartition(3), turns_per_part=25), ChatTemplate())
+    assert [(row.piece, len(row.turns)) for row in rows] == [(0, 25), (1, 25), (2, 25), (3, 25), (4, 5), (0, 1)]
+    assert [text for row in rows for text in row.loss] == [*texts, "alone"]
+
+
+def test_well_numbered_turns_are_shuffled_once(spark):
+    plan = plan_of(format_chats(chats(spark, [(n // 4, n % 4, "user", "hello") for n in range(12)])))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
     broken = ["<turn>a<text>b", "x<turn>a<text>b</turn>", "<turn>a</turn>b<text>", "<turn>a<text><|endoftext|></turn>"]
     assert set(spark.range(1).select(*(ChatTemplate().parse(F.lit(text)) for text in broken)).first()) == {None}
