@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelback.llm.columns import Carried, column, key_of, with_whole_row
 from parcelback.operators.joins import join_summary
-from parcelback.operators.ranking import SLAB, running_totals
+from parcelback.operators.ranking import SLAB, running_totals, with_rank_despite_ties
 from parcelback.sources.workspace import Store, materialize, scratch_tables
 
 log = logging.getLogger(__name__)
@@ -116,14 +116,35 @@ def _with_rates(sizes: DataFrame, sources: DataFrame, tilt: float, max_copies: i
 
 
 def _queue_cuts(rated: DataFrame, store: Store) -> DataFrame:
-    """Per source, the last `queue` number to get one more copy, such that the tokens come nearest to the target."""
+    """Per source, the last `queue` number to get one more copy, such that the tokens come nearest to the target.
+
+    Repeated rows share a number. If only some of those at the `cut` fit, `n_fitting` says how many.
+    """
     places = rated.groupBy("source", "target", "queue").agg(
-        F.expr("sum(size * sure_copies) AS sure"), F.expr("sum(if(queue IS NULL, 0, size)) AS extra")
+        F.expr("count(1) AS n"),
+        F.expr("sum(size * sure_copies) AS sure"),
+        F.expr("sum(if(queue IS NULL, 0, size)) AS extra"),
     )
     slabs = store(places.repartitionByRange("source", "queue").withColumn(SLAB, F.spark_partition_id()))
     totals = running_totals(slabs, ["source"], ["queue"], ["sure", "extra"])
-    served = totals.where("sure_total + extra_so_far - extra / 2 <= target")
-    return served.groupBy("source").agg(F.max("queue").alias("cut"))
+    room = "floor(try_divide(target - sure_total - extra_so_far + extra, extra / n) + 0.5) AS room"
+    served = totals.selectExpr("source", "queue", "n", room).where("room > 0")
+    n_fitting = F.expr("max(if(room < n, room, null)) AS n_fitting")
+    return served.groupBy("source").agg(F.max("queue").alias("cut"), n_fitting)
+
+
+def _with_copies(rated: DataFrame, plan: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Round the rates into `copies`. Of repeated rows that fit only in part, the hash of their `content` decides."""
+
+    def rounded(rows: DataFrame, one_more: str) -> DataFrame:
+        return rows.selectExpr(*rated.columns, f"if(size = 0, 0, int(sure_copies) + if({one_more}, 1, 0)) AS copies")
+
+    if plan.where("n_fitting IS NOT NULL").isEmpty():
+        return rounded(rated, "queue <= cut")
+    divided = F.expr("queue <=> cut AND n_fitting IS NOT NULL")
+    lots = rated.where(divided).withColumn("lot", F.xxhash64(key_of("size", *content)))
+    ranked = with_rank_despite_ties(lots, ["source"], ["lot"], "place")
+    return rounded(rated.where(~divided), "queue <= cut").union(rounded(ranked, "place <= n_fitting"))
 
 
 def plan_mix(
@@ -146,18 +167,19 @@ def plan_mix(
     times its size. Each source's copies miss its target by at most half a document. The length constraint gives way
     where it would need a tilt over `max_tilt` per doubling of length.
 
-    A null or negative size counts as 0 and gets no copy. Draws are hashes of `seed` and the id, so reruns agree,
-    and rows equal in id, source and size are rounded together like one document. No text is shuffled.
+    A null or negative size counts as 0 and gets no copy. Draws are hashes of `seed`, the id and the size, so reruns
+    agree. Rows equal in id, source and size are rounded alike, unless their source would then miss its target, in
+    which case just enough of them are rounded up. Only those rows are ever shuffled with their texts.
     """
     if max_copies < 1 or budget_share < 0 or max_tilt < 0:
         raise ValueError("max_copies must be at least 1, and budget_share and max_tilt at least 0")
     carried = Carried(docs, keep, _OUTPUTS)
     rows = docs.select(
         *carried.renamed,
+        column(doc_id).alias("id"),
         key_of(source).alias("source"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-        ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(doc_id)), 12) + 0.5) / 2**52).alias("draw"),
-    )
+    ).withColumn("draw", (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "size"), 12) + 0.5) / 2**52)
     weights = weights.groupBy(key_of(source).alias("source")).agg(F.sum("weight").cast("double").alias("weight"))
     with scratch_tables(docs.sparkSession) as store:
         sizes = store(rows.select("source", "size", "draw"))
@@ -171,8 +193,8 @@ def plan_mix(
         sources = sources.selectExpr("source", "source_size", "target", f"shift - {tilt * mean_length!r}D AS shift")
         cuts = _queue_cuts(_with_rates(sizes.where("size > 0"), sources, tilt, max_copies), store)
         plan = materialize(sources.join(cuts, "source", "left"))
-    copies = F.expr("if(size = 0, 0, int(sure_copies) + if(queue <= cut, 1, 0))")
-    return _with_rates(rows, plan, tilt, max_copies).withColumn("copies", copies).select(*carried.restored, *_OUTPUTS)
+    rated = _with_rates(rows, plan, tilt, max_copies)
+    return _with_copies(rated, plan, carried.names).select(*carried.restored, *_OUTPUTS)
 
 
 def mix(docs: DataFrame, weights: DataFrame, size: Column, **options) -> DataFrame:

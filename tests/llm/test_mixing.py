@@ -80,3 +80,18 @@ def test_the_mix_repeats_rows_whatever_their_partitioning(spark):
     assert Counter(row.source for row in first) == {"a": 250, "b": 250}
     assert sorted(mix(docs.repartition(5), weights, F.col("n")).collect()) == first
     assert sorted(mix(docs, weights, F.col("n"), seed=1).collect()) != first
+
+
+@pytest.mark.parametrize("shared_id", ["7L", "bigint(null)"])
+def test_a_large_group_of_repeated_rows_is_divided_to_meet_the_target(spark, shared_id):
+    docs = sized(spark, {"a": [10] * 200, "b": [10] * 400}).selectExpr(
+        f"{shared_id} AS doc_id", "source", "n", "map('variant', doc_id % 5) AS place"
+    )
+
+    def mixed(rows):
+        kept = mix(rows, weighted(spark, a=1, b=1), F.col("n")).collect()
+        return sorted((row.source, row.place["variant"]) for row in kept)
+
+    first = mixed(docs)
+    assert Counter(source for source, _ in first) == {"a": 300, "b": 300}
+    assert mixed(docs.repartition(5)) == first
