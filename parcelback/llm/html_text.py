@@ -3,234 +3,186 @@
 A page is parsed into elements and blocks of text. What the markup itself calls furniture (menus, footers, adverts,
 comments and the like) is set aside. Each remaining paragraph earns points for its length and its commas and passes
 them to its ancestors, fewer with each level. A container's points are discounted by the share of its text that is
-in links. The best container is kept, with those siblings that look like more of the same.
+in links. Paragraphs beside a headline count more, and those in a thread of posts hardly at all.
+The best container is kept, with those siblings that look like more of the same.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from html.parser import HTMLParser
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from parcelback.llm.batches import map_column
 from parcelback.llm.columns import or_empty
-
-# HTML elements by what they mean for the text.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas datalist iframe noframes noscript object script select style svg template textarea title "
-    "video".split()
-)
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary".split())
-_FURNITURE = frozenset("aside dialog footer header menu nav search".split())
-_LISTS = frozenset("dl ol ul".split())
-_CONTAINERS = frozenset(
-    "article body center details div fieldset figure form hgroup html main section table tbody td tfoot th thead "
-    "tr".split()
-)
-_BLOCKS = _PARAGRAPHS | _FURNITURE | _LISTS | _CONTAINERS | {"hr"}
-# Start tags that end open elements of these kinds, up to the nearest enclosing list or table.
-_ENDS_OPEN = {tag: kinds for kinds in ({"li"}, {"dd", "dt"}, {"td", "th"}, {"tr"}) for tag in kinds}
-
-# Words in an element's class, id or role that say what it is for.
-_NEVER_CONTENT = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alertdialog comment commentlist comments "
-    "complementary consent contentinfo cookie cookies disqus gdpr newsletter popup promo recommended related replies "
-    "reply respond sponsor sponsored subscribe".split()
+from parcelback.llm.html_tree import (
+    CONTAINERS,
+    FURNITURE,
+    HEADINGS,
+    LISTS,
+    NEVER_CONTENT,
+    OFTEN_CONTENT,
+    PARAGRAPHS,
+    RARELY_CONTENT,
+    Block,
+    Element,
+    Page,
 )
-_RARELY_CONTENT = frozenset(
-    "alert banner breadcrumb breadcrumbs copyright dialog discussion foot footer header login masthead menu modal nav "
-    "navbar navigation notice overlay pager pagination search share sharing side sidebar signup social tags toolbar "
-    "topbar widget".split()
+
+# How a comment section announces itself in English, French, German and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\d ]*(reader |user )?(comments?|replies|commentaires?|kommentare?|comentarios?)[\d ():]*", re.IGNORECASE
 )
-_OFTEN_CONTENT = frozenset("article body content entry main post story text".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Class names that describe an element's state or topic, such as has-sidebar or tag-cookies, not its purpose.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
-_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+_MASTHEAD = frozenset("banner header masthead topbar".split())
+_SENTENCE_ENDS = tuple('.!?…。"”»')
 
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SHORT_BLOCK = 25
+_MAX_LABEL_CHARS = 80
+_MAX_MASTHEAD_CHARS = 200
 _SIBLING_SHARE = 0.2
+_POST_SHARE = 0.02
+_HEADLINE_FACTOR = 2
 
 
-class _Element:
-    """A node of the tree, with the totals of the text below it."""
-
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: "_Element | None") -> None:
-        self.tag, self.parent, self.css_class = tag, parent, attributes.get("class")
-        label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        self.names = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", label))}
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        self.unseen = bool(tag in _UNSEEN or (hidden and tag not in ("html", "body")) or (parent and parent.unseen))
-        self.in_link = bool((tag == "a" and "href" in attributes) or (parent and parent.in_link))
-        self.block = self if tag in _BLOCKS or parent is None else parent.block
-        self.article = self if tag == "article" else parent and parent.article
-        self.holds_headline, self.holds_article = tag in ("h1", "main"), tag == "article"
-        self.all_chars = self.chars = self.link_chars = 0
-        self.points = self.own_points = 0.0
-        self.set_aside = self.kept = False
-
-    def lineage(self) -> Iterator["_Element"]:
-        element = self
-        while element:
-            yield element
-            element = element.parent
-
-    def is_furniture(self, page_chars: int) -> bool:
-        if self.tag in ("html", "body", "main"):
-            return False
-        # Some sites wrap the whole page in a form, or in an element named after its sidebar or adverts.
-        is_most_of_page = 2 * self.all_chars > page_chars
-        if self.names & _NEVER_CONTENT:
-            return not (is_most_of_page and self.holds_headline)
-        in_content = self.article or self.parent.tag == "main" or self.parent.names & _OFTEN_CONTENT
-        if in_content and self.holds_headline and "header" in (self.tag, *self.names):
-            return False
-        wraps_page = is_most_of_page and (self.holds_headline or self.holds_article)
-        return self.tag in _FURNITURE or (bool(self.tag == "form" or self.names & _RARELY_CONTENT) and not wraps_page)
-
-    @property
-    def link_density(self) -> float:
-        return self.link_chars / self.chars if self.chars else 0.0
-
-    @property
-    def score(self) -> float:
-        bonus = 25 if self.tag == "article" else 10 if self.tag == "main" or self.names & _OFTEN_CONTENT else 0
-        return (self.points + bonus) * (1 - self.link_density) if self.points else 0.0
-
-
-class _Page(HTMLParser):
-    """A page's elements, parents first, and its blocks of text in order. Tags left open end as in a browser."""
-
-    def __init__(self, html: str) -> None:
-        super().__init__()
-        self.elements = [_Element("html", {}, None)]
-        self.blocks: list[tuple[_Element, str, int]] = []
-        self._open, self._n_open = self.elements[:], Counter()
-        self._pieces: list[str] = []
-        self._link_chars = 0
-        self.feed(_ENDLESS_NUMBER.sub("\ufffd", html))
-        # What is left over is either text or a tag or comment that the end of the page cut off.
-        if not _MARKUP_START.match(self.rawdata):
-            self.close()
-        self._end_block()
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Browsers read `<![` as the start of a comment, whatever follows."""
-        return self.parse_bogus_comment(start)
-
-    def _end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append((self._open[-1].block, text, min(self._link_chars, len(text))))
-            self._pieces, self._link_chars = [], 0
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if (tag in _BLOCKS or tag == "br") and not self._open[-1].unseen:
-            self._end_block()
-        if tag == "a":
-            self.handle_endtag("a")
-        elif tag in _BLOCKS and self._open[-1].block.tag == "p" and self._open[-1].tag not in _UNSEEN:
-            self.handle_endtag("p")
-        if any(self._n_open[ended] for ended in _ENDS_OPEN.get(tag, ())):
-            bounds = _ENDS_OPEN[tag] | _LISTS | {"table"}
-            nearest = next(element.tag for element in reversed(self._open) if element.tag in bounds)
-            if nearest in _ENDS_OPEN[tag]:
-                self.handle_endtag(nearest)
-        if tag not in _VOID:
-            element = _Element(tag, dict(attrs), self._open[-1])
-            element.unseen |= tag not in _BLOCKS and bool(element.names & _NEVER_CONTENT) and not self._n_open["code"]
-            self.elements.append(element)
-            self._open.append(element)
-            self._n_open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        still_open = self._n_open[tag] - 1
-        while 0 <= still_open < self._n_open[tag]:
-            if self._open[-1].tag in _BLOCKS and not self._open[-1].unseen:
-                self._end_block()
-            self._n_open[self._open.pop().tag] -= 1
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open[-1].in_link else 0
-
-
-def _content_blocks(page: _Page) -> list[tuple[_Element, str, int]]:
-    """Set the furniture aside, and return the other blocks."""
-    for owner, text, _ in page.blocks:
-        owner.all_chars += len(text)
-    for element in reversed(page.elements[1:]):
-        element.parent.all_chars += element.all_chars
-        element.parent.holds_headline |= element.holds_headline
-        element.parent.holds_article |= element.holds_article
-    for element in page.elements[1:]:
-        is_furniture = element.block is element and element.is_furniture(page.elements[0].all_chars)
-        element.set_aside = element.parent.set_aside or is_furniture
-    return [block for block in page.blocks if not block[0].set_aside]
-
-
-def _score_tree(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
-    for owner, text, link_chars in blocks:
-        owner.chars += len(text)
-        owner.link_chars += link_chars
-        commas = sum(map(text.count, ",，、،"))
-        points = 1 + commas + min(len(text) / 100, 3) if len(text) >= _SHORT_BLOCK else len(text) / 100
-        container = owner.parent if owner.tag in _PARAGRAPHS else owner
-        container.own_points += points
-        for share, ancestor in zip(_SHARE_BY_LEVEL, container.lineage()):
-            ancestor.points += share * points
-    for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-
-
-def _best_container(elements: list[_Element]) -> _Element:
-    """The highest score, widened to the article that it is part of, or else past wrappers that add nothing."""
-    best = max(reversed(elements), key=lambda element: element.score)
-    if best.article:
-        return best.article
-    while best.parent and best.tag != "main" and best.parent.chars == best.chars:
-        best.parent.points = best.points
-        best = best.parent
-    return best
-
-
-def _continues(best: _Element, sibling: _Element) -> bool:
-    """Whether a sibling of the best container belongs to the same text."""
-    if sibling.link_density > 0.25:
+def _is_marked_as_furniture(element: Element) -> bool:
+    if element.tag in ("html", "body", "main") or (element.tag == "article" and element.holds_headline):
         return False
-    alike = (sibling.tag, sibling.css_class) == (best.tag, best.css_class)
-    if best.tag in ("article", "main"):
-        return sibling.tag == "h1" or (alike and sibling.points >= _SIBLING_SHARE * best.points)
-    if sibling.tag in _PARAGRAPHS or sibling.tag in _LISTS or (alike and (best.css_class or best.tag == "section")):
+    if element.names & NEVER_CONTENT:
         return True
-    # Points from paragraphs in boxes of their own do not count here, because that is how comments and teasers look.
-    return sibling.own_points >= max(10, _SIBLING_SHARE * best.points)
+    if "header" in (element.tag, *element.names) and element.holds_headline:
+        return not (element.article or element.parent.tag == "main" or element.parent.names & OFTEN_CONTENT)
+    return element.tag in FURNITURE or element.tag == "form" or bool(element.names & RARELY_CONTENT)
+
+
+def _remove_furniture(page: Page) -> None:
+    """Some sites wrap the whole page in a form, or in an element named after its sidebar or adverts.
+
+    So an element that might be such a wrapper is judged last, by its share of the text that is left by then.
+    """
+
+    def is_surely_furniture(element: Element) -> bool:
+        if not _is_marked_as_furniture(element):
+            is_box = element.tag in ("div", "section") and not element.holds_headline
+            return is_box and bool(_COMMENTS_HEADING.fullmatch(page.blocks[element.first].text))
+        wraps_article = element.holds_article and page.is_mostly(element) and not element.names & NEVER_CONTENT
+        return element.tag in FURNITURE or not (element.holds_headline or wraps_article)
+
+    def is_no_wrapper(element: Element) -> bool:
+        is_masthead = element.names & _MASTHEAD and element.chars <= _MAX_MASTHEAD_CHARS and not element.holds_article
+        return _is_marked_as_furniture(element) and bool(is_masthead or not page.is_mostly(element))
+
+    page.remove(is_surely_furniture)
+    page.remove(is_no_wrapper)
+
+
+def _is_label(block: Block) -> bool:
+    """Whether a block is a short line such as a name, a date or a linked title, and not prose or a subheading."""
+    reads_as_text = block.owner.tag in HEADINGS or block.text.endswith(_SENTENCE_ENDS)
+    return len(block.text) <= _MAX_LABEL_CHARS and (block.link_chars > 0 or not reads_as_text)
+
+
+def _posts(page: Page) -> set[Element]:
+    """The elements in comments and teasers that no name gives away: rows of like boxes that all open with a label."""
+    rows = defaultdict(list)
+    for element in page.elements[1:]:
+        if element.tag in ("article", "div", "li") and element.last > element.first and not element.holds_headline:
+            rows[element.parent, element.tag, element.css_class].append(element)
+    posts = set()
+    for boxes in rows.values():
+        if len(boxes) > 1 and all(_is_label(page.blocks[box.first]) for box in boxes):
+            posts.update(boxes)
+    for element in page.elements[1:]:
+        if element.parent in posts:
+            posts.add(element)
+    return posts
+
+
+def _points(text: str) -> float:
+    if len(text) < _SHORT_BLOCK:
+        return len(text) / 100
+    return 1 + sum(map(text.count, ",，、،")) + min(len(text) / 100, 3)
+
+
+class _Scores:
+    """Each element's `points` from all paragraphs below it, and its `own` points from those directly in it."""
+
+    def __init__(self, page: Page, posts: set[Element]) -> None:
+        self.page, self.points, self.own, self.bonus = page, Counter(), Counter(), Counter()
+        self.under_headline = {block.owner.parent for block in page.blocks if block.owner.tag == "h1"}
+        # A wrapper that adds no text is no level of its own, and lends its bonus to what it wraps.
+        above = {}
+        for element in page.elements[1:]:
+            is_named = element.tag == "main" or element.names & OFTEN_CONTENT
+            bonus = 0 if element in posts else 25 if element.tag == "article" else 10 if is_named else 0
+            if element.parent.chars == element.chars:
+                above[element], self.bonus[element] = above.get(element.parent), max(bonus, self.bonus[element.parent])
+            else:
+                above[element], self.bonus[element] = element.parent, bonus
+        for owner, text, _ in page.blocks:
+            points = _points(text) * (_POST_SHARE if owner in posts else 1)
+            container = owner.parent if owner.tag in PARAGRAPHS else owner
+            self.own[container] += points
+            for share in _SHARE_BY_LEVEL:
+                self.points[container] += share * points
+                if not (container := above.get(container)):
+                    break
+
+    def score(self, element: Element) -> float:
+        points = self.points[element] + _HEADLINE_FACTOR * self.own[element] * (element in self.under_headline)
+        return (points + self.bonus[element]) * (1 - element.link_density) if points else 0.0
+
+    def story(self) -> set[Element]:
+        """The best container, widened to its article or past wrappers, and the siblings that belong with it."""
+        best = max(reversed(self.page.elements), key=self.score)
+        if not self.score(best):
+            return set()
+        best, points = best.article or best, self.points[best]
+        while best.parent and best.tag not in ("article", "main") and best.parent.chars == best.chars:
+            best = best.parent
+        siblings = [element for element in self.page.elements if element.parent is best.parent]
+        siblings = [element for element in siblings if element.link_density <= 0.25]
+        more = (sibling for sibling in siblings if self._continues(best, points, sibling))
+        return {best, *self._opening(best, siblings), *more}
+
+    @staticmethod
+    def _opening(best: Element, siblings: list[Element]) -> list[Element]:
+        """The headline and the lead, where they stand before the best container in a box around them all."""
+        if best.holds_headline or not best.parent or best.parent.tag in ("html", "body"):
+            return []
+        earlier = [sibling for sibling in siblings if sibling.first < best.first]
+        start = max((sibling.first for sibling in earlier if sibling.holds_headline), default=best.first)
+        return [sibling for sibling in earlier if sibling.first >= start]
+
+    def _continues(self, best: Element, points: float, sibling: Element) -> bool:
+        """Whether a sibling belongs to the same text as the best container, which has these `points`."""
+        alike = (sibling.tag, sibling.css_class) == (best.tag, best.css_class)
+        is_label = _is_label(self.page.blocks[sibling.first])
+        if best.tag in ("article", "main"):
+            is_headline = sibling.tag == "h1" and (best.tag == "main" or not best.holds_headline)
+            return is_headline or (alike and self.bonus[sibling] > 0 and sibling.chars >= _SIBLING_SHARE * best.chars)
+        if sibling.tag in PARAGRAPHS or sibling.tag in LISTS:
+            return not (is_label and best.holds_headline)
+        are_paragraphs = best.first == best.last and sibling.first == sibling.last and not is_label
+        if alike and (best.css_class or best.tag == "section" or are_paragraphs):
+            return True
+        # Points from paragraphs in boxes of their own do not count here, because that is how comments and teasers look.
+        return self.own[sibling] >= max(10, _SIBLING_SHARE * points)
 
 
 def main_text(html: str) -> str:
     """The article of one page: its blocks in order, one per line, with white space inside a block made one blank."""
-    page = _Page(html)
-    blocks = _content_blocks(page)
-    if not blocks:
-        return ""
-    _score_tree(page.elements, blocks)
-    best = _best_container(page.elements)
-    best.kept = best.score > 0
-    for element in page.elements[1:] if best.kept else ():
-        if element.parent is best.parent:
-            element.kept = element is best or _continues(best, element)
-        elif element.parent.kept:
-            is_link_list = element.tag in _LISTS | _CONTAINERS and element.link_density > 0.6
-            element.kept = not is_link_list
-    return "\n".join(text for owner, text, _ in blocks if owner.kept)
+    page = Page(html)
+    _remove_furniture(page)
+    if posts := _posts(page):
+        # By the HTML standard, articles inside an article are comments on it.
+        page.remove(lambda element: element in posts and element.tag == "article" and bool(element.parent.article))
+    kept = _Scores(page, posts).story()
+    for element in page.elements[1:]:
+        is_link_list = (element.tag in LISTS or element.tag in CONTAINERS) and element.link_density > 0.6
+        if element.parent in kept and not is_link_list:
+            kept.add(element)
+    return "\n".join(block.text for block in page.blocks if block.owner in kept)
 
 
 def extract_main_text(pages: DataFrame, *, html: str = "html", keep: Sequence[str] | None = None) -> DataFrame:

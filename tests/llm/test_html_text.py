@@ -15,6 +15,12 @@ LINKS = "".join(f'<li><a href="/{n}">A link to another page, number {n}</a></li>
 STORY, TEXT = f"<h1>Title</h1><p>{A}</p><p>{B}</p><p>Ok.</p><p>{C}</p>", f"Title\n{A}\n{B}\nOk.\n{C}"
 REPLIES = f"<article><p>{NOISE}</p><p>{NOISE}</p></article>" * 8
 SOUP = r"</?(p|li|ul|td|tr|a|b|div|svg|html|article|br)( hidden)?/?>|[<&!\[;#x ]+"
+BODY = f"<p>{A}</p><p>{B}</p><p>Ok.</p><p>{C}</p>"
+
+
+def thread(n_posts: int, tag: str = "div") -> str:
+    return "".join(f"<{tag}><p><a href=/{n}>reader {n}</a> wrote:</p><p>{NOISE}</p></{tag}>" for n in range(n_posts))
+
 
 LAYOUTS = {
     "bare": STORY,
@@ -38,6 +44,24 @@ LAYOUTS = {
     "table layout": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>© X</table>",
     "line breaks": f"<div class='menu'>Home</div><div>Title<br>{A}<br><br>{B}<br/>Ok.<br>{C}",
     "deep": "<div>" * 5000 + STORY,
+    "long unnamed thread": f"<div>{STORY}</div><div>{thread(40)}</div>",
+    "thread as a list": f"<div>{STORY}</div><ol>{thread(14, 'li')}</ol>",
+    "thread after an article": f"<article>{STORY}</article><section>{thread(30)}</section>",
+    "thread of articles": f"<div>{STORY}</div><section>{thread(3, 'article')}</section>",
+    "thread of sibling articles": f"<main><article>{STORY}</article>{thread(3, 'article')}</main>",
+    "thread inside the article": f"<article>{STORY}<section>{thread(3, 'article')}</section></article>",
+    "comments under a heading": f"<div>{STORY}<section><h2>2 comments</h2><p>{NOISE}<p>{NOISE}</section></div>",
+    "teaser as the only article": f"<div>{STORY}</div><div><article><h3><a href=/x>More</a></h3><p>{NOISE}</article>",
+    "names run together": f"<div>{STORY}<div id=cookiebar>{NOISE}</div><div class=adbox>{NOISE}</div></div>",
+    "other attributes": f"<div>{STORY}<div itemprop=comment>{NOISE}</div><div aria-label=Advertisement>{NOISE}</div>",
+    "wrapper outweighed by comments": f"<div class=sidebar-right>{STORY}</div><div class=comments>{thread(20)}</div>",
+    "form outweighed by the footer": f"<form><div>{STORY}</div></form><footer>{thread(20)}</footer>",
+    "article open for comments": f"<article class='post comments-open'>{STORY}</article><div>{thread(20)}</div>",
+    "wrapped paragraphs": f"<div>{STORY.replace('<p>', '<div><div><p>').replace('</p>', '</p></div></div>')}</div>",
+    "headline in a box": f"<div><div class=top><h1>Title</h1></div><div class=rest>{BODY}</div></div>",
+    "lead in a box": f"<div><h1>Title</h1><div class=lead><p>{A}</div><div class=body><p>{B}<p>Ok.<p>{C}</div></div>",
+    "unnamed masthead": f"<div><h1><a href=/>Site</a></h1></div><div>{STORY}</div><p>© 2020 Site</p>",
+    "site name beside the article": f"<h1>Site</h1><article>{STORY}</article>",
 }
 
 
@@ -46,6 +70,15 @@ def test_the_story_is_found_in_any_layout(name):
     assert main_text(f"<html><head><title>Site</title></head><body>{LAYOUTS[name]}") == TEXT
 
 
+def test_a_labelled_list_inside_the_story_stays():
+    steps = "".join(f"<li><p>Step {n}</p><p>{NOISE}</p></li>" for n in (1, 2))
+    assert main_text(f"<div>{STORY}<ol>{steps}</ol></div>") == f"{TEXT}\nStep 1\n{NOISE}\nStep 2\n{NOISE}"
+
+
+def test_a_masthead_alone_is_no_article():
+    assert main_text("<div class=header><h1>Site</h1><p>All the news.</p></div><div class=post></div>") == ""
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p>  a&amp;lt;b &#x1F600;\n\t<b>bo</b>ld <a href=x>link</a> 1 < 2</p><ul><li>one<li>two<a hr"
     assert main_text(page) == "a&lt;b 😀 bold link 1 < 2\none\ntwo"
