@@ -31,7 +31,7 @@ from parcelback.functions.reshape import formulas
 from parcelback.operators.cleaning import LEAKING_FIELDS
 from parcelback.operators.encoding import CATEGORY_KEY, by_dimension, target_encoding
 from parcelback.operators.history import COUNTERS, frozen_history
-from parcelback.operators.joins import NO_HOT_KEYS, HotKeys, join_summary
+from parcelback.operators.joins import NO_HOT_KEYS, Codebook, HotKeys, join_summary
 
 _BASE = {
     "order_dow": "weekday(order_create_date) + 1",
@@ -214,18 +214,24 @@ def add_layers(
     layer: int,
     hot: HotKeys = NO_HOT_KEYS,
     calendar: Calendar = CALENDAR,
+    codebooks: Sequence[Codebook] = (),
 ) -> DataFrame:
     """Add the features of layers 1 to `layer` to lines that went through `with_listing`.
 
     `lookups` holds users and paid; from layer 2 on also the history of buyer, seller and item; from layer 3 on
     encodings; and for layer 4 medians. Leave users out if the histories went through `with_accounts`: they
-    are narrow and already partitioned by user, so that spares the wide lines two shuffles.
+    are narrow and already partitioned by user, so that spares the wide lines two shuffles. The texts that
+    `codebooks` cover go through the shuffles as numbers.
     """
+    for codebook in codebooks:
+        listed = codebook.pack(listed)
     rows = with_payments(listed, lookups["paid"], hot)
     if "users" in lookups:
         rows = with_accounts(rows, lookups["users"], hot)
     if layer >= 2:
         rows = add_history(rows, lookups, hot, calendar)
+    for codebook in codebooks:
+        rows = codebook.unpack(rows)
     rows = rows.withColumns(formulas(_BASE))
     if layer >= 3:
         rows = add_encodings(rows, lookups["encodings"], calendar)

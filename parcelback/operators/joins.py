@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from parcelback.config import MAX_SKETCHES
 from parcelback.session import shuffle_partitions
 from parcelback.sources import files
+from parcelback.sources.workspace import Store
 
 BROADCAST_BYTES = 8 << 20
 
@@ -95,6 +96,37 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return hot.join(rows, summary, keys, how)
 
 
+@dataclass(frozen=True)
+class Codebook:
+    """A number for each combination of some repetitive text `columns`, to stand in for them in shuffled joins.
+
+    Null is a value like any other. A `table` too large to broadcast would cost more than it saves, so rows then
+    pass through unchanged.
+    """
+
+    columns: Sequence[str]
+    table: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str], store: Store) -> "Codebook":
+        """The codebook for these stored rows and any part of them."""
+        combinations = rows.select(*columns).distinct().select(F.struct(*columns).alias("_texts"))
+        table = store(combinations.withColumn(f"_{columns[0]}_code", F.monotonically_increasing_id()))
+        return cls(columns, table if files.stored_bytes(table) <= BROADCAST_BYTES else None)
+
+    def pack(self, rows: DataFrame) -> DataFrame:
+        if self.table is None:
+            return rows
+        coded = rows.withColumn("_texts", F.struct(*self.columns)).join(F.broadcast(self.table), "_texts", "left")
+        return coded.drop("_texts", *self.columns)
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        if self.table is None:
+            return rows
+        texts, code = self.table.columns
+        return rows.join(F.broadcast(self.table), code, "left").select("*", f"{texts}.*").drop(texts, code)
+
+
 def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose keys occur in `wanted`, and a few others, without shuffling `rows`.
 

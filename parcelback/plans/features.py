@@ -11,7 +11,7 @@ from parcelback.config import AS_OF, CALENDAR, ENTITIES, LABEL, LINE_IDS, MICROC
 from parcelback.operators import encoding, features, prices, sampling
 from parcelback.operators.cleaning import LEAKING_FIELDS
 from parcelback.operators.features import CATEGORICAL_FEATURES, select_features
-from parcelback.operators.joins import HotKeys, probably_among
+from parcelback.operators.joins import Codebook, HotKeys, probably_among
 from parcelback.operators.payments import payments_known_at_order
 from parcelback.plans.cleaning import open_tables
 from parcelback.plans.inputs import Tables
@@ -26,6 +26,7 @@ FEATURE_TABLE, SAMPLED_FEATURE_TABLE = "feature_table", "sampled_feature_table"
 
 _LABEL_FLAG = f"tinyint({LABEL}) AS {LABEL}"
 _HISTORY_INPUTS = [*LINE_IDS, "split", "buyer_id", "seller_id", PRICE, LABEL]
+_TEXT_GROUPS = (["category_name", MICROCAT], ["city", "delivery_service", "split"])
 
 
 def _profiles(listed: DataFrame, users: DataFrame, calendar: Calendar) -> dict[str, DataFrame]:
@@ -60,6 +61,7 @@ class FeatureInputs:
     layer: int
     hot: HotKeys
     calendar: Calendar
+    codebooks: Sequence[Codebook] = ()
 
     @classmethod
     def prepare(
@@ -77,12 +79,16 @@ class FeatureInputs:
         paid = source.payment_totals().drop("min_txtime", "max_txtime")
         listed, paid = run_together(source.spark, partial(store, listed), partial(store, paid))
         if layer == 1:
-            lookups = {"users": source.users()}
-        elif lookup_dir:
-            lookups = {"users": source.users()} | read_lookups(source.spark, lookup_dir, source.calendar)
-        else:
-            lookups = _past_lookups(source, listed, layer, store, keep_in)
-        return cls(listed, lookups | {"paid": paid}, layer, hot, source.calendar)
+            return cls(listed, {"users": source.users(), "paid": paid}, layer, hot, source.calendar)
+
+        def past() -> dict:
+            if lookup_dir:
+                return {"users": source.users()} | read_lookups(source.spark, lookup_dir, source.calendar)
+            return _past_lookups(source, listed, layer, store, keep_in)
+
+        numberings = (partial(Codebook.of, listed, texts, store) for texts in _TEXT_GROUPS)
+        lookups, *codebooks = run_together(source.spark, past, *numberings)
+        return cls(listed, lookups | {"paid": paid}, layer, hot, source.calendar, codebooks)
 
     def table(self, splits: Sequence[str] = SPLITS, *extra: str) -> DataFrame:
         """The ids, split, features, expressions `extra` and label of the lines of `splits`.
@@ -95,7 +101,7 @@ class FeatureInputs:
         listed = self.listed.where(F.col("split").isin(*splits))
         if set(splits) == {"test"}:
             lookups["paid"] = probably_among(lookups["paid"], listed, [ORDER])
-        rows = features.add_layers(listed, lookups, self.layer, self.hot, self.calendar)
+        rows = features.add_layers(listed, lookups, self.layer, self.hot, self.calendar, self.codebooks)
         return select_features(rows, features.features_up_to(self.layer), *extra, _LABEL_FLAG)
 
 

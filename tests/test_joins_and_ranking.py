@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelback.operators import joins, ranking
-from parcelback.operators.joins import HotKeys, join_summary
+from parcelback.operators.joins import Codebook, HotKeys, join_summary
 from parcelback.sources.readers import small_table
 from parcelback.sources.workspace import materialize
 from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, settings
@@ -92,3 +92,22 @@ def test_slabs_follow_values_that_crowd_into_a_narrow_range(spark):
     crowded = spark.range(20_000).selectExpr("0.5 + id * 1e-12 AS score")
     slabs = ranking.value_slabs(crowded, "score", ranking.quantile_cuts(crowded, "score"))
     assert max(row["count"] for row in slabs.groupBy("slab").count().collect()) < 2000
+
+
+@pytest.mark.parametrize(("limit", "packed_kinds"), [(joins.BROADCAST_BYTES, {"bigint"}), (0, {"bigint", "string"})])
+def test_packed_texts_come_back_unchanged(spark, monkeypatch, limit, packed_kinds):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    texts = "array(null, '', ' ', 'a', 'A', 'Омск')"
+    rows = spark.range(72).selectExpr("id", f"{texts}[id % 6] AS city", f"{texts}[id div 6 % 6] AS carrier")
+    codebook = Codebook.of(rows, ["city", "carrier"], materialize)
+    packed = codebook.pack(rows)
+    assert {kind for _, kind in packed.dtypes} == packed_kinds
+    assert_same_rows(codebook.unpack(packed.repartition(3)).select(*rows.columns).collect(), rows.collect())
+
+
+def test_rows_that_all_tie_are_ranked_by_many_tasks(spark):
+    rows = spark.range(4000).selectExpr("0 AS everything", "if(id < 3990, 'same', string(id)) AS value")
+    ranked = ranking.with_rank_despite_ties(rows, ["everything"], ["value"], "place")
+    places, values = zip(*sorted(ranked.select("place", "value").collect()))
+    assert places == tuple(range(1, 4001)) and list(values) == sorted(values)
+    assert largest_task_share(ranked) < 0.55

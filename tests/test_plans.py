@@ -36,7 +36,11 @@ def test_all_history_windows_share_one_scan_and_one_sort(spark, tiny_dir):
 def test_the_wide_feature_rows_go_through_four_shuffled_joins(spark, tiny_dir):
     with settings(spark, AS_IF_LARGE):
         plan = plan_of(feature_table(Exports(spark, tiny_dir)))
-    assert (nodes(plan, "SortMergeJoin"), nodes(plan, "BroadcastHashJoin")) == (4, 3)
+    # Three summaries are broadcast, and two codebooks that each pack and unpack.
+    assert (nodes(plan, "SortMergeJoin"), nodes(plan, "BroadcastHashJoin")) == (4, 3 + 2 * 2)
+    shuffled = " ".join(re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE))
+    assert "order_price#" in shuffled
+    assert not re.search(r"\b(category_name|microcat_name|city|delivery_service|split)#", shuffled)
 
 
 @pytest.mark.parametrize(
