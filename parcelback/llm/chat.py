@@ -136,10 +136,12 @@ def format_chats(
     number = F.coalesce(column(turn).cast("long"), F.lit(2**63 - 1))
     source = F.struct(or_empty(role).alias("role"), or_empty(text).alias("text"))
     rows = turns.select(column(conv_id).alias("conv_id"), number.alias("turn"), source.alias("source"))
-    keys = ["conv_id", "part", "piece"]
+    # As a key of its own, a constant piece is folded into some steps only, and Spark shuffles again between them.
+    keys = ["conv_id", "section"]
     in_part = Window.partitionBy(*keys).orderBy("turn", "source").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
         _with_pieces(rows.withColumn("part", F.expr(f"turn div {turns_per_part}")), turns_per_part)
+        .select("conv_id", F.struct("part", "piece").alias("section"), "turn", "source")
         .repartition(*keys)
         .withColumn("escaped", template.escape(F.col("source")))
         .withColumn("end", F.sum(F.length(template.render(F.col("escaped")))).over(in_part).cast("int"))
@@ -156,4 +158,4 @@ def format_chats(
 
     text_of_part = let(F.array_join(F.transform("turns.escaped", template.render), ""), proved)
     spans = F.transform(F.filter("turns", lambda one: one["source"]["role"].isin(list(loss_roles))), span)
-    return parts.select(*keys, text_of_part.alias("formatted"), spans.alias("loss_spans"))
+    return parts.select("conv_id", "section.*", text_of_part.alias("formatted"), spans.alias("loss_spans"))

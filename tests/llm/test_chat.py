@@ -70,8 +70,9 @@ def test_turns_that_share_a_number_are_spread_over_pieces(spark, conv_id, number
 
 
 def test_well_numbered_turns_are_shuffled_once(spark):
-    plan = plan_of(format_chats(chats(spark, [(n // 4, n % 4, "user", "hello") for n in range(12)])))
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+    turns = spark.range(12).selectExpr("id div 4 AS conv_id", "id % 4 AS turn", "'user' AS role", "string(id) AS text")
+    for source in (turns, turns.union(chats(spark, [(9, 0, "user", "hello")]))):
+        assert len(re.findall(r"^\(\d+\) Exchange", plan_of(format_chats(source)), re.MULTILINE)) == 1
 
 
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
