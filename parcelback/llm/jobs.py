@@ -63,7 +63,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words are `taken` from each document for a mix of the corpus's own size under `rotating_weights`."""
     sizes = materialize(read_corpus_table(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
-    planned = plan_mix(sizes, rotating_weights(sizes), F.col("size"))
+    planned = plan_mix(sizes, rotating_weights(sizes), F.col("size"), divide_repeats=True)
     return planned.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
     )

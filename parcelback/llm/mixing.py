@@ -115,13 +115,13 @@ def _with_rates(sizes: DataFrame, sources: DataFrame, tilt: float, max_copies: i
     return rated.withColumns({"sure_copies": F.floor("rate"), "queue": F.expr(odds)})
 
 
-def _queue_cuts(rated: DataFrame, store: Store) -> DataFrame:
+def _queue_cuts(rated: DataFrame, divide_repeats: bool, store: Store) -> DataFrame:
     """Per source, the last `queue` number to get one more copy, such that the tokens come nearest to the target.
 
-    Repeated rows share a number. If only some of those at the `cut` fit, `n_fitting` says how many.
+    Repeated rows share a number. If they may be divided and only some at the `cut` fit, `n_fitting` says how many.
     """
     places = rated.groupBy("source", "target", "queue").agg(
-        F.expr("count(1) AS n"),
+        (F.count("*") if divide_repeats else F.lit(1)).alias("n"),
         F.expr("sum(size * sure_copies) AS sure"),
         F.expr("sum(if(queue IS NULL, 0, size)) AS extra"),
     )
@@ -156,6 +156,7 @@ def plan_mix(
     max_copies: int = 3,
     max_tilt: float = 1.0,
     seed: int = 0,
+    divide_repeats: bool = False,
     source: str = "source",
     doc_id: str = "doc_id",
     keep: Sequence[str] | None = None,
@@ -168,8 +169,9 @@ def plan_mix(
     where it would need a tilt over `max_tilt` per doubling of length.
 
     A null or negative size counts as 0 and gets no copy. Draws are hashes of `seed`, the id and the size, so reruns
-    agree. Rows equal in id, source and size are rounded alike, unless their source would then miss its target, in
-    which case just enough of them are rounded up. Only those rows are ever shuffled with their texts.
+    agree. Rows equal in id, source and size are rounded together like one document, so they get equal results. With
+    `divide_repeats`, a group that would make its source miss the target has just enough of its rows rounded up. Only
+    such a group is ever shuffled with its texts.
     """
     if max_copies < 1 or budget_share < 0 or max_tilt < 0:
         raise ValueError("max_copies must be at least 1, and budget_share and max_tilt at least 0")
@@ -191,14 +193,17 @@ def plan_mix(
         sources = _with_targets(sources.withColumn("cells", F.expr(centred)), budget_share * tokens, max_copies)
         sources, tilt = _solve_dual(sources, max_copies, max_tilt, store)
         sources = sources.selectExpr("source", "source_size", "target", f"shift - {tilt * mean_length!r}D AS shift")
-        cuts = _queue_cuts(_with_rates(sizes.where("size > 0"), sources, tilt, max_copies), store)
+        cuts = _queue_cuts(_with_rates(sizes.where("size > 0"), sources, tilt, max_copies), divide_repeats, store)
         plan = materialize(sources.join(cuts, "source", "left"))
     rated = _with_rates(rows, plan, tilt, max_copies)
     return _with_copies(rated, plan, carried.names).select(*carried.restored, *_OUTPUTS)
 
 
 def mix(docs: DataFrame, weights: DataFrame, size: Column, **options) -> DataFrame:
-    """The mixed corpus itself: every row of `docs`, unchanged, as often as `plan_mix` says with these options."""
+    """The mixed corpus itself: every row of `docs`, unchanged, as often as `plan_mix` says with these options.
+
+    Groups of repeated rows are divided, so each source meets its target however large they are.
+    """
     packed, whole = with_whole_row(docs)
-    planned = plan_mix(packed, weights, size, keep=[whole], **options)
+    planned = plan_mix(packed, weights, size, divide_repeats=True, keep=[whole], **options)
     return planned.select(F.inline(F.array_repeat(whole, F.col("copies"))))
