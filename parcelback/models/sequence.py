@@ -7,8 +7,11 @@ last state. Steps are days rather than lines, so the busiest buyer's sequence is
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -44,15 +47,37 @@ class NetworkSettings:
     seed: int = SEED
 
 
-def _last_state(steps: str, turning_units: int) -> str:
-    """SQL for the coordinates of all units after the array `steps`, which is in the order of time."""
+def _with_state(days: DataFrame, turning_units: int) -> DataFrame:
+    """Replace each day's `step`, counted from 1, and its `channels` by the `state` of all units before that day.
+
+    A buyer's days must follow each other in one partition. Each state is one step on from that of the row before.
+    """
     angles = [math.pi * (unit + 1) / (turning_units + 0.5) for unit in range(turning_units)]
     units = [(channel, fade, 0.0) for channel in range(len(_CHANNELS)) for fade in _PLAIN_FADES]
     units += [(0, _TURNING_FADE * math.cos(angle), _TURNING_FADE * math.sin(angle)) for angle in angles]
-    listed = ", ".join(f"named_struct('channel', {c}, 'cos', {cos!r}D, 'sin', {sin!r}D)" for c, cos, sin in units)
-    advance = "array(u.cos * p[0] - u.sin * p[1] + step[u.channel], u.sin * p[0] + u.cos * p[1])"
-    point = f"aggregate({steps}, array(0D, 0D), (p, step) -> {advance})"
-    return f"flatten(transform(array({listed}), u -> slice({point}, 1, if(u.sin = 0, 1, 2))))"
+    channel, cos, sin = map(np.array, zip(*units))
+    can_move = np.column_stack([np.full(len(units), True), sin != 0])
+    rest = days.drop("step", "channels")
+    kept = rest.columns
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        points = np.zeros((1, len(units), 2))
+        for batch in batches:
+            steps = batch["step"].to_numpy()
+            values = batch["channels"].flatten().to_numpy().reshape(-1, len(_CHANNELS))[:, channel]
+            points = np.concatenate([points[-1:], np.zeros((len(batch), len(units), 2))])
+            before = np.zeros((len(batch), len(units), 2))
+            for step in np.unique(steps):
+                rows = np.flatnonzero(steps == step)
+                if step > 1:
+                    before[rows] = points[rows]
+                x, y = before[rows, :, 0], before[rows, :, 1]
+                points[rows + 1] = np.stack([cos * x - sin * y + values[rows], sin * x + cos * y], axis=2)
+            offsets = (np.arange(len(batch) + 1) * can_move.sum()).astype(np.int32)
+            state = pa.ListArray.from_arrays(offsets, before[:, can_move].astype(np.float32).ravel())
+            yield batch.select(kept).append_column("state", state)
+
+    return days.mapInArrow(advance, rest.withColumn("state", F.lit(None).cast("array<float>")).schema)
 
 
 def buyer_sequences(
@@ -75,11 +100,12 @@ def buyer_sequences(
             AS_OF,
             *(f"sum({measure}) {before} AS past_{measure}" for measure in ("orders", "returns")),
             f"max({AS_OF}) {before} AS last_day",
-            f"collect_list(array({', '.join(_CHANNELS)})) {before} AS steps",
+            f"row_number() OVER (PARTITION BY buyer_id ORDER BY {AS_OF}) AS step",
+            f"array({', '.join(_CHANNELS)}) AS channels",
         )
+        .sortWithinPartitions("buyer_id", AS_OF)
+        .transform(_with_state, turning_units)
         .where("past_orders > 0")
-        .withColumn("state", F.expr(_last_state("steps", turning_units)))
-        .drop("steps")
     )
     numbers = [_LOG_PRICE, "ln(microcat_te)", "ln(city_te)", "ln(1 + past_orders)", "ln(buyer_te)"]
     own = ", ".join(f"coalesce({number}, 0)" for number in [*numbers, f"1 / sqrt(datediff({DATE}, last_day))"])

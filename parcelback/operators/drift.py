@@ -1,11 +1,12 @@
 """Comparing feature values: between the splits of one table, and between two builds of the same lines."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelback.config import SPLITS
-from parcelback.functions.reshape import named, tagged
+from parcelback.functions.reshape import named
 from parcelback.operators.encoding import category_texts
 from parcelback.operators.ranking import range_slabs, running_totals
 
@@ -18,17 +19,33 @@ TOLERANCE = 1e-6
 _LATER_SPLITS = SPLITS[1:]
 
 
+def six_decimals_sql(number: str) -> str:
+    """SQL equal to `round(number, 6)`, which goes through decimal text and so is left to near-halves and giants."""
+    scaled = f"{number} * 1e6"
+    is_clear = f"abs({scaled}) < 1e12 AND abs({scaled} - rint({scaled})) < 0.499"
+    return f"if({is_clear}, rint({scaled}) / 1e6, round({number}, 6)) + 0D"
+
+
 def _value_totals(table: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
     """Per feature and non-null value, its count in each split with running totals in the order of the values."""
-    values = {name: f"struct(round({name}, 6) + 0D AS number, string(null) AS category)" for name in numeric}
-    for name, text in category_texts(table, categorical).items():
-        values[name] = f"struct(double(null) AS number, {text} AS category)"
-    counts = (
-        table.select("split", tagged(values, "feature", "value"))
-        .where("value.number IS NOT NULL OR value.category IS NOT NULL")
-        .groupBy("feature", "value.number", "value.category")
-        .agg(*named(**{split: f"count_if(split = '{split}')" for split in SPLITS}))
-    )
+    flags = named(**{split: f"split = '{split}'" for split in SPLITS})
+    per_split = named(**{split: f"count_if({split})" for split in SPLITS})
+
+    def count_values(values: Mapping[str, str], kind: str, name: str, key: str) -> DataFrame:
+        features = F.lit(list(values)).cast("array<string>")
+        return (
+            table.select(*flags, F.expr(f"CAST(array({', '.join(values.values())}) AS array<{kind}>) AS all_values"))
+            .select(*SPLITS, F.posexplode_outer("all_values").alias("place", "value"))
+            .where("value IS NOT NULL")
+            .groupBy("place", F.expr(key).alias(name))
+            .agg(*per_split)
+            .select(features[F.col("place")].alias("feature"), name, *SPLITS)
+        )
+
+    doubles = {name: f"double({name})" for name in numeric}
+    numbers = count_values(doubles, "double", "number", six_decimals_sql("value"))
+    categories = count_values(category_texts(table, categorical), "string", "category", "value")
+    counts = numbers.unionByName(categories, allowMissingColumns=True)
     order = ["number", "category"]
     return running_totals(range_slabs(counts, ["feature", *order]), ["feature"], order, SPLITS)
 
@@ -72,20 +89,17 @@ def drift_from_train(table: DataFrame, numeric: Sequence[str], categorical: Sequ
     ]
 
 
-def count_changes(first: DataFrame, second: DataFrame, key: str, features: Sequence[str]) -> dict[str, int]:
-    """For each feature, on how many lines two builds of the same lines differ; and the number of lines as `n_lines`.
+def count_changes(pairs: DataFrame, features: Sequence[str]) -> dict[str, int]:
+    """For each feature, on how many lines two builds differ; and the number of lines as `n_lines`.
 
-    Lines with one `key` have the same features within a build. They are folded before the shuffle, not paired up.
+    `pairs` has one row per line, with the features of the two builds in the structs `a` and `b`.
     """
-    row = f"struct({', '.join(features)}) AS row"
-    both = first.selectExpr(key, row, "true AS is_first").union(second.selectExpr(key, row, "false"))
-    sides = {"a": "first(row) FILTER (WHERE is_first)", "b": "first(row) FILTER (WHERE NOT is_first)"}
-    folded = both.groupBy(key).agg(*named(n="count_if(is_first)", **sides))
+    kinds = dict(pairs.select("a.*").dtypes)
 
     def differs(name: str) -> str:
         unequal = f"NOT a.{name} <=> b.{name}"
         far = f"abs(double(a.{name}) - b.{name}) > {TOLERANCE} * greatest(1, abs(a.{name}), abs(b.{name}))"
-        return unequal if dict(first.dtypes)[name] == "string" else f"coalesce({far}, {unequal})"
+        return unequal if kinds[name] == "string" else f"coalesce({far}, {unequal})"
 
-    changes = {name: f"coalesce(sum(if({differs(name)}, n, 0)), 0)" for name in features}
-    return folded.agg(*named(n_lines="coalesce(sum(n), 0)", **changes)).first().asDict()
+    changes = {name: f"count_if({differs(name)})" for name in features}
+    return pairs.agg(*named(n_lines="count(1)", **changes)).first().asDict()

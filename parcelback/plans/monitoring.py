@@ -1,26 +1,20 @@
 """Whether the features can be trusted: how they drift over time, and whether they look ahead."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelback.config import CALENDAR, DATE, LABEL, SPLITS, Calendar
-from parcelback.functions.dates import date_sql
-from parcelback.functions.text import digest_sql
+from parcelback.config import CALENDAR, Calendar
 from parcelback.operators import drift
-from parcelback.operators.cleaning import LEAKING_FIELDS, ORDER_COLUMNS
 from parcelback.operators.features import CATEGORICAL_FEATURES, features_up_to
 from parcelback.plans.cleaning import open_tables
-from parcelback.plans.features import FeatureInputs, feature_table, read_feature_table
-from parcelback.plans.inputs import KnownBefore, Tables
-from parcelback.session import run_together
+from parcelback.plans.features import feature_table, paired_features, read_feature_table
+from parcelback.plans.inputs import KnownBefore
+from parcelback.session import with_defaults
 from parcelback.sources.readers import small_table
 from parcelback.sources.sinks import write_report
 from parcelback.sources.workspace import output_folder, scratch_tables
 
-_KNOWN_AT_ORDER = [column for column in ORDER_COLUMNS if column not in (*LEAKING_FIELDS, LABEL)]
-
 
 def feature_drift(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
     """How far each of the 65 features shifts from train to holdout and to test, where histories are frozen."""
@@ -46,14 +40,10 @@ def lookahead_audit(
     """
     full, features = open_tables(spark, data_dir, calendar), features_up_to(4)
     known = KnownBefore(spark, data_dir, calendar, full=full, cutoff=cutoff)
-
-    def earlier_lines(source: Tables) -> DataFrame:
-        table = FeatureInputs.prepare(source, 4, store).table(SPLITS, f"{digest_sql(_KNOWN_AT_ORDER)} AS line")
-        return table.where(f"{DATE} < {date_sql(cutoff)}")
-
     with scratch_tables(spark) as store:
-        builds = run_together(spark, partial(earlier_lines, full), partial(earlier_lines, known))
-        counts = drift.count_changes(*builds, "line", features)
+        pairs = paired_features(full, known, store)
+        with with_defaults(spark):
+            counts = drift.count_changes(pairs, features)
     results = [
         {"feature": name, "n_lines": counts["n_lines"], "n_changed": counts[name], "looks_ahead": counts[name] > 0}
         for name in features

@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from parcelback.config import CALENDAR, DATE, ORDER, Calendar
 from parcelback.functions.reshape import named
 from parcelback.operators.cleaning import clean_payments, dated_orders
-from parcelback.operators.joins import grid_join
+from parcelback.operators.joins import HotKeys, probably_among
 from parcelback.operators.payments import LATE_AFTER_DAYS
-from parcelback.sources.workspace import output_folder
-from parcelback.streaming.runner import CATCH_UP, ORIGIN, Pace, StreamJob, with_origin, without_copies
-
-# Every order's payments are split 16 ways, and its few dates are kept once for each. Checkpoints depend on this.
-_PAYMENT_GRID = (16, 1)
+from parcelback.sources.workspace import Store, output_folder
+from parcelback.streaming.runner import CATCH_UP, ORIGIN, Pace, StreamJob, with_origin
 
 
 def stream_payment_totals(
@@ -33,6 +30,17 @@ def stream_payment_totals(
     return job.upsert(clean_payments(job.source("payments")).groupBy(ORDER).agg(*totals), "payments_agg", [ORDER])
 
 
+def _new_matches(new: DataFrame, earlier: DataFrame | None, store: Store) -> DataFrame:
+    """The pairs of a payment and a distinct order and date that `new` events complete. Only orders have a date."""
+    events = new.withColumn("is_new", F.lit(True))
+    if earlier is not None:
+        events = events.unionByName(store(probably_among(earlier, new, [ORDER])).withColumn("is_new", F.lit(False)))
+    payments = events.where(f"{DATE} IS NULL").drop(DATE)
+    orders = events.where(f"{DATE} IS NOT NULL").groupBy(ORDER, DATE).agg(*named(is_new_order="every(is_new)"))
+    hot = HotKeys.of_table(payments, [ORDER], [ORIGIN])
+    return hot.join(payments, orders.hint("merge"), [ORDER], "inner").where("is_new OR is_new_order")
+
+
 def stream_late_payments(
     spark: SparkSession,
     data_dir: str,
@@ -42,15 +50,23 @@ def stream_late_payments(
     pace: Pace = CATCH_UP,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """Append every payment made long after its order to `late_payments`, whichever of the two arrives first."""
+    """Append every payment made long after its order to `late_payments`, whichever of the two arrives first.
+
+    Either side may wait for ever, so both are kept as tables, from which a micro-batch takes only its own orders.
+    """
     job = StreamJob(spark, data_dir, output_folder(spark, output_dir, "stream_late_payments"), pace)
     dated = dated_orders(job.source("order_lines"), calendar.after_test)
-    orders = without_copies(dated.where(f"{ORDER} IS NOT NULL").select(ORDER, DATE))
+    orders = dated.where(f"{ORDER} IS NOT NULL").select(ORDER, DATE)
     payments = clean_payments(with_origin(job.source("payments"))).where("created_txtime IS NOT NULL")
-    late = (
-        grid_join(payments, orders, [ORDER], ORIGIN, _PAYMENT_GRID)
-        .withColumn("days_late", F.datediff("created_txtime", DATE))
-        .where(F.col("days_late") > late_after_days)
-        .select(ORDER, DATE, "created_txtime", "payment_method", "amount", "days_late")
-    )
-    return job.append(late, "late_payments")
+
+    def late(new: DataFrame, earlier: DataFrame | None, store: Store) -> DataFrame:
+        return (
+            _new_matches(new, earlier, store)
+            .withColumn("days_late", F.datediff("created_txtime", DATE))
+            .where(F.col("days_late") > late_after_days)
+            .select(ORDER, DATE, "created_txtime", "payment_method", "amount", "days_late")
+        )
+
+    events = payments.unionByName(orders, allowMissingColumns=True)
+    payment = "created_txtime timestamp_ntz, payment_method string, amount double"
+    return job.append_with_past(events, late, "late_payments", f"{ORDER} bigint, {DATE} date, {payment}, days_late int")
