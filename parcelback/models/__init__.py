@@ -1 +1 @@
-"""Models, all fitted by Spark MLlib on distributed data, with what is needed to save and apply them."""
+"""Models, all fitted by Spark jobs on distributed data, with what is needed to save and apply them."""
