@@ -163,9 +163,9 @@ def with_accounts(rows: DataFrame, users: DataFrame, hot: HotKeys = NO_HOT_KEYS)
     return rows
 
 
-def entity_history(lines: DataFrame, calendar: Calendar = CALENDAR) -> dict[str, DataFrame]:
-    """The counters that `add_history` needs for these same stored lines."""
-    history = {entity: frozen_history(lines, [key], calendar) for entity, key in ENTITIES.items()}
+def entity_history(lines: DataFrame, calendar: Calendar = CALENDAR, hot: HotKeys | None = None) -> dict[str, DataFrame]:
+    """The counters that `add_history` needs for these same stored lines; in one shuffle each, given the `hot` ids."""
+    history = {entity: frozen_history(lines, [key], calendar, hot) for entity, key in ENTITIES.items()}
     # A first day says nothing that a missing row would not, and most items have only that day.
     return history | {"item": history["item"].where("past_orders > 0")}
 

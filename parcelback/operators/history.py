@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parcelback.config import AS_OF, DATE, ENTITIES, LABEL, PRICE, WINDOW_DAYS, Calendar
 from parcelback.functions.dates import as_of_date, date_sql
 from parcelback.functions.reshape import named, tagged
+from parcelback.operators.joins import HotKeys
 
 ENTITY_KEY = ["entity", "entity_id"]
 WINDOW_COUNTS = [f"past_{days}d_{measure}" for days in WINDOW_DAYS for measure in ("orders", "returns")]
@@ -28,23 +29,27 @@ def by_entity(lines: DataFrame) -> DataFrame:
     return lines.select(tagged(ENTITIES, *ENTITY_KEY), "*").where("entity_id IS NOT NULL")
 
 
-def daily_activity(lines: DataFrame, keys: Sequence[str], day: Column | None = None) -> DataFrame:
+def daily_activity(
+    lines: DataFrame, keys: Sequence[str], day: Column | None = None, hot: HotKeys | None = None
+) -> DataFrame:
     """Orders, returns and price sum per non-null key and `as_of_date`, which is `day` or the order date.
 
     Test lines are not history: they make their day appear but add nothing. A null label is no return.
+    Given the `hot` values of the first key, the days come partitioned by that key.
     """
     day = F.col(DATE) if day is None else day
-    return (
-        lines.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-        .groupBy(*keys, day.alias(AS_OF))
-        .agg(
-            *named(
-                orders="count_if(split != 'test')",
-                returns=f"count_if(split != 'test' AND {LABEL})",
-                price_sum=f"coalesce(sum(if(split != 'test', {PRICE}, 0)), 0)",
-            )
-        )
-    )
+    shares = {
+        "orders": "if(split != 'test', 1L, 0L)",
+        "returns": f"if(split != 'test' AND {LABEL}, 1L, 0L)",
+        "price_sum": f"if(split != 'test', coalesce({PRICE}, 0), 0)",
+    }
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, AS_OF).agg(*(F.sum(name).alias(name) for name in shares))
+
+    keyed = lines.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    single = keyed.select(*keys, day.alias(AS_OF), *named(**shares))
+    return hot.reduce(single, keys[0], per_day) if hot else per_day(single)
 
 
 def _days_before(keys: Sequence[str], first: int | str = "UNBOUNDED", last: int = 1) -> str:
@@ -75,12 +80,12 @@ def daily_history(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return running_history(daily_activity(lines, keys), keys)
 
 
-def frozen_history(lines: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
+def frozen_history(lines: DataFrame, keys: Sequence[str], calendar: Calendar, hot: HotKeys | None = None) -> DataFrame:
     """`daily_history` for labelled days, and one frozen row that serves all of a key's test lines.
 
     Train, holdout and test lines thus all find their counters with one equi-join on key and `as_of_date`.
     """
-    return running_history(daily_activity(lines, keys, as_of_date(calendar)), keys)
+    return running_history(daily_activity(lines, keys, as_of_date(calendar), hot), keys)
 
 
 def history_with_snapshot(history_lines: DataFrame, keys: Sequence[str], as_of: date) -> DataFrame:

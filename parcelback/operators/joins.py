@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -89,6 +89,16 @@ class HotKeys:
         rows, lookups, keys = self._salted(rows, lookups, [key])
         return NO_HOT_KEYS.join_all(rows.repartition(*keys).distinct(), lookups, keys)
 
+    def reduce(self, rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`combine(rows)`, partitioned by `key`, so that later windows, groups and joins on it need no other shuffle.
+
+        `combine` groups by `key` and more, and can take its own output. Only hot keys are combined before the shuffle.
+        """
+        if self.salts.get(key):
+            is_hot = self._n_salts(key) > 1
+            rows = rows.where(~is_hot).unionByName(combine(rows.where(is_hot)))
+        return combine(rows.repartition(key))
+
     def _salted(
         self, rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]
     ) -> tuple[DataFrame, Sequence[DataFrame], list[str]]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelback.config import DATE, LABEL, ORDER
 from parcelback.functions.reshape import named
+from parcelback.operators.joins import HotKeys
 from parcelback.operators.ranking import with_rank
 
 LATE_AFTER_DAYS = 7
@@ -15,11 +16,21 @@ _DOMINANT_METHOD = """
 """
 
 
-def payment_totals(payments: DataFrame) -> DataFrame:
-    """One row per order: count, total, first and last time and dominant method."""
-    by_method = payments.groupBy(ORDER, "payment_method").agg(
-        *named(n_pay="count(1)", amount="sum(amount)", first="min(created_txtime)", last="max(created_txtime)")
-    )
+def hot_orders(payments: DataFrame) -> HotKeys:
+    """The orders with more payments than one task should take."""
+    return HotKeys.of_table(payments, [ORDER], ())
+
+
+def payment_totals(payments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """One row per order: count, total, first and last time and dominant method. One shuffle, given `hot_orders`."""
+
+    def per_method(rows: DataFrame) -> DataFrame:
+        totals = named(n_pay="sum(n_pay)", amount="sum(amount)", first="min(first)", last="max(last)")
+        return rows.groupBy(ORDER, "payment_method").agg(*totals)
+
+    shares = named(n_pay="1L", first="created_txtime", last="created_txtime")
+    single = payments.select(ORDER, "payment_method", "amount", *shares)
+    by_method = hot.reduce(single, ORDER, per_method) if hot else per_method(single)
     return by_method.groupBy(ORDER).agg(
         *named(
             n_pay="sum(n_pay)",

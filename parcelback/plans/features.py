@@ -46,15 +46,17 @@ def _accounts(source: Tables) -> DataFrame:
     return source.users().drop("registrationtime", "firstlistingdate")
 
 
-def _profiles(listed: DataFrame, users: DataFrame, calendar: Calendar) -> dict[str, DataFrame]:
+def _profiles(listed: DataFrame, users: DataFrame, calendar: Calendar, hot: HotKeys) -> dict[str, DataFrame]:
     """Each entity's history, with the account in the same row for buyers and sellers."""
-    history = features.entity_history(listed, calendar)
+    history = features.entity_history(listed, calendar, hot)
     return {entity: features.with_accounts(days, users) for entity, days in history.items()}
 
 
-def _past_lookups(source: Tables, listed: DataFrame, layer: int, store: Store, folder: str | None) -> dict:
+def _past_lookups(
+    source: Tables, listed: DataFrame, hot: HotKeys, layer: int, store: Store, folder: str | None
+) -> dict:
     """Store the lookups that derive from the lines themselves, side by side: in `folder`, or as scratch tables."""
-    profiles = _profiles(listed, _accounts(source), source.calendar)
+    profiles = _profiles(listed, _accounts(source), source.calendar, hot)
     builders = {entity: partial(profiles.get, entity) for entity in profiles}
     if layer >= 3:
         builders["encodings"] = partial(features.category_encodings, listed, source.calendar)
@@ -104,7 +106,7 @@ class FeatureInputs:
                 return {"users": store(_accounts(source))}
             if lookup_dir:
                 return {"users": store(_accounts(source))} | read_lookups(source.spark, lookup_dir, source.calendar)
-            return _past_lookups(source, listed, layer, store, keep_in)
+            return _past_lookups(source, listed, hot, layer, store, keep_in)
 
         numberings = (partial(Codebook.of, listed, texts, store) for texts in _TEXT_GROUPS)
         lookups, *codebooks = run_together(source.spark, past, *numberings)
@@ -142,7 +144,7 @@ def paired_features(full: Tables, known: KnownBefore, store: Store = materialize
 
     def lookups(source: Tables, lines: DataFrame) -> dict:
         paid = partial(store, source.payment_totals().drop("min_txtime", "max_txtime"))
-        past, paid = run_together(source.spark, partial(_past_lookups, source, lines, 4, store, None), paid)
+        past, paid = run_together(source.spark, partial(_past_lookups, source, lines, hot, 4, store, None), paid)
         days = {entity: past[entity].where(F.col(AS_OF) < known.cutoff) for entity in ENTITIES}
         return past | days | {"paid": paid}
 
@@ -260,7 +262,7 @@ def build_strict_feature_table(
     hot = source.hot_keys()
     with scratch_tables(spark) as store:
         listed = store(source.lines_with(hot, features.listing_lookup(source.listings())))
-        profiles = _profiles(listed, source.users(), unfrozen)
+        profiles = _profiles(listed, source.users(), unfrozen, hot)
         lookups = profiles | {
             **{role: features.with_user_as_of_day(profiles[role], role) for role in ("buyer", "seller")},
             "paid": payments_known_at_order(listed, source.payments()),

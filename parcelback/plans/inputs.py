@@ -16,7 +16,7 @@ from parcelback.functions.dates import date_sql
 from parcelback.operators import cleaning
 from parcelback.operators.features import with_listing
 from parcelback.operators.joins import HotKeys
-from parcelback.operators.payments import payment_totals
+from parcelback.operators.payments import hot_orders, payment_totals
 from parcelback.session import bounded_tasks
 from parcelback.sources import files
 from parcelback.sources.readers import read_table, table_path
@@ -81,7 +81,7 @@ class Tables(ABC):
         return hot.join_all(self.lines(), by_item, [ITEM]).drop(*cleaning.LEAKING_FIELDS)
 
     def payment_totals(self) -> DataFrame:
-        return payment_totals(self.payments())
+        return payment_totals(self.payments(), hot_orders(self.payments()))
 
     @contextmanager
     def workspace(self) -> Iterator[Store]:

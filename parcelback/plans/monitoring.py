@@ -40,7 +40,7 @@ def lookahead_audit(
     """
     full, features = open_tables(spark, data_dir, calendar), features_up_to(4)
     known = KnownBefore(spark, data_dir, calendar, full=full, cutoff=cutoff)
-    with scratch_tables(spark) as store:
+    with full.workspace() as store:
         pairs = paired_features(full, known, store)
         with with_defaults(spark):
             counts = drift.count_changes(pairs, features)

@@ -38,10 +38,26 @@ def test_a_larger_input_gets_more_tasks_but_only_for_the_job(source, monkeypatch
     assert partitions() == usual
 
 
+def test_payment_totals_take_one_shuffle(source):
+    assert shuffles(source.payment_totals()) == 1
+    paid = source.payments()
+    hot = HotKeys({"deliveryorder_id": [(paid.first().deliveryorder_id, 4)]})
+    assert_same_rows(payments.payment_totals(paid, hot).collect(), payments.payment_totals(paid).collect())
+
+
+def test_each_history_takes_one_shuffle(lines):
+    assert [shuffles(days) for days in features.entity_history(lines, hot=NO_HOT_KEYS).values()] == [1, 1, 1]
+    hot = HotKeys.measure(lines, JOIN_KEYS, ())
+    assert any(hot.salts.values())
+    for entity, days in features.entity_history(lines, hot=hot).items():
+        assert_same_rows(days.collect(), features.entity_history(lines)[entity].collect())
+
+
 @pytest.mark.parametrize(
     "job",
     [
         "training.train_sampled_model",
+        "monitoring.lookahead_audit",
     ],
 )
 def test_jobs_over_all_lines_read_small_splits(spark, odd_dir, monkeypatch, job):
