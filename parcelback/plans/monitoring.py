@@ -13,16 +13,17 @@ from parcelback.plans.inputs import KnownBefore
 from parcelback.session import with_defaults
 from parcelback.sources.readers import small_table
 from parcelback.sources.sinks import write_report
-from parcelback.sources.workspace import output_folder, scratch_tables
+from parcelback.sources.workspace import output_folder
 
 
 def feature_drift(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
     """How far each of the 65 features shifts from train to holdout and to test, where histories are frozen."""
     numeric = [name for name in features_up_to(4) if name not in CATEGORICAL_FEATURES]
-    with scratch_tables(spark) as store:
+    source = open_tables(spark, data_dir, calendar)
+    with source.workspace() as store:
         table = read_feature_table(spark, data_dir)
         if table is None:
-            table = store(feature_table(open_tables(spark, data_dir, calendar), 4, store))
+            table = store(feature_table(source, 4, store))
         return small_table(spark, drift.drift_from_train(table, numeric, CATEGORICAL_FEATURES), drift.DRIFT_SCHEMA)
 
 

@@ -53,11 +53,19 @@ def test_each_history_takes_one_shuffle(lines):
         assert_same_rows(days.collect(), features.entity_history(lines)[entity].collect())
 
 
+def test_payments_up_to_the_order_date_take_one_shuffle_a_side(spark, source, lines):
+    with settings(spark, AS_IF_LARGE):
+        known = payments.payments_known_at_order(lines, source.payments(), NO_HOT_KEYS)
+        assert shuffles(known) == 2
+    assert_same_rows(known.collect(), payments.payments_known_at_order(lines, source.payments()).collect())
+
+
 @pytest.mark.parametrize(
     "job",
     [
         "training.train_sampled_model",
         "monitoring.lookahead_audit",
+        "monitoring.feature_drift",
     ],
 )
 def test_jobs_over_all_lines_read_small_splits(spark, odd_dir, monkeypatch, job):
