@@ -42,15 +42,23 @@ def payment_totals(payments: DataFrame, hot: HotKeys | None = None) -> DataFrame
     )
 
 
-def payments_known_at_order(lines: DataFrame, payments: DataFrame) -> DataFrame:
+def payments_known_at_order(lines: DataFrame, payments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Per order and order date, the totals of the payments made on that date or earlier.
 
     Both sides are reduced to days before they meet, so the size of an order does not reach the join.
+    Given the `hot` orders of the lines, that happens in the shuffle that the join needs anyway.
     """
-    orders = lines.where(f"{ORDER} IS NOT NULL").select(ORDER, DATE).distinct()
-    paid = payments.groupBy(ORDER, "payment_method", F.expr("date(created_txtime) AS day")).agg(
-        *named(n="count(1)", amount="sum(amount)")
-    )
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(ORDER, "payment_method", "day").agg(*named(n="sum(n)", amount="sum(amount)"))
+
+    orders = lines.where(f"{ORDER} IS NOT NULL").select(ORDER, DATE)
+    paid = payments.select(ORDER, "payment_method", "amount", *named(day="date(created_txtime)", n="1L"))
+    if hot:
+        orders = hot.reduce(orders, ORDER, lambda rows: rows.distinct())
+        paid = hot_orders(payments).reduce(paid, ORDER, per_day)
+    else:
+        orders, paid = orders.distinct(), per_day(paid)
     known = f"day <= {DATE}"
     by_method = (
         orders.join(paid, ORDER, "left")

@@ -260,12 +260,12 @@ def build_strict_feature_table(
     """
     source, unfrozen = open_tables(spark, data_dir, calendar), replace(calendar, test_start=calendar.test_end)
     hot = source.hot_keys()
-    with scratch_tables(spark) as store:
+    with source.workspace() as store:
         listed = store(source.lines_with(hot, features.listing_lookup(source.listings())))
         profiles = _profiles(listed, source.users(), unfrozen, hot)
         lookups = profiles | {
             **{role: features.with_user_as_of_day(profiles[role], role) for role in ("buyer", "seller")},
-            "paid": payments_known_at_order(listed, source.payments()),
+            "paid": payments_known_at_order(listed, source.payments(), hot),
             "encodings": features.category_encodings(listed, unfrozen),
             "medians": prices.median_as_of(listed, calendar).withColumnRenamed("median_price", "microcat_median_price"),
         }
