@@ -190,8 +190,9 @@ def features_base(
 
     Like every feature job, it writes one table per split and an audit of their rows.
     """
-    with scratch_tables(spark) as store:
-        inputs = FeatureInputs.prepare(open_tables(spark, data_dir, calendar), 1, store)
+    source = open_tables(spark, data_dir, calendar)
+    with source.workspace() as store:
+        inputs = FeatureInputs.prepare(source, 1, store)
         return _write_labelled(inputs.table, output_dir, "features_base")
 
 
