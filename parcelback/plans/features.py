@@ -311,7 +311,9 @@ def category_dictionary(spark: SparkSession, data_dir: str, *, calendar: Calenda
 
 def encode_model_input(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
     """The base features as compact numbers, with shared category codes and weights that balance the classes."""
-    table = materialize(feature_table(open_tables(spark, data_dir, calendar), layer=1).drop("buyer_id"))
+    source = open_tables(spark, data_dir, calendar)
+    with source.workspace() as store:
+        table = materialize(feature_table(source, 1, store).drop("buyer_id"))
     dictionary, classes = run_together(
         spark,
         lambda: materialize(encoding.build_dictionary(table, CATEGORICAL_FEATURES)),

@@ -68,6 +68,7 @@ def test_payments_up_to_the_order_date_take_one_shuffle_a_side(spark, source, li
         "monitoring.feature_drift",
         "features.build_strict_feature_table",
         "features.features_base",
+        "features.encode_model_input",
     ],
 )
 def test_jobs_over_all_lines_read_small_splits(spark, odd_dir, monkeypatch, job):
