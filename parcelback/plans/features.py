@@ -32,7 +32,7 @@ from parcelback.plans.lookups import read_lookups
 from parcelback.session import run_together
 from parcelback.sources import files
 from parcelback.sources.sinks import reported, write_parts, write_report, write_splits, write_table
-from parcelback.sources.workspace import Store, materialize, output_folder, scratch_tables
+from parcelback.sources.workspace import Store, materialize, output_folder
 
 SAMPLE_FRACTION = 0.22
 FEATURE_TABLE, SAMPLED_FEATURE_TABLE = "feature_table", "sampled_feature_table"
@@ -245,8 +245,9 @@ def build_feature_table(
 
     Given the folder of `build_lookup_layer` as `lookup_dir`, it joins those tables instead of building its own.
     """
-    with scratch_tables(spark) as store:
-        inputs = FeatureInputs.prepare(open_tables(spark, data_dir, calendar), layer, store, lookup_dir=lookup_dir)
+    source = open_tables(spark, data_dir, calendar)
+    with source.workspace() as store:
+        inputs = FeatureInputs.prepare(source, layer, store, lookup_dir=lookup_dir)
         return _write_labelled(inputs.table, output_dir, FEATURE_TABLE, splits)
 
 
@@ -297,8 +298,9 @@ def build_sampled_feature_table(
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """`build_feature_table` with the train split cut to a buyer sample, the input of the second model."""
-    with scratch_tables(spark) as store:
-        inputs = FeatureInputs.prepare(open_tables(spark, data_dir, calendar), layer, store, lookup_dir=lookup_dir)
+    source = open_tables(spark, data_dir, calendar)
+    with source.workspace() as store:
+        inputs = FeatureInputs.prepare(source, layer, store, lookup_dir=lookup_dir)
         sampled = replace(inputs, listed=sample_training_lines(inputs.listed, fraction, seed))
         return _write_labelled(sampled.table, output_dir, SAMPLED_FEATURE_TABLE)
 

@@ -69,6 +69,7 @@ def test_payments_up_to_the_order_date_take_one_shuffle_a_side(spark, source, li
         "features.build_strict_feature_table",
         "features.features_base",
         "features.encode_model_input",
+        "features.build_feature_table",
     ],
 )
 def test_jobs_over_all_lines_read_small_splits(spark, odd_dir, monkeypatch, job):
