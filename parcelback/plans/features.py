@@ -307,8 +307,9 @@ def build_sampled_feature_table(
 
 def category_dictionary(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
     """One sorted dictionary per categorical feature, shared by train, holdout and test."""
-    table = feature_table(open_tables(spark, data_dir, calendar), layer=1)
-    return encoding.build_dictionary(table, CATEGORICAL_FEATURES)
+    source = open_tables(spark, data_dir, calendar)
+    with source.workspace() as store:
+        return materialize(encoding.build_dictionary(feature_table(source, 1, store), CATEGORICAL_FEATURES))
 
 
 def encode_model_input(spark: SparkSession, data_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:

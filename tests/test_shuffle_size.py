@@ -70,6 +70,7 @@ def test_payments_up_to_the_order_date_take_one_shuffle_a_side(spark, source, li
         "features.features_base",
         "features.encode_model_input",
         "features.build_feature_table",
+        "features.category_dictionary",
     ],
 )
 def test_jobs_over_all_lines_read_small_splits(spark, odd_dir, monkeypatch, job):
