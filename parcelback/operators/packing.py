@@ -42,7 +42,7 @@ def _text_fields(table: DataFrame) -> list[_Field]:
         texts = table.select(name).dropna().distinct().limit(_MAX_TEXTS + 1).selectExpr(f"hex({name})").collect()
         if 0 < len(texts) <= _MAX_TEXTS:
             listed = ", ".join(f"string(X'{text}')" for (text,) in texts)
-            code, value = f"array_position(array({listed}), {name})", f"element_at(array({listed}), int({{}}))"
+            code, value = f"array_position(array({listed}), {name})", f"get(array({listed}), int({{}}) - 1)"
             fields.append(_Field(name, len(texts), code, value))
     return fields
 
