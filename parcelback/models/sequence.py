@@ -9,21 +9,23 @@ last state. Steps are days rather than lines, so the busiest buyer's sequence is
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelback.config import AS_OF, BUYER_SMOOTHING, CALENDAR, DATE, LABEL, LINE_IDS, PRICE, SCORE, SEED, Calendar
 from parcelback.functions.dates import as_of_date
 from parcelback.functions.numbers import smoothed_rate
 from parcelback.functions.reshape import named
+from parcelback.models.lbfgs import minimize
+from parcelback.models.perceptron import cached_blocks, log_loss, training_loss
 from parcelback.models.training_data import class_counts, in_stable_order
 from parcelback.operators.joins import NO_HOT_KEYS, HotKeys
 from parcelback.sources.workspace import checkpoint
@@ -119,6 +121,18 @@ def buyer_sequences(
     )
 
 
+def _perceptron(
+    spark: SparkSession, n_inputs: int, settings: NetworkSettings, weights: np.ndarray | None = None
+) -> MultilayerPerceptronClassificationModel:
+    """MLlib's model with these weights, or its seeded first ones. A fit of no iterations ignores its one example."""
+    layers = [n_inputs, settings.hidden_units, 2]
+    trainer = MultilayerPerceptronClassifier(layers=layers, maxIter=0, seed=settings.seed)
+    if weights is not None:
+        trainer.setInitialWeights(weights)
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), n_inputs))
+    return trainer.fit(spark.range(1, numPartitions=1).select(zeros.alias("features"), F.lit(0.0).alias("label")))
+
+
 def fit_network(sequences: DataFrame, settings: NetworkSettings) -> PipelineModel:
     """Learn `is_return` from the labelled train lines of stored `buyer_sequences`, stopping early on the holdout."""
     n = class_counts(sequences)
@@ -127,24 +141,24 @@ def fit_network(sequences: DataFrame, settings: NetworkSettings) -> PipelineMode
 
     def examples(split: str) -> DataFrame:
         lines = in_stable_order(sequences.where(f"split = '{split}' AND {LABEL} IS NOT NULL"), getattr(n, split))
-        label = F.col(LABEL).cast("double").alias("label")
-        return checkpoint(lines.select(array_to_vector("sequence").alias("inputs"), label))
+        return checkpoint(lines.selectExpr("sequence AS inputs", f"boolean({LABEL}) AS returned"))
 
+    spark = sequences.sparkSession
     train, holdout = examples("train"), examples("holdout")
-    scaler = StandardScaler(inputCol="inputs", outputCol="features", withMean=True).fit(train)
-    train, holdout = scaler.transform(train), scaler.transform(holdout)
-    layers = [len(scaler.mean), settings.hidden_units, 2]
-    trainer = MultilayerPerceptronClassifier(layers=layers, maxIter=settings.spell, seed=settings.seed)
-    log_loss = MulticlassClassificationEvaluator(metricName="logLoss")
-    spells = []
-    for spell in range(math.ceil(settings.max_iterations / settings.spell)):
-        network = trainer.fit(train)
-        spells.append((log_loss.evaluate(network.transform(holdout)), spell, network))
-        _, best_spell, best = min(spells)
-        if spell - best_spell >= settings.patience:
-            break
-        trainer.setInitialWeights(network.weights)
-    return PipelineModel([scaler, best])
+    vectors = train.select(array_to_vector("inputs").alias("inputs"))
+    scaler = StandardScaler(inputCol="inputs", outputCol="features", withMean=True).fit(vectors)
+    mean, spread = scaler.mean.toArray(), scaler.std.toArray()
+    scale = np.divide(1, spread, out=np.zeros(len(spread)), where=spread > 0)
+    with cached_blocks(train) as train_blocks, cached_blocks(holdout) as holdout_blocks:
+        loss_at = partial(training_loss, train_blocks, mean, scale)
+        point, spells = loss_at(_perceptron(spark, len(mean), settings).weights.toArray()), []
+        for spell in range(math.ceil(settings.max_iterations / settings.spell)):
+            point = minimize(loss_at, point, settings.spell)
+            spells.append((log_loss(holdout_blocks, mean, scale, point.weights), spell, point.weights))
+            _, best_spell, best = min(spells)
+            if spell - best_spell >= settings.patience:
+                break
+    return PipelineModel([scaler, _perceptron(spark, len(mean), settings, best)])
 
 
 def apply_network(sequences: DataFrame, model: PipelineModel) -> DataFrame:
